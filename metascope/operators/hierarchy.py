@@ -31,15 +31,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metascope.sources.workspace import shared_root
+from metascope.sources.workspace import checkpointed
 
 TOP_LEVEL = 0
 PATH_COLUMNS = ["id_transformation", "dir_5", "dir_4", "dir_3", "dir_2", "dir_1", "dir_0", "names", "loc"]
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+_checkpoint = checkpointed
 
 
 def _existing_folders(directories: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from metascope.functions.text import equals_upper, like_upper
 from metascope.operators.hierarchy import transformation_paths
-from metascope.operators.multisearch import values_matching_patterns
-from metascope.operators.search import with_directory
+from metascope.operators.multisearch import matching_value_keys
+from metascope.operators.search import transformation_folders
+from metascope.operators.textindex import distinct_values, keyed_attributes
+from metascope.sources.workspace import checkpointed
 
 
 def usage_paths_where(
@@ -41,26 +43,36 @@ def table_usage_lookup_exact(
 
 
 def listed_matches(attributes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(table_name, value_str)`` for every listed name and every distinct value containing it.
+    """``(table_name, vkey)`` for every listed name and every distinct value containing it.
 
     Containment is ``upper(value) LIKE '%' || upper(name) || '%'``, so ``_``
-    in a name matches any character and a backslash escapes.
+    in a name matches any character and a backslash escapes. The distinct
+    values are checkpointed once, since the token index, the vocabulary and
+    the final verification all read them.
     """
     names = wanted.select("table_name").where(F.col("table_name").isNotNull()).distinct()
     patterns = names.select("table_name", F.concat(F.lit("%"), "table_name", F.lit("%")).alias("pattern"))
-    matched = values_matching_patterns(attributes.select("value_str"), patterns.select("pattern"))
-    return matched.join(patterns, "pattern", "inner").select("table_name", "value_str")
+    values = checkpointed(distinct_values(attributes))
+    matched = matching_value_keys(values, patterns.select("pattern"))
+    return matched.join(patterns, "pattern", "inner").select("table_name", "vkey")
 
 
 def listed_table_search(attributes: DataFrame, transformations: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The attribute search run for every listed name at once, tagged with that name."""
+    """The attribute search run for every listed name at once, tagged with that name.
+
+    Matches are found per distinct value, then spread back to the attribute
+    rows holding that value, which are de-duplicated before the folder join.
+    """
     matches = listed_matches(attributes, wanted)
-    rows = with_directory(attributes.where(F.col("value_str").isNotNull()), transformations)
-    return (
-        matches.join(rows, "value_str", "inner")
-        .select("table_name", "id_transformation", "code", "value_str", "id_directory")
+    rows = (
+        keyed_attributes(attributes)
+        .join(matches, "vkey", "inner")
+        .select("table_name", "id_transformation", "code", "value_str")
         .distinct()
     )
+    return rows.join(transformation_folders(transformations), "id_transformation", "left").select(
+        "table_name", "id_transformation", "code", "value_str", "id_directory"
+    )
 
 
 def listed_table_usage_paths(
@@ -69,7 +81,9 @@ def listed_table_usage_paths(
     """For every listed name, the folder paths of existing transformations that mention it."""
     matches = listed_matches(attributes, wanted)
     pairs = (
-        matches.join(attributes.select("id_transformation", "value_str"), "value_str", "inner")
+        keyed_attributes(attributes)
+        .select("id_transformation", "vkey")
+        .join(matches, "vkey", "inner")
         .select("table_name", "id_transformation")
         .distinct()
     )

@@ -2,21 +2,24 @@
 
 Testing each of ``P`` listed names against each of ``V`` attribute values is
 ``P x V`` work. Instead each pattern is reduced to the literal pieces between
-its wildcards; any matching value must contain every ``q``-character slice
-(q-gram) of those pieces. The plan is:
-
-1. Slice every distinct value into its overlapping q-grams (one linear regex
-   pass per value) and keep only q-grams that some pattern uses; the pattern
-   side is small and Spark broadcasts it when its measured size allows.
-2. Count, per q-gram, how many values hold it, and give each pattern its
-   rarest q-gram as anchor. Common slices like ``ENT`` never drive the join.
-3. Equi-join value q-grams with anchors to get candidate ``(value, pattern)``
-   pairs, then verify each candidate with the exact LIKE semantics.
-
-Patterns whose longest literal piece is shorter than ``q`` use the same plan
-with shorter slices. Patterns with no literal at all (only ``%`` and ``_``)
+its wildcards, and to the runs of word characters (letters, digits, ``_``)
+inside them. A matching value holds every run inside one of its word
+tokens, so runs are looked up in the vocabulary of distinct tokens, which is
+far smaller than the text:
+
+1. Slice every vocabulary token into overlapping q-grams and keep those some
+   run uses (the run side is small; Spark broadcasts it once measured).
+2. Give each run its rarest q-gram, equi-join, and keep the tokens that
+   really contain the run.
+3. Cost each run by how many values its tokens reach; each pattern follows
+   only its cheapest run back to the values, and every candidate value is
+   verified with the exact LIKE semantics.
+
+Runs shorter than ``q`` use the same plan with shorter slices. Patterns
+whose literal text holds no word character are sliced against the values
+themselves, and patterns with no literal at all (only ``%`` and ``_``)
 match on length alone: a value matches when it has at least as many
-characters as the pattern has ``_``; these join a table of the distinct
+characters as the pattern has ``_``; they join a table of the distinct
 underscore counts, whose size is bounded by the longest pattern.
 """
 
@@ -25,7 +28,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metascope.functions.text import like_upper_col, upper_text
+from metascope.functions.text import NON_WORD_RUN, like_regex_col, upper_text
+from metascope.operators.textindex import value_tokens
+from metascope.sources.workspace import checkpointed
 
 DEFAULT_Q = 3
 _SEPARATOR = "\u0000"
@@ -83,40 +88,93 @@ def _wildcard_only_matches(values: DataFrame, patterns: DataFrame) -> DataFrame:
     return fits.join(need, "need", "inner").select("vkey", "pattern")
 
 
-def values_matching_patterns(values: DataFrame, patterns: DataFrame, q: int = DEFAULT_Q) -> DataFrame:
-    """``(value_str, pattern)`` for every distinct non-null value matching a pattern.
+def _word_runs(pieces: Column) -> Column:
+    """Maximal runs of word characters inside the literal pieces."""
+    return F.array_distinct(
+        F.flatten(F.transform(pieces, lambda p: F.filter(F.split(p, NON_WORD_RUN), lambda r: F.length(r) > 0)))
+    )
+
+
+def _by_length_class(
+    values: DataFrame, patterns: DataFrame, length_col: str, q: int
+) -> list[DataFrame]:
+    """Anchored candidates, with slices of ``q`` or of the anchor's length when shorter."""
+    parts = [_anchored_matches(values, patterns.where(F.col(length_col) >= q), q)]
+    short = patterns.where((F.col(length_col) > 0) & (F.col(length_col) < q))
+    for k in sorted(r[0] for r in short.select(length_col).distinct().collect()):
+        parts.append(_anchored_matches(values, short.where(F.col(length_col) == k), k))
+    return parts
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
-    ``values`` has a ``value_str`` column and ``patterns`` a ``pattern``
-    column of LIKE patterns; both sides may repeat. Upper-casing is applied
-    to both before matching.
+
+def _token_candidates(tokens: DataFrame, worded: DataFrame, q: int) -> DataFrame:
+    """``(vkey, pattern)`` for values holding a token that contains the pattern's cheapest word run.
+
+    Every word run of a pattern must sit inside some token of a matching
+    value. Runs are found in the vocabulary through their first q-gram (or
+    the whole run when shorter), each run's cost is the number of values its
+    containing tokens reach, and each pattern follows only its cheapest run
+    back to the values.
     """
-    distinct_values = (
-        values.select("value_str")
-        .where(F.col("value_str").isNotNull())
-        .distinct()
-        .select(
-            F.xxhash64("value_str").alias("vkey"),
-            "value_str",
-            upper_text(F.col("value_str")).alias("upper_value"),
-        )
+    vocab = tokens.groupBy("token").agg(F.count("*").alias("reach"))
+    runs = worded.select("pattern", F.explode("runs").alias("run"))
+    keys = runs.select("run").distinct().select("run", F.substring("run", 1, q).alias("gram"))
+    sizes = sorted(r[0] for r in keys.select(F.length("gram")).distinct().collect())
+    slices = F.array_distinct(F.flatten(F.array(*[grams(F.col("token"), k) for k in sizes])))
+    vocab_grams = vocab.select("token", "reach", F.explode(slices).alias("gram"))
+    hits = vocab_grams.join(keys, "gram").where(F.col("token").contains(F.col("run")))
+    cost = hits.groupBy("run").agg(F.sum("reach").alias("cost"))
+    chosen = (
+        runs.join(cost, "run", "left")
+        .groupBy("pattern")
+        .agg(F.min_by("run", F.struct(F.coalesce("cost", F.lit(0)), F.col("run"))).alias("run"))
     )
+    return (
+        hits.select("run", "token")
+        .join(chosen, "run")
+        .join(tokens, "token")
+        .select("vkey", "pattern")
+    )
+
+
+def matching_value_keys(values: DataFrame, patterns: DataFrame, q: int = DEFAULT_Q) -> DataFrame:
+    """``(vkey, pattern)`` for every distinct value (from ``distinct_values``) matching a pattern.
+
+    ``patterns`` has a ``pattern`` column of LIKE patterns (repeats allowed).
+    Both sides are upper-cased before matching. The small pattern table and
+    the token index are each read several times by the plan, so both are
+    checkpointed once instead of being recomputed per use.
+    """
     pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
     pats = pats.withColumn("pieces", like_pieces(upper_text(F.col("pattern"))))
-    longest = F.coalesce(F.array_max(F.transform("pieces", lambda p: F.length(p))), F.lit(0))
-    pats = pats.withColumn("longest", longest)
-
-    parts = [_anchored_matches(distinct_values, pats.where(F.col("longest") >= q), q)]
-    short = pats.where((F.col("longest") > 0) & (F.col("longest") < q))
-    for k in sorted(r["longest"] for r in short.select("longest").distinct().collect()):
-        parts.append(_anchored_matches(distinct_values, short.where(F.col("longest") == k), k))
+    pats = checkpointed(
+        pats.withColumn(
+            "longest", F.coalesce(F.array_max(F.transform("pieces", lambda p: F.length(p))), F.lit(0))
+        )
+        .withColumn("runs", _word_runs(F.col("pieces")))
+        .withColumn("regex", like_regex_col(upper_text(F.col("pattern"))))
+    )
+    tokens = checkpointed(value_tokens(values))
+    worded = pats.where(F.size("runs") > 0)
+    parts = [_token_candidates(tokens, worded, q)]
+    symbols = pats.where((F.size("runs") == 0) & (F.col("longest") > 0))
+    if not symbols.isEmpty():
+        parts.extend(_by_length_class(values, symbols, "longest", q))
     bare = pats.where(F.col("longest") == 0)
     if not bare.isEmpty():
-        parts.append(_wildcard_only_matches(distinct_values, bare))
+        parts.append(_wildcard_only_matches(values, bare))
 
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    verified = candidates.join(distinct_values, "vkey", "inner").where(
-        like_upper_col(F.col("value_str"), F.col("pattern"))
+    verified = (
+        _union(parts)
+        .distinct()
+        .join(pats.select("pattern", "regex"), "pattern")
+        .join(values, "vkey")
+        .where(F.regexp_like("upper_value", "regex"))
     )
-    return verified.select("value_str", "pattern").distinct()
+    return verified.select("vkey", "pattern")

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text, word_tokens
+from metascope.operators.textindex import distinct_values, keyed_attributes, value_tokens
 from metascope.operators.ddl import _STATEMENTS_SQL, table_statements
 
 _NON_WORD = WORD_CLASS.replace("[", "[^", 1)
@@ -53,16 +54,14 @@ def catalog_table_names(catalog: DataFrame) -> DataFrame:
     )
 
 
-def _tokenless_mentions(attributes: DataFrame, names: DataFrame) -> DataFrame:
+def _tokenless_mentions(values: DataFrame, names: DataFrame) -> DataFrame | None:
     """Mentions of names that hold no word character (rare; skipped when none exist)."""
     lengths = sorted(r["n"] for r in names.select(F.length("name_upper").alias("n")).distinct().collect())
     if not lengths:
         return None
-    runs = attributes.select(
-        "id_transformation",
-        F.explode(
-            F.array_distinct(F.regexp_extract_all(upper_text(F.col("value_str")), F.lit(_INTERIOR_RUN), 0))
-        ).alias("run"),
+    runs = values.select(
+        "vkey",
+        F.explode(F.array_distinct(F.regexp_extract_all("upper_value", F.lit(_INTERIOR_RUN), 0))).alias("run"),
     )
 
     def slices(n: int) -> Column:
@@ -72,43 +71,47 @@ def _tokenless_mentions(attributes: DataFrame, names: DataFrame) -> DataFrame:
         ).otherwise(F.array().cast("array<string>"))
 
     pieces = runs.select(
-        "id_transformation", F.explode(F.array_distinct(F.flatten(F.array(*[slices(n) for n in lengths])))).alias("piece")
+        "vkey", F.explode(F.array_distinct(F.flatten(F.array(*[slices(n) for n in lengths])))).alias("piece")
     )
     return pieces.join(names, pieces["piece"] == names["name_upper"], "inner").select(
-        "table_schema", "table_name", "id_transformation"
+        "table_schema", "table_name", "vkey"
     )
 
 
-def table_mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct ``(table_schema, table_name, id_transformation)`` for every mention.
-
-    Transformation ids are kept whether or not the transformation exists;
-    the schema is ignored when matching, so a name held by two schemas
-    yields both.
-    """
-    names = catalog_table_names(catalog)
-    attrs = attributes.where(F.col("value_str").isNotNull())
-    tokens = attrs.select(
-        "id_step_attribute", "id_transformation", F.explode(word_tokens(F.col("value_str"))).alias("token")
-    )
+def value_mentions(values: DataFrame, names: DataFrame) -> DataFrame:
+    """``(table_schema, table_name, vkey)`` for every distinct value mentioning a name."""
+    tokens = value_tokens(values)
     worded = names.where(F.col("anchor").isNotNull())
     cand = tokens.join(worded, tokens["token"] == worded["anchor"], "inner")
-    direct = cand.where(F.col("single_word")).select("table_schema", "table_name", "id_transformation")
+    direct = cand.where(F.col("single_word")).select("table_schema", "table_name", "vkey")
     to_check = (
-        cand.where(~F.col("single_word"))
-        .select("table_schema", "table_name", "name_upper", "id_step_attribute", "id_transformation")
-        .distinct()
+        cand.where(~F.col("single_word")).select("table_schema", "table_name", "name_upper", "vkey").distinct()
     )
     checked = (
-        to_check.join(attrs.select("id_step_attribute", "value_str"), "id_step_attribute", "inner")
+        to_check.join(values.select("vkey", "value_str"), "vkey", "inner")
         .where(mentions_word_col(F.col("value_str"), F.col("name_upper")))
-        .select("table_schema", "table_name", "id_transformation")
+        .select("table_schema", "table_name", "vkey")
     )
     out = direct.unionByName(checked)
-    tokenless = _tokenless_mentions(attrs, names.where(F.col("anchor").isNull()))
+    tokenless = _tokenless_mentions(values, names.where(F.col("anchor").isNull()))
     if tokenless is not None:
         out = out.unionByName(tokenless)
-    return out.distinct()
+    return out
+
+
+def table_mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct ``(table_schema, table_name, id_transformation)`` for every mention.
+
+    Text is matched once per distinct value; the matches then follow the
+    small ``(id_transformation, value key)`` pairs back to transformations.
+    Transformation ids are kept whether or not the transformation exists;
+    the schema is ignored when matching, so a name held by two schemas
+    yields both.
+    """
+    values = distinct_values(attributes)
+    owners = keyed_attributes(attributes).select("id_transformation", "vkey").distinct()
+    found = value_mentions(values, catalog_table_names(catalog)).distinct()
+    return found.join(owners, "vkey", "inner").select("table_schema", "table_name", "id_transformation").distinct()
 
 
 def catalog_table_usage(catalog: DataFrame, attributes: DataFrame) -> DataFrame:

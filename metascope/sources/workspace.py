@@ -12,7 +12,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,3 +43,9 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for tables a job writes and reads back."""
     return posixpath.join(shared_root(spark).rstrip("/"), "metascope", *parts)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and cut its lineage (survives executor loss)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
