@@ -37,7 +37,8 @@ def like_to_regex(pattern: str) -> str:
     ``%`` is any run of characters, ``_`` exactly one character, and a
     backslash makes the next character literal (a trailing backslash is a
     literal backslash). The result is meant for ``rlike``, which searches,
-    so leading and trailing ``%`` simply drop the anchors.
+    so leading and trailing ``%`` simply drop the anchors. The end anchor is
+    the absolute end of input: Java's ``$`` also accepts a final line break.
     """
     parts: list[str] = []
     i = 0
@@ -51,7 +52,7 @@ def like_to_regex(pattern: str) -> str:
         i += 1
     # Only an unescaped % yields ".*", so edge wildcards can replace the anchors.
     head = "^"
-    tail = "$"
+    tail = "\\z"
     while parts and parts[0] == ".*":
         parts.pop(0)
         head = ""
@@ -75,7 +76,7 @@ def like_regex_col(pattern: Column) -> Column:
         .when(F.length(u) == 2, _quote_char_col(F.substring(u, 2, 1)))
         .otherwise(_quote_char_col(u)),
     )
-    return F.concat(F.lit("(?s)^"), F.array_join(parts, ""), F.lit("$"))
+    return F.concat(F.lit("(?s)^"), F.array_join(parts, ""), F.lit("\\z"))
 
 
 def upper_text(col: Column) -> Column:

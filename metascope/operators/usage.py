@@ -32,7 +32,7 @@ from metascope.operators.ddl import _STATEMENTS_SQL, table_statements
 
 _NON_WORD = WORD_CLASS.replace("[", "[^", 1)
 # Separator runs, minus any character that touches a word character.
-_INTERIOR_RUN = "(?s)(?<=^|%s)%s+(?=$|%s)" % (_NON_WORD, _NON_WORD, _NON_WORD)
+_INTERIOR_RUN = "(?s)(?<=^|%s)%s+(?=\\z|%s)" % (_NON_WORD, _NON_WORD, _NON_WORD)
 
 
 def _longest(tokens: Column) -> Column:
