@@ -179,7 +179,7 @@ _FRAGMENT_SQL = (
     " || CASE WHEN is_nullable = 'NO' THEN ' NOT NULL' ELSE '' END"
 )
 
-_STATEMENTS_SQL = f"""
+STATEMENTS_CTE_SQL = f"""
 stmt AS (
   SELECT table_schema, table_name,
          'CREATE TABLE ' || table_name || ' ('
@@ -188,19 +188,19 @@ stmt AS (
   GROUP BY table_schema, table_name
 )"""
 
-DDL_ALL_SCHEMAS_SQL = f"WITH {_STATEMENTS_SQL} SELECT table_schema, table_name, ddl FROM stmt"
+DDL_ALL_SCHEMAS_SQL = f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt"
 
 DDL_SCHEMA_ALL_TABLES_SQL = (
-    f"WITH {_STATEMENTS_SQL} SELECT table_schema, table_name, ddl FROM stmt WHERE table_schema = {{schema}}"
+    f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt WHERE table_schema = {{schema}}"
 )
 
 DDL_EXPORT_SQL = (
-    f"WITH {_STATEMENTS_SQL} SELECT table_schema, table_name, ddl FROM stmt"
+    f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt"
     " WHERE table_schema = {schema} AND table_name IN (SELECT table_name FROM wanted_tables)"
 )
 
 DDL_SINGLE_TABLE_SQL = (
-    f"WITH {_STATEMENTS_SQL} SELECT table_schema, table_name, ddl FROM stmt"
+    f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt"
     " WHERE table_schema = {schema} AND table_name = {table}"
 )
 
@@ -244,7 +244,7 @@ ORDER BY ordinal_position
 """
 
 DDL_SCHEMA_DIFF_SQL = f"""
-WITH {_STATEMENTS_SQL},
+WITH {STATEMENTS_CTE_SQL},
 a AS (SELECT table_name, ddl FROM stmt WHERE table_schema = {{schema_a}}),
 b AS (SELECT table_name, ddl FROM stmt WHERE table_schema = {{schema_b}})
 SELECT coalesce(a.table_name, b.table_name) AS table_name,

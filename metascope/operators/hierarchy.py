@@ -4,11 +4,10 @@ The tree is an adjacency list (``id_directory`` → ``id_directory_parent``);
 parent 0 means top level and the root has no row. Links may be missing or
 form cycles, so every walk here is bounded and exact:
 
-* Fixed-depth lookups (the classic six levels) use *pointer doubling*: a
-  folder's window of names is joined with the window of the folder just above
-  it, so six levels take three self-joins of the folder table instead of six
-  chained joins of the (much larger) transformation table. Transformations
-  then join the per-folder result once.
+* Fixed-depth lookups (the classic six levels) are computed per *folder*:
+  five left joins of the small folder table, instead of six chained joins
+  of the much larger transformation table. Transformations then join the
+  per-folder result once.
 * Full paths of any depth also use doubling: each round joins pending folders
   with the state of the folder ``2^k`` levels up, so ``log2(depth)`` rounds
   resolve every chain. A round that resolves no new chain proves that all
@@ -27,9 +26,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from metascope.sources.workspace import checkpointed
 
@@ -45,36 +43,31 @@ def _existing_folders(directories: DataFrame) -> DataFrame:
     return directories.where(F.col("id_directory").isNotNull() & (F.col("id_directory") != TOP_LEVEL))
 
 
-def _null_strings(n: int) -> Column:
-    return F.array_repeat(F.lit(None).cast(T.StringType()), n)
-
-
 def folder_ancestors(directories: DataFrame, levels: int = 6) -> DataFrame:
     """``(id_directory, names)``: names of the folder and its ``levels - 1`` nearest ancestors.
 
     ``names[0]`` is the folder's own name. A level whose folder does not
     exist (parent NULL, 0 or absent) is NULL, as are all higher ones; a NULL
     name is NULL at its level while the chain goes on. Cycles repeat.
+    Each level is one left join of the narrow ``(id, parent, name)``
+    projection of the folder table, which Spark broadcasts when its measured
+    size allows, so the whole lookup usually runs as one pipelined stage.
     """
-    state = _existing_folders(directories).select(
-        "id_directory",
-        F.when(F.col("id_directory_parent") != TOP_LEVEL, F.col("id_directory_parent")).alias("next"),
-        F.array(F.col("directory_name")).alias("names"),
+    base = _existing_folders(directories).select(
+        F.col("id_directory").alias("up_id"),
+        F.when(F.col("id_directory_parent") != TOP_LEVEL, F.col("id_directory_parent")).alias("up_next"),
+        F.col("directory_name").alias("up_name"),
     )
-    width = 1
-    while width < levels:
-        up = state.select(
-            F.col("id_directory").alias("up_id"),
-            F.col("names").alias("up_names"),
-            F.col("next").alias("up_next"),
-        )
-        state = state.join(up, F.col("next") == F.col("up_id"), "left").select(
+    state = base.select(
+        F.col("up_id").alias("id_directory"), F.col("up_next").alias("next"), F.array("up_name").alias("names")
+    )
+    for _ in range(levels - 1):
+        state = state.join(base, F.col("next") == F.col("up_id"), "left").select(
             "id_directory",
             F.col("up_next").alias("next"),
-            F.concat("names", F.coalesce("up_names", _null_strings(width))).alias("names"),
+            F.concat("names", F.array("up_name")).alias("names"),
         )
-        width *= 2
-    return state.select("id_directory", F.slice("names", 1, levels).alias("names"))
+    return state.select("id_directory", "names")
 
 
 def directory_ancestors(directories: DataFrame, levels: int = 6) -> DataFrame:
@@ -152,11 +145,9 @@ def _chain_state(directories: DataFrame) -> DataFrame:
     )
     state = _checkpoint(state)
     rnd = 0
-    while True:
+    while not state.where(F.col("status").isNull()).isEmpty():
         rnd += 1
         pending = state.where(F.col("status").isNull())
-        if pending.isEmpty():
-            break
         done = state.where(F.col("status").isNotNull())
         up = state.select(
             F.col("id_directory").alias("up_id"),
@@ -264,7 +255,9 @@ def transformations_in_subtree(transformations: DataFrame, directories: DataFram
     """Transformations in ``folder_id`` or below it, with the folder's distance to it.
 
     Walks down one level per round; a folder is taken at its first reach,
-    so loops through the start folder end the walk.
+    so loops through the start folder end the walk. Each level is
+    checkpointed once; the folders reached so far are the union of those
+    small checkpoints, so lineage never grows with the depth.
     """
     spark = directories.sparkSession
     children = _checkpoint(
@@ -274,16 +267,22 @@ def transformations_in_subtree(transformations: DataFrame, directories: DataFram
         .repartition("parent")
     )
     frontier = spark.createDataFrame([(int(folder_id), 0)], "id_directory long, level int")
-    found = frontier
+    levels = [frontier]
     while True:
+        reached = levels[0]
+        for lv in levels[1:]:
+            reached = reached.unionByName(lv)
         step = children.join(frontier, children["parent"] == frontier["id_directory"], "inner").select(
             F.col("child").alias("id_directory"), (F.col("level") + 1).alias("level")
         )
-        step = _checkpoint(step.join(found, "id_directory", "left_anti"))
+        step = _checkpoint(step.join(reached.select("id_directory"), "id_directory", "left_anti"))
         if step.isEmpty():
             break
-        found = _checkpoint(found.unionByName(step))
+        levels.append(step)
         frontier = step
+    found = levels[0]
+    for lv in levels[1:]:
+        found = found.unionByName(lv)
     t = transformations.select("id_transformation", "name", "id_directory")
     return t.join(found, "id_directory", "inner").select("id_transformation", "name", "id_directory", "level")
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text, word_tokens
 from metascope.operators.textindex import distinct_values, keyed_attributes, value_tokens
-from metascope.operators.ddl import _STATEMENTS_SQL, table_statements
+from metascope.operators.ddl import STATEMENTS_CTE_SQL, table_statements
 
 _NON_WORD = WORD_CLASS.replace("[", "[^", 1)
 # Separator runs, minus any character that touches a word character.
@@ -243,7 +243,7 @@ DDL_FOR_TRANSFORMATION_TABLES_SQL = (
     "WITH "
     + _MENTIONS_SQL
     + ", "
-    + _STATEMENTS_SQL
+    + STATEMENTS_CTE_SQL
     + """
 SELECT s.table_schema, s.table_name, s.ddl FROM stmt s
 WHERE (s.table_schema, s.table_name) IN (
