@@ -14,8 +14,9 @@ form cycles, so every walk here is bounded and exact:
   still-pending folders lead into a cycle (a finite chain of length ``> 2^k``
   always contains a folder of depth exactly in ``(2^(k-1), 2^k]``).
 * Cycle membership doubles over the pending folders only.
-* Sub-trees are walked top-down, one level per round, against the child
-  lists pre-partitioned by parent once.
+* Sub-trees are walked top-down, one level per round: the (small) frontier
+  meets the checkpointed child list, so a folder with a huge number of
+  children never lands in one task.
 
 Iterative plans are cut with reliable ``checkpoint()`` into the session's
 shared checkpoint folder after each round, so lineage stays short and a
@@ -264,7 +265,6 @@ def transformations_in_subtree(transformations: DataFrame, directories: DataFram
         _existing_folders(directories)
         .select(F.col("id_directory").alias("child"), F.col("id_directory_parent").alias("parent"))
         .where(F.col("parent").isNotNull())
-        .repartition("parent")
     )
     frontier = spark.createDataFrame([(int(folder_id), 0)], "id_directory long, level int")
     levels = [frontier]

@@ -102,3 +102,39 @@ def test_many_patterns_against_brute_force(spark):
     }
     assert got == want
     assert ("x", "%%") in got and ("", "%%") in got
+
+
+def test_mentions_against_brute_force(spark):
+    import random
+
+    from metascope.operators.usage import catalog_table_usage
+
+    rng = random.Random(7)
+    # Made-up table names and attribute texts, including odd shapes.
+    names = ["orders", "order", "user", "line ledger 14", "a.b", "-", "--", " x", "zz_top", "Ёлка", "o"]
+    words = names + ["select", "from", "dwh.", "\n", " ", ",", '"', "_", "ORDERS_OLD", "x", "14", "ß"]
+    values = ["".join(rng.choice(words) for _ in range(rng.randint(0, 6))) for _ in range(300)]
+    cat = spark.createDataFrame(
+        [("s1", n, "c", 1, None, "YES", "text", None, None, None) for n in names]
+        + [("s2", "orders", "c", 1, None, "YES", "text", None, None, None)],
+        "table_schema string, table_name string, column_name string, ordinal_position int, column_default string, "
+        "is_nullable string, data_type string, character_maximum_length int, numeric_precision int, numeric_scale int",
+    )
+    attrs = spark.createDataFrame(
+        [(k, k % 40, k, 0, "sql", None, v) for k, v in enumerate(values)],
+        "id_step_attribute long, id_transformation long, id_step long, nr long, code string, value_num long, "
+        "value_str string",
+    )
+    got = {(r.table_schema, r.table_name, r.id_transformation) for r in catalog_table_usage(cat, attrs).collect()}
+
+    def mentions(value: str, name: str) -> bool:
+        rx = r"(?<![^\W])" + re.escape(name.upper()) + r"(?![^\W])"
+        return re.search(rx, value.upper()) is not None
+
+    want = {
+        (s, n, k % 40)
+        for k, v in enumerate(values)
+        for s, n in [("s1", n) for n in names] + [("s2", "orders")]
+        if mentions(v, n)
+    }
+    assert got == want
