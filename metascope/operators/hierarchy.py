@@ -107,9 +107,13 @@ def parse_ids(ids: list[str | int]) -> list[int]:
             out.append(raw)
             continue
         text = str(raw).strip()
-        if not text or not (text.lstrip("+-").isdigit() and text.lstrip("+-").isascii()):
+        digits = text[1:] if text[:1] in "+-" else text
+        if not digits or not (digits.isascii() and digits.isdigit()):
             raise ValueError(f"not an integer id: {raw!r}")
         out.append(int(text))
+    for value in out:
+        if not -(2**63) <= value < 2**63:
+            raise ValueError(f"id out of the bigint range: {value}")
     return out
 
 

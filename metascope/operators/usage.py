@@ -165,24 +165,23 @@ def sql_table_references(attributes: DataFrame, catalog: DataFrame) -> DataFrame
         "id_transformation", "id_step", "value_str"
     )
     pattern = F.lit(_REFERENCE)
+    # One pass over the (long) text finds every reference; groups are then read from each short match.
     refs = sql.select(
+        "id_transformation", "id_step", F.explode(F.regexp_extract_all("value_str", pattern, 0)).alias("ref")
+    ).select(
         "id_transformation",
         "id_step",
-        F.explode(
-            F.arrays_zip(
-                F.regexp_extract_all("value_str", pattern, 1).alias("kw"),
-                F.regexp_extract_all("value_str", pattern, 2).alias("first"),
-                F.regexp_extract_all("value_str", pattern, 3).alias("second"),
-            )
-        ).alias("r"),
+        F.regexp_extract("ref", _REFERENCE, 1).alias("kw"),
+        F.regexp_extract("ref", _REFERENCE, 2).alias("first"),
+        F.regexp_extract("ref", _REFERENCE, 3).alias("second"),
     )
-    qualified = F.col("r.second").isNotNull() & (F.col("r.second") != "")
+    qualified = F.col("second") != ""
     named = refs.select(
         "id_transformation",
         "id_step",
-        F.when(qualified, _unquote(F.col("r.first"))).alias("referenced_schema"),
-        _unquote(F.when(qualified, F.col("r.second")).otherwise(F.col("r.first"))).alias("referenced_table"),
-        F.when(F.upper(F.col("r.kw")).isin(*_WRITE_KEYWORDS), F.lit("write")).otherwise(F.lit("read")).alias(
+        F.when(qualified, _unquote(F.col("first"))).alias("referenced_schema"),
+        _unquote(F.when(qualified, F.col("second")).otherwise(F.col("first"))).alias("referenced_table"),
+        F.when(F.upper(F.col("kw")).isin(*_WRITE_KEYWORDS), F.lit("write")).otherwise(F.lit("read")).alias(
             "access"
         ),
     ).distinct()

@@ -147,8 +147,10 @@ def test_folder_lookup(repo):
 
 def test_malformed_ids_are_rejected(repo):
     _, trans, dirs = repo
-    with pytest.raises(ValueError):
-        hierarchy.directory_path_lookup(trans, dirs, ["1", "2x"])
+    for bad in (["1", "2x"], ["--3"], [""], ["1.0"], [str(2**63)]):
+        with pytest.raises(ValueError):
+            hierarchy.directory_path_lookup(trans, dirs, bad)
+    assert hierarchy.parse_ids(["7", " 8 ", 9, "+10"]) == [7, 8, 9, 10]
 
 
 def test_usage_lookup_chain(repo):
@@ -220,3 +222,29 @@ def test_mentions_respect_word_boundaries(spark):
     }
     unused = {r.table_name for r in usage.unused_catalog_tables(cat, attrs, "dwh").collect()}
     assert unused == {"never_used"}
+
+
+def test_sql_table_references(spark):
+    cat = catalog(
+        spark,
+        [
+            ("dwh", "fact_sale", "id", 1, "integer", None, "NO"),
+            ("stage", "fact_sale", "id", 1, "integer", None, "NO"),
+            ("dwh", "dim_shop", "id", 1, "integer", None, "NO"),
+        ],
+    )
+    # Made-up SQL settings for the test.
+    sql = (
+        'INSERT INTO dwh.fact_sale SELECT * FROM stage . "fact_sale" s\n'
+        "JOIN Dim_Shop d ON d.id = s.shop_id WHERE s.load_dt >= '${DATE_FROM}'"
+    )
+    attrs = spark.createDataFrame([(1, 5, 50, 0, "sql", None, sql), (2, 5, 51, 0, "table", None, "from x")], ATTRS)
+    rows = {
+        (r.referenced_schema, r.referenced_table, r.access, r.catalog_schema)
+        for r in usage.sql_table_references(attrs, cat).collect()
+    }
+    assert rows == {
+        ("dwh", "fact_sale", "write", "dwh"),
+        ("stage", "fact_sale", "read", "stage"),
+        (None, "Dim_Shop", "read", "dwh"),
+    }
