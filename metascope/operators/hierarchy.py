@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from metascope.sources.workspace import checkpointed
 
 TOP_LEVEL = 0
-PATH_COLUMNS = ["id_transformation", "dir_5", "dir_4", "dir_3", "dir_2", "dir_1", "dir_0", "names", "loc"]
 
 
 _checkpoint = checkpointed

@@ -126,6 +126,8 @@ def _token_candidates(tokens: DataFrame, worded: DataFrame, q: int) -> DataFrame
     runs = worded.select("pattern", F.explode("runs").alias("run"))
     keys = runs.select("run").distinct().select("run", F.substring("run", 1, q).alias("gram"))
     sizes = sorted(r[0] for r in keys.select(F.length("gram")).distinct().collect())
+    if not sizes:
+        return tokens.where(F.lit(False)).select("vkey", F.lit(None).cast("string").alias("pattern"))
     slices = F.array_distinct(F.flatten(F.array(*[grams(F.col("token"), k) for k in sizes])))
     vocab_grams = vocab.select("token", "reach", F.explode(slices).alias("gram"))
     hits = vocab_grams.join(keys, "gram").where(F.col("token").contains(F.col("run")))

@@ -138,3 +138,11 @@ def test_mentions_against_brute_force(spark):
         if mentions(v, n)
     }
     assert got == want
+
+
+def test_patterns_without_word_characters_only(spark):
+    values = spark.createDataFrame([("a-b",), ("--",), ("x",)], "value_str string")
+    patterns = spark.createDataFrame([("%-%",), ("%__%",)], "pattern string")
+    dv = distinct_values(values)
+    got = {(r.value_str, r.pattern) for r in matching_value_keys(dv, patterns).join(dv, "vkey").collect()}
+    assert got == {("a-b", "%-%"), ("--", "%-%"), ("a-b", "%__%"), ("--", "%__%")}
