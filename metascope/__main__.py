@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(known))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet files")
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
-    parser.add_argument("--output", help="write the result here instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
 
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"metascope-{args.job}").getOrCreate()
     df = fn(spark, args.tables_dir, **params)
     if args.output:
-        df.write.mode("overwrite").format(args.format).save(args.output)
+        df.write.mode("errorifexists").format(args.format).save(args.output)
     else:
         df.show(50, truncate=100)
 

@@ -4,7 +4,8 @@ Every job takes ``(spark, tables_dir)`` plus keyword parameters whose
 defaults describe a typical run against a warehouse schema ``dwh`` and
 its busiest fact table. Jobs that must leave files behind (the DDL export,
 the reusable search table, the streaming search) write below the session's
-shared checkpoint folder unless given an explicit path.
+shared checkpoint folder unless given an explicit path, always into folders
+of their own; they never delete existing files.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metascope.operators import ddl, hierarchy, lookups, search, usage
 from metascope.sources.tables import read_table, table_path
 from metascope.sources.text import write_text_lines
-from metascope.sources.workspace import scratch_path
+from metascope.sources.workspace import run_folder, scratch_path
 from metascope.streaming.search_stream import start_attribute_search_stream
 
 DEFAULT_SCHEMA = "dwh"
@@ -54,17 +55,19 @@ def export_ddl(
 ) -> DdlExport:
     """The DDL job: statements of listed tables, a text folder of them, and the missing names.
 
-    Statements are computed once into a Parquet table, then the text folder
-    and the returned DataFrame read that table. Each write replaces earlier
-    output, so a rerun after a failure leaves the same files.
+    Each run writes a new run folder below ``output_path`` (default: below
+    the shared folder), so a rerun after a stop produces the same complete
+    output next to the unfinished one, and nothing earlier is deleted.
+    Statements are computed once into a Parquet table; the text folder and
+    the returned DataFrame read that table.
     """
-    out = output_path or scratch_path(spark, "ddl_export", _digest(tables_dir, schema))
+    out = run_folder(output_path or scratch_path(spark, "ddl_export", _digest(tables_dir, schema)))
     catalog = _t(spark, tables_dir, "catalog_columns")
     wanted = _t(spark, tables_dir, "wanted_tables")
-    ddl.generate_ddl(catalog, schema, wanted).write.mode("overwrite").parquet(f"{out}/statements")
+    ddl.generate_ddl(catalog, schema, wanted).write.parquet(f"{out}/statements")
     statements = spark.read.parquet(f"{out}/statements")
     write_text_lines(statements, "ddl", f"{out}/ddl_text")
-    ddl.missing_tables(wanted, catalog, schema).write.mode("overwrite").parquet(f"{out}/missing")
+    ddl.missing_tables(wanted, catalog, schema).write.parquet(f"{out}/missing")
     return DdlExport(statements, spark.read.parquet(f"{out}/missing"), f"{out}/ddl_text")
 
 
@@ -198,11 +201,11 @@ def attribute_search_fuzzy(
 
 
 def attributes_with_directory(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the distinct attributes with folder ids as a Parquet table and return it."""
-    out = output_path or scratch_path(spark, "attributes_with_directory", _digest(tables_dir))
+    """Write the distinct attributes with folder ids as a Parquet table (a new run folder) and return it."""
+    out = run_folder(output_path or scratch_path(spark, "attributes_with_directory", _digest(tables_dir)))
     search.attributes_with_directory(
         _t(spark, tables_dir, "step_attributes"), _t(spark, tables_dir, "transformations")
-    ).write.mode("overwrite").parquet(out)
+    ).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +51,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and cut its lineage (survives executor loss)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_folder(base: str) -> str:
+    """A new, unique folder below ``base`` for one run's output (sortable by start time)."""
+    return posixpath.join(base.rstrip("/"), time.strftime("run-%Y%m%dT%H%M%S-") + uuid.uuid4().hex[:8])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -19,9 +20,11 @@ def test_text_sink_round_trip(spark, scratch_dir):
     df = spark.createDataFrame([("CREATE TABLE a (x int);",), (None,), ("CREATE TABLE b (y text);",)], "ddl string")
     out = os.path.join(scratch_dir, "ddl")
     write_text_lines(df, "ddl", out)
-    write_text_lines(df, "ddl", out)
     back = sorted(r.value for r in spark.read.text(out).collect())
     assert back == ["CREATE TABLE a (x int);", "CREATE TABLE b (y text);"]
+    with pytest.raises(Exception):
+        write_text_lines(df, "ddl", out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == back
 
 
 def test_slices_cover_every_position():
@@ -35,10 +38,11 @@ def test_slices_cover_every_position():
 def test_ddl_export_rerun_is_stable(spark, scratch_dir):
     folder = os.path.join(data_root(), "sf0.001")
     first = jobs.export_ddl(spark, folder, output_path=os.path.join(scratch_dir, "run"))
-    stmts = sorted(r.ddl for r in first.statements.collect() if r.ddl is not None)
     again = jobs.export_ddl(spark, folder, output_path=os.path.join(scratch_dir, "run"))
-    lines = sorted(r.value for r in spark.read.text(again.text_path).collect())
-    assert lines == stmts
+    assert first.text_path != again.text_path
+    stmts = sorted(r.ddl for r in first.statements.collect() if r.ddl is not None)
+    for run in (first, again):
+        assert sorted(r.value for r in spark.read.text(run.text_path).collect()) == stmts
     listed = {r.table_name for r in read_table(spark, folder, "wanted_tables").distinct().collect()}
     built = {r.table_name for r in again.statements.collect()}
     missing = {r.table_name for r in again.missing.collect()}
