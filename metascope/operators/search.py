@@ -58,6 +58,14 @@ def attributes_with_directory(attributes: DataFrame, transformations: DataFrame)
     return with_directory(attributes, transformations)
 
 
+def search_prepared(prepared: DataFrame, pattern: str) -> DataFrame:
+    """The LIKE search over a stored ``attributes_with_directory`` table: no join, one filter.
+
+    Gives the same rows as ``attribute_search`` on the tables it was built from.
+    """
+    return sort_search(prepared.where(like_upper(F.col("value_str"), pattern)).select(*SEARCH_KEY))
+
+
 def token_distance(value: Column, name: str, max_distance: int) -> Column:
     """Smallest edit distance between ``upper(name)`` and a token of ``value``.
 

@@ -117,6 +117,14 @@ def test_search_order_and_outer_join(repo):
     assert exact == [(1, "table", "Invoice_Lines", 2), (99, "table", "invoice_lines", None)]
 
 
+def test_search_over_prepared_table(repo):
+    attrs, trans, _ = repo
+    prepared = search.attributes_with_directory(attrs, trans)
+    assert prepared.count() == 7
+    got = [tuple(r) for r in search.search_prepared(prepared, "%invoice_lines%").collect()]
+    assert got == [tuple(r) for r in search.attribute_search(attrs, trans, "%INVOICE_LINES%").collect()]
+
+
 def test_lower_case_pattern_and_line_breaks(repo):
     attrs, trans, _ = repo
     rows = search.attribute_search(attrs, trans, "select%from%").collect()
