@@ -19,8 +19,7 @@ Runs shorter than ``q`` use the same plan with shorter slices. Patterns
 whose literal text holds no word character are sliced against the values
 themselves, and patterns with no literal at all (only ``%`` and ``_``)
 match on length alone: a value matches when it has at least as many
-characters as the pattern has ``_``; they join a table of the distinct
-underscore counts, whose size is bounded by the longest pattern.
+characters as the pattern has ``_``.
 """
 
 from __future__ import annotations
@@ -75,16 +74,21 @@ def _anchored_matches(values: DataFrame, patterns: DataFrame, q: int) -> DataFra
 
 
 def _wildcard_only_matches(values: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Patterns made only of ``%`` and ``_``: a value matches when it is long enough."""
+    """Patterns made only of ``%`` and ``_``: a value matches when it is long enough.
+
+    Each value is expanded to the underscore counts it can satisfy, capped by
+    the largest count any such pattern has, and equi-joined with the patterns.
+    """
     need = patterns.select(
         "pattern",
         F.size(F.filter(F.regexp_extract_all("pattern", F.lit("(?s)."), 0), lambda u: u == "_")).alias(
             "need"
         ),
     )
-    counts = need.select("need").distinct()
-    sized = values.select("vkey", F.length("upper_value").alias("len"))
-    fits = sized.join(F.broadcast(counts), F.col("len") >= F.col("need"), "inner").select("vkey", "need")
+    top = need.agg(F.max("need")).first()[0]
+    fits = values.select(
+        "vkey", F.explode(F.sequence(F.lit(0), F.least(F.length("upper_value"), F.lit(top)))).alias("need")
+    )
     return fits.join(need, "need", "inner").select("vkey", "pattern")
 
 

@@ -40,7 +40,7 @@ def folder():
 def test_no_python_or_cartesian(spark, folder, job):
     text = plan_text(job(spark, folder))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "CartesianProduct" not in text
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
 
 
 def test_schema_filter_is_pushed_down(spark, folder):
