@@ -14,7 +14,7 @@ from metascope.operators.textindex import distinct_values
 
 
 def brute_like(value: str, pattern: str) -> bool:
-    """Reference LIKE: % any run, _ one character, backslash makes the next one literal."""
+    """Brute-force LIKE: % any run, _ one character, backslash makes the next one literal."""
     i = 0
     out = ""
     while i < len(pattern):
