@@ -127,6 +127,31 @@ def unused_catalog_tables(catalog: DataFrame, attributes: DataFrame, schema: str
     return tables.join(used, ["table_schema", "table_name"], "left_anti")
 
 
+def schema_usage_summary(catalog: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per schema: its tables, how many some attribute mentions, and how many transformations mention any.
+
+    One row per ``table_schema``. ``table_count`` counts distinct table
+    names, ``used_table_count`` those mentioned at least once, and
+    ``transformation_count`` the distinct transformation ids (existing or
+    not) mentioning a table of the schema. The mentions are computed once;
+    both distinct counts come from one aggregation, which Spark first keys
+    by (schema, value), so a schema holding most tables is still spread.
+    """
+    sizes = catalog.select("table_schema", "table_name").distinct().groupBy("table_schema").agg(
+        F.count("*").alias("table_count")
+    )
+    used = table_mentions(attributes, catalog).groupBy("table_schema").agg(
+        F.countDistinct("table_name").alias("used_table_count"),
+        F.countDistinct("id_transformation").alias("transformation_count"),
+    )
+    return sizes.join(used, "table_schema", "left").select(
+        "table_schema",
+        "table_count",
+        F.coalesce("used_table_count", F.lit(0)).cast("bigint").alias("used_table_count"),
+        F.coalesce("transformation_count", F.lit(0)).cast("bigint").alias("transformation_count"),
+    )
+
+
 def ddl_for_transformation_tables(catalog: DataFrame, attributes: DataFrame, id_transformation: int) -> DataFrame:
     """Statements of every catalog table that one transformation's attributes mention."""
     own = attributes.where(F.col("id_transformation") == F.lit(int(id_transformation)))
@@ -249,3 +274,20 @@ WHERE (s.table_schema, s.table_name) IN (
   SELECT table_schema, table_name FROM mentions WHERE id_transformation = {id_transformation})
 """
 )
+
+SCHEMA_USAGE_SUMMARY_SQL = (
+    "WITH "
+    + _MENTIONS_SQL
+    + """
+SELECT t.table_schema,
+       count(*) AS table_count,
+       count(u.table_name) AS used_table_count,
+       coalesce(max(x.n), 0) AS transformation_count
+FROM (SELECT DISTINCT table_schema, table_name FROM catalog_columns) t
+LEFT JOIN (SELECT DISTINCT table_schema, table_name FROM mentions) u
+  ON t.table_schema = u.table_schema AND t.table_name = u.table_name
+LEFT JOIN (SELECT table_schema, count(DISTINCT id_transformation) AS n FROM mentions GROUP BY table_schema) x
+  ON t.table_schema = x.table_schema
+GROUP BY t.table_schema
+"""
+)

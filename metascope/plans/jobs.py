@@ -294,6 +294,10 @@ def unused_catalog_tables(spark: SparkSession, tables_dir: str, schema: str = DE
     )
 
 
+def schema_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.schema_usage_summary(_t(spark, tables_dir, "catalog_columns"), _t(spark, tables_dir, "step_attributes"))
+
+
 def ddl_for_transformation_tables(
     spark: SparkSession, tables_dir: str, id_transformation: int = DEFAULT_TRANSFORMATION
 ) -> DataFrame:

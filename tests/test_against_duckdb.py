@@ -86,6 +86,7 @@ CASES = {
     "listed_table_usage_paths": (jobs.listed_table_usage_paths, lookups.LISTED_TABLE_USAGE_PATHS_SQL),
     "catalog_table_usage": (jobs.catalog_table_usage, usage.CATALOG_TABLE_USAGE_SQL),
     "unused_catalog_tables": (jobs.unused_catalog_tables, render(usage.UNUSED_CATALOG_TABLES_SQL, schema=S)),
+    "schema_usage_summary": (jobs.schema_usage_summary, usage.SCHEMA_USAGE_SUMMARY_SQL),
     "ddl_for_transformation_tables": (
         jobs.ddl_for_transformation_tables,
         render(usage.DDL_FOR_TRANSFORMATION_TABLES_SQL, id_transformation=jobs.DEFAULT_TRANSFORMATION),
