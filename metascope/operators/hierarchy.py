@@ -149,7 +149,8 @@ def _chain_state(directories: DataFrame) -> DataFrame:
     )
     state = _checkpoint(state)
     rnd = 0
-    while not state.where(F.col("status").isNull()).isEmpty():
+    unresolved = not state.where(F.col("status").isNull()).isEmpty()
+    while unresolved:
         rnd += 1
         pending = state.where(F.col("status").isNull())
         done = state.where(F.col("status").isNotNull())
@@ -169,8 +170,11 @@ def _chain_state(directories: DataFrame) -> DataFrame:
             F.when(F.col("up_status").isNotNull(), F.lit(rnd)).otherwise(F.col("round")).alias("round"),
         )
         state = _checkpoint(done.unionByName(stepped))
-        if state.where(F.col("round") == rnd).isEmpty():
-            break
+        progress = state.agg(
+            F.count(F.when(F.col("status").isNull(), 1)).alias("pending"),
+            F.count(F.when(F.col("round") == rnd, 1)).alias("resolved_now"),
+        ).first()
+        unresolved = progress["pending"] > 0 and progress["resolved_now"] > 0
     resolved = F.col("status").isNotNull()
     return state.select(
         "id_directory",
