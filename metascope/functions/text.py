@@ -98,7 +98,7 @@ def like_upper_col(col: Column, pattern: Column) -> Column:
 
 def equals_upper(col: Column, name: str) -> Column:
     """Whole value equals ``name`` ignoring case; no trimming; NULL never matches."""
-    return F.coalesce(upper_text(col) == F.lit(name.upper()), F.lit(False))
+    return F.coalesce(upper_text(col) == upper_text(F.lit(name)), F.lit(False))
 
 
 def word_tokens(col: Column) -> Column:
