@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text, word_tokens
 from metascope.operators.textindex import distinct_values, keyed_attributes, value_tokens
+from metascope.sources.workspace import checkpointed
 from metascope.operators.ddl import STATEMENTS_CTE_SQL, table_statements
 
 _NON_WORD = WORD_CLASS.replace("[", "[^", 1)
@@ -82,11 +83,15 @@ def value_mentions(values: DataFrame, names: DataFrame) -> DataFrame:
     """``(table_schema, table_name, vkey)`` for every distinct value mentioning a name."""
     tokens = value_tokens(values)
     worded = names.where(F.col("anchor").isNotNull())
-    cand = tokens.join(worded, tokens["token"] == worded["anchor"], "inner")
-    direct = cand.where(F.col("single_word")).select("table_schema", "table_name", "vkey")
-    to_check = (
-        cand.where(~F.col("single_word")).select("table_schema", "table_name", "name_upper", "vkey").distinct()
+    # The candidate set is small next to the text; materialising it once means every value is
+    # tokenised once, although both branches below read it.
+    cand = checkpointed(
+        tokens.join(worded, tokens["token"] == worded["anchor"], "inner")
+        .select("table_schema", "table_name", "name_upper", "single_word", "vkey")
+        .distinct()
     )
+    direct = cand.where(F.col("single_word")).select("table_schema", "table_name", "vkey")
+    to_check = cand.where(~F.col("single_word")).select("table_schema", "table_name", "name_upper", "vkey")
     checked = (
         to_check.join(values.select("vkey", "value_str"), "vkey", "inner")
         .where(mentions_word_col(F.col("value_str"), F.col("name_upper")))
