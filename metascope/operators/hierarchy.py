@@ -262,34 +262,32 @@ def directory_cycles(directories: DataFrame) -> DataFrame:
 def transformations_in_subtree(transformations: DataFrame, directories: DataFrame, folder_id: int) -> DataFrame:
     """Transformations in ``folder_id`` or below it, with the folder's distance to it.
 
-    Walks down one level per round; a folder is taken at its first reach,
-    so loops through the start folder end the walk. Each level is
-    checkpointed once; the folders reached so far are the union of those
-    small checkpoints, so lineage never grows with the depth.
+    Walks down one level per round. Every folder has one parent, so a folder
+    can only be reached a second time if the walk first comes back to the
+    start folder (a loop through it); dropping the start folder from each
+    new level therefore keeps every folder at its first reach without
+    comparing against all folders reached so far. Each level is
+    checkpointed once, so lineage never grows with the depth.
     """
     spark = directories.sparkSession
+    start = int(folder_id)
     children = _checkpoint(
         _existing_folders(directories)
         .select(F.col("id_directory").alias("child"), F.col("id_directory_parent").alias("parent"))
-        .where(F.col("parent").isNotNull())
+        .where(F.col("parent").isNotNull() & (F.col("id_directory") != F.lit(start)))
     )
-    frontier = spark.createDataFrame([(int(folder_id), 0)], "id_directory long, level int")
-    levels = [frontier]
+    frontier = spark.createDataFrame([(start, 0)], "id_directory long, level int")
+    found = frontier
     while True:
-        reached = levels[0]
-        for lv in levels[1:]:
-            reached = reached.unionByName(lv)
-        step = children.join(frontier, children["parent"] == frontier["id_directory"], "inner").select(
-            F.col("child").alias("id_directory"), (F.col("level") + 1).alias("level")
+        step = _checkpoint(
+            children.join(frontier, children["parent"] == frontier["id_directory"], "inner").select(
+                F.col("child").alias("id_directory"), (F.col("level") + 1).alias("level")
+            )
         )
-        step = _checkpoint(step.join(reached.select("id_directory"), "id_directory", "left_anti"))
         if step.isEmpty():
             break
-        levels.append(step)
+        found = found.unionByName(step)
         frontier = step
-    found = levels[0]
-    for lv in levels[1:]:
-        found = found.unionByName(lv)
     t = transformations.select("id_transformation", "name", "id_directory")
     return t.join(found, "id_directory", "inner").select("id_transformation", "name", "id_directory", "level")
 

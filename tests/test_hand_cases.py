@@ -256,3 +256,13 @@ def test_sql_table_references(spark):
         ("stage", "fact_sale", "read", "stage"),
         (None, "Dim_Shop", "read", "dwh"),
     }
+
+
+def test_subtree_of_a_folder_on_a_loop(spark):
+    dirs = spark.createDataFrame(
+        [(1, 2, "a"), (2, 1, "b"), (3, 1, "c"), (4, 3, "d")],
+        "id_directory long, id_directory_parent long, directory_name string",
+    )
+    trans = spark.createDataFrame([(10, 1, "t1"), (20, 2, "t2"), (40, 4, "t4")], TRANS)
+    got = {r.id_transformation: r.level for r in hierarchy.transformations_in_subtree(trans, dirs, 1).collect()}
+    assert got == {10: 0, 20: 1, 40: 2}
