@@ -170,10 +170,14 @@ def matching_value_keys(values: DataFrame, patterns: DataFrame, q: int = DEFAULT
     worded = pats.where(F.size("runs") > 0)
     parts = [_token_candidates(tokens, worded, q)]
     symbols = pats.where((F.size("runs") == 0) & (F.col("longest") > 0))
-    if not symbols.isEmpty():
-        parts.extend(_by_length_class(values, symbols, "longest", q))
     bare = pats.where(F.col("longest") == 0)
-    if not bare.isEmpty():
+    kinds = pats.agg(
+        F.count(F.when((F.size("runs") == 0) & (F.col("longest") > 0), 1)).alias("symbols"),
+        F.count(F.when(F.col("longest") == 0, 1)).alias("bare"),
+    ).first()
+    if kinds["symbols"]:
+        parts.extend(_by_length_class(values, symbols, "longest", q))
+    if kinds["bare"]:
         parts.append(_wildcard_only_matches(values, bare))
 
     verified = (
