@@ -124,17 +124,16 @@ def directory_path_lookup(
     return transformation_paths(chosen, directories, levels)
 
 
-def _chain_state(directories: DataFrame) -> DataFrame:
+def _chain_state(directories: DataFrame, with_paths: bool = True) -> DataFrame:
     """Resolve every folder's chain to the top by pointer doubling.
 
     Returns ``(id_directory, status, depth, path)`` where status is
     ``complete`` (ends at parent 0), ``broken`` (NULL or missing parent) or
     ``cycle``. ``path`` lists names top-down, a NULL name being an empty
-    segment.
+    segment; without ``with_paths`` only status and depth are computed.
     """
-    nodes = _existing_folders(directories).select(
-        "id_directory", "id_directory_parent", F.coalesce("directory_name", F.lit("")).alias("part")
-    )
+    part = F.coalesce("directory_name", F.lit("")) if with_paths else F.lit(None).cast("string")
+    nodes = _existing_folders(directories).select("id_directory", "id_directory_parent", part.alias("part"))
     targets = nodes.select(F.col("id_directory").alias("pid"))
     parent = F.col("id_directory_parent")
     state = nodes.join(targets, parent == F.col("pid"), "left").select(
@@ -207,7 +206,7 @@ def transformation_full_paths(transformations: DataFrame, directories: DataFrame
 
 def truncated_directory_paths(transformations: DataFrame, directories: DataFrame, levels: int = 6) -> DataFrame:
     """Transformations whose chain is longer than ``levels`` folders (cycles included)."""
-    chains = _chain_state(directories).withColumnRenamed("id_directory", "chain_id")
+    chains = _chain_state(directories, with_paths=False).withColumnRenamed("id_directory", "chain_id")
     t = transformations.select("id_transformation", "id_directory")
     j = t.join(chains, t["id_directory"] == chains["chain_id"], "inner")
     deep = (F.col("status") == "cycle") | (F.col("depth") > levels)
@@ -227,7 +226,7 @@ def directory_cycles(directories: DataFrame) -> DataFrame:
     steps are exactly the loop members, and a loop member's window covers its
     whole loop, so the window minimum is the loop id.
     """
-    chains = _chain_state(directories)
+    chains = _chain_state(directories, with_paths=False)
     basin = chains.where(F.col("status") == "cycle").select("id_directory")
     edges = _existing_folders(directories).join(basin, "id_directory", "left_semi")
     state = _checkpoint(
