@@ -19,6 +19,8 @@ def connected_components(links: DataFrame, first: str = "a", second: str = "b")
     a, b = F.col(first), F.col(second)
     links = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct()
     links, before = checkpointed(links), None
+    if links.isEmpty():
+        return links
     while True:
         both = links.union(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
         smallest = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))

@@ -8,12 +8,13 @@ The join works on distinct sets, so copies of a text cost nothing beyond the fir
    of their first |set| - ceil(0.8 |set|) + 1 shingles. A set whose single shingles fill that prefix
    has no partner and leaves; as a rule that is all but the real near-copies.
 3. Sets that share a prefix shingle are candidates if their sizes, the positions of that shingle and
-   the counts in coarse parts of their sets allow enough common shingles. Each such pair is verified
-   once, by the exact size of the intersection.
+   the counts in coarse parts of both sets allow enough common shingles. Each such pair is verified
+   at most once, by the exact size of the intersection.
 
-A group of k near-copies has about k*k/2 links, all of which say the same: that the group belongs
-together. So each shingle first pairs its sets only with two leaders. Pairs that the verified links
-have not joined into one component follow in a second pass, so that no component is ever split.
+Candidates are compared where their group lies: all sets that prefix shingles connect. Small groups
+share a task; a large one is cut into blocks, and each pair of blocks is a task of its own, so that no
+task holds a whole group. The result is which sets belong together, so a pair that earlier links have
+joined needs no look, and a group of k near-copies yields k - 1 links instead of k * k / 2.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metascope.llm.components import connected_components
@@ -34,6 +35,8 @@ from metascope.sources.workspace import checkpointed
 PERCENT = 80
 #: Coarse parts of a set whose counts bound an intersection.
 PARTS = 16
+#: Shingles of a block. A group has at most MOST_SMALL_BLOCKS small ones, then as many large ones as it needs.
+SMALL_BLOCK, LARGE_BLOCK, MOST_SMALL_BLOCKS = 16_384, 2_000_000, 16
 _LOW_BITS = 48
 
 
@@ -115,8 +118,8 @@ def _shared_shingles(packed: DataFrame, ranges: int, homes: int) -> DataFrame:
 
 
 def _candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
-    """Sets that may have a partner: set_id, size, single (shingles no other set has), shared (rare first), in_prefix, parts."""
-    names = ["set_id", "size", "single", "shared", "in_prefix", "parts"]
+    """Sets that may have a partner: set_id, size, single (shingles no other set has), shared (rare first), in_prefix."""
+    names = ["set_id", "size", "single", "shared", "in_prefix"]
 
     def select(table: pa.Table) -> pa.Table:
         sets, sizes = _joined(table["sets"], np.int64), _joined(table["sizes"], np.uint32).astype(np.int64)
@@ -130,68 +133,88 @@ def _candidate_sets(shared: DataFrame, percent: int) -> DataFrame:
         in_prefix = np.minimum(prefix - (size - common), common)
         may = in_prefix > 0
         mine = np.repeat(may, common)
-        owner = np.repeat(np.arange(may.sum()), common[may])
-        parts = np.bincount(owner * PARTS + shingles[mine] % PARTS, minlength=may.sum() * PARTS)
-        lists = lambda values, counts: pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values, pa.int64()))
-        columns = [sets[first][may], size[may], (size - common)[may], lists(shingles[mine], common[may]), in_prefix[may], lists(parts, np.full(may.sum(), PARTS))]
-        return pa.table([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
-
-    return shared.groupBy("home").applyInArrow(select, "set_id long, size long, single long, shared array<long>, in_prefix long, parts array<long>")
-
-
-def _needed(size: Column, other: Column, percent: int) -> Column:
-    """The smallest intersection that links two sets of these sizes."""
-    return F.ceil(percent * (size + other) / (100 + percent) - 1e-9)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs a < b of set_ids that are linked."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("in_a"), F.col("parts").alias("parts_a"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("shared").alias("in_b"), F.col("parts").alias("parts_b"))
-    both = pairs.join(one, "a").join(two, "b")
-    smaller = F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y))
-    bound = F.aggregate(smaller, F.lit(0).cast("long"), lambda total, x: total + x)
-    both = both.where(bound >= _needed(F.col("size_a"), F.col("size_b"), percent))
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    return both.where(100 * common >= percent * (F.col("size_a") + F.col("size_b") - common)).select("a", "b")
-
-
-def _possible(x: str, y: str, percent: int) -> Column:
-    """Length and positional filters for two rows of one prefix shingle."""
-    size_x, size_y, at_x, at_y = (F.col(f"{side}.{name}") for name in ("size", "at") for side in (x, y))
-    reach = F.least(at_x, at_y) + 1 + F.least(size_x - at_x, size_y - at_y) - 1
-    return (100 * F.least(size_x, size_y) >= percent * F.greatest(size_x, size_y)) & (reach >= _needed(size_x, size_y, percent))
-
-
-def _as_pair(x: str, y: str) -> list[Column]:
-    return [F.least(f"{x}.set_id", f"{y}.set_id").alias("a"), F.greatest(f"{x}.set_id", f"{y}.set_id").alias("b")]
+        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(common[may])), pa.int32()), pa.array(shingles[mine]))
+        columns = [*map(pa.array, (sets[first][may], size[may], (size - common)[may])), lists, pa.array(in_prefix[may])]
+        return pa.table(columns, names=names)
+
+    return shared.groupBy("home").applyInArrow(select, "set_id long, size long, single long, shared array<long>, in_prefix long")
+
+
+def _compare(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the sets of one task: from the smallest set_id of each component to its others."""
+    table = table.sort_by([("size", "ascending"), ("set_id", "ascending")]).combine_chunks()
+    ids, size, single, block = (table[name].to_numpy() for name in ("set_id", "size", "single", "block"))
+    shared = table["shared"].combine_chunks()
+    shared = shared.chunk(0) if isinstance(shared, pa.ChunkedArray) else shared
+    edges = shared.offsets.to_numpy()
+    tokens = np.unique(shared.values.to_numpy()[edges[0] : edges[-1]], return_inverse=True)[1]
+    edges = edges - edges[0]
+    parts = np.bincount(np.repeat(np.arange(len(ids)), np.diff(edges)) * PARTS + tokens % PARTS, minlength=len(ids) * PARTS)
+    parts = parts.reshape(-1, PARTS)
+    apart = len(np.unique(block)) > 1  # pairs within a block belong to another task
+
+    in_prefix = table["in_prefix"].to_numpy()
+    owner = np.repeat(np.arange(len(ids)), in_prefix)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(in_prefix) - in_prefix, in_prefix)
+    prefix = tokens[edges[:-1][owner] + place]
+    order = np.argsort(prefix, kind="stable")
+    holders, at = owner[order], (single[owner] + place)[order]
+    pointer = np.searchsorted(prefix[order], np.arange(tokens.max() + 2))
+
+    component, marked = np.arange(len(ids)), np.zeros(tokens.max() + 1, np.int64)
+    for x, mine in enumerate(np.split(prefix, np.cumsum(in_prefix)[:-1])):
+        low, count = pointer[mine], pointer[mine + 1] - pointer[mine]
+        rows = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        at_x = np.repeat(single[x] + np.arange(len(mine)), count)
+        y, at_y = holders[rows], at[rows]
+        needed = -(-percent * (size[x] + size[y]) // (100 + percent))
+        reach = np.minimum(at_x, at_y) + np.minimum(size[x] - at_x, size[y] - at_y)
+        fits = (y < x) & (100 * size[y] >= percent * size[x]) & (reach >= needed) & (component[y] != component[x])
+        if apart:
+            fits &= block[y] != block[x]
+        y = np.unique(y[fits])
+        y = y[np.minimum(parts[y], parts[x]).sum(1) >= -(-percent * (size[x] + size[y]) // (100 + percent))]
+        own = tokens[edges[x] : edges[x + 1]]
+        marked[own] = 1
+        while len(y):
+            now, y = y[:64], y[64:]
+            length = edges[now + 1] - edges[now]
+            inner = np.repeat(edges[now] - np.cumsum(length) + length, length) + np.arange(length.sum())
+            common = np.add.reduceat(marked[tokens[inner]], np.cumsum(length) - length)
+            for z in now[100 * common >= percent * (size[x] + size[now] - common)]:
+                component[component == component[z]] = component[x]
+            y = y[component[y] != component[x]]
+        marked[own] = 0
+    order = np.lexsort((ids, component))
+    heads = np.concatenate([[True], component[order][1:] != component[order][:-1]])
+    head = ids[order][np.maximum.accumulate(np.where(heads, np.arange(len(ids)), 0))]
+    return pa.table({"a": head[~heads], "b": ids[order][~heads]})
 
 
 def linked_sets(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """set_id, root: each set with a link, and the smallest set_id that links reach from it."""
-    spark = documents.sparkSession
-    ranges = max(2 ** (BITS - _LOW_BITS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(2 ** (BITS - _LOW_BITS), tasks)
     sets = checkpointed(_candidate_sets(_shared_shingles(_packed_shingles(documents, ranges), ranges, ranges), percent))
-    prefixes = sets.select("set_id", "size", F.posexplode(F.expr("slice(shared, 1, int(in_prefix))")).alias("place", "shingle"), "single")
-    prefixes = prefixes.select("shingle", F.struct("set_id", "size", (F.col("single") + F.col("place")).alias("at")).alias("x"))
-
-    leaders = prefixes.groupBy("shingle").agg(F.array(F.min("x"), F.max("x")).alias("leaders"))
-    led = prefixes.join(leaders, "shingle").select("x", F.explode("leaders").alias("y"))
-    tested = checkpointed(led.where("x.set_id != y.set_id").where(_possible("x", "y", percent)).select(*_as_pair("x", "y")).distinct())
-    links = checkpointed(_verified(tested, sets, percent))
-    roots = connected_components(links)
-
-    known = prefixes.join(roots.select(F.col("node").alias("id"), "root"), F.col("x.set_id") == F.col("id"), "left")
-    known = known.select("shingle", "x", F.coalesce("root", "x.set_id").alias("root"))
-    open_shingles = known.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
-    rest = checkpointed(known.join(open_shingles, "shingle", "left_semi"))
-    others = rest.select("shingle", F.col("x").alias("y"), F.col("root").alias("other"))
-    pairs = rest.join(others, "shingle").where("x.set_id < y.set_id and root != other").where(_possible("x", "y", percent))
-    more = _verified(pairs.select(*_as_pair("x", "y")).distinct().join(tested, ["a", "b"], "left_anti"), sets, percent)
-    more = checkpointed(more)
-    if more.isEmpty():
-        return roots.withColumnRenamed("node", "set_id")
-    return connected_components(links.union(more)).withColumnRenamed("node", "set_id")
+    prefixes = sets.select("set_id", F.explode(F.expr("slice(shared, 1, int(in_prefix))")).alias("shingle"))
+    leaders = prefixes.groupBy("shingle").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    groups = connected_components(prefixes.join(leaders, "shingle").select("set_id", "leader"), "set_id", "leader")
+
+    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id")
+    weights = sets.select("set_id", F.size("shared").alias("n")).join(groups.withColumnRenamed("node", "set_id"), "set_id").groupBy("root").agg(F.sum("n").alias("weight"))
+    blocks = F.greatest(F.least(F.ceil(F.col("weight") / SMALL_BLOCK), F.lit(MOST_SMALL_BLOCKS)), F.ceil(F.col("weight") / LARGE_BLOCK)).cast("int")
+    placed = grouped.join(weights.select("root", blocks.alias("blocks")), "root").withColumn("block", F.expr("int(pmod(xxhash64(set_id), blocks))"))
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.expr("sequence(0, blocks - 1)")))
+    placed = placed.withColumn("other", other)
+    task = F.struct(
+        F.when(F.col("blocks") > 1, F.col("root")).otherwise(F.expr(f"pmod(xxhash64(root), {4 * tasks})")).alias("group"),
+        F.least("block", "other").alias("first"),
+        F.greatest("block", "other").alias("second"),
+        (F.col("blocks") > 1).alias("cut"),
+    )
+    rows = placed.select(task.alias("task"), "set_id", "size", "single", "shared", "in_prefix", "block")
+    links = rows.groupBy("task").applyInArrow(lambda table: _compare(table, percent), "a long, b long")
+    return connected_components(links).withColumnRenamed("node", "set_id")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
