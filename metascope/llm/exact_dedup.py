@@ -72,7 +72,8 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     Documents with the same text and the same doc_id, which only repeated rows have, all stay.
     """
     index = build_index(documents, run_folder(scratch_path(documents.sparkSession, "exact_dedup")))
-    return documents.join(index.select(F.col("keep_id").alias("doc_id")), "doc_id", "left_semi").select(documents.columns)
+    others = find_duplicates(documents, index).where("not kept").select("doc_id")
+    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

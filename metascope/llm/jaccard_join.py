@@ -45,7 +45,7 @@ def documents_with_sets(documents: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, sizes, ids = batch_shingles(batch["text"], batch["doc_id"].to_numpy(zero_copy_only=False))
+            _, sizes, ids = batch_shingles(batch["text"], batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(ids)], ["doc_id", "n_shingles", "set_id"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, n_shingles long, set_id long")
@@ -57,7 +57,7 @@ def _packed_shingles(documents: DataFrame, ranges: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shingles, sizes, ids = batch_shingles(batch["text"], batch["doc_id"].to_numpy(zero_copy_only=False))
+            shingles, sizes, ids = batch_shingles(batch["text"], batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False))
             new = np.zeros(len(ids), bool)
             new[np.unique(ids, return_index=True)[1]] = True
             shingles, sizes, ids = shingles[np.repeat(new, sizes)], sizes[new], ids[new]
@@ -231,6 +231,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     return measured.join(components, "set_id").select("doc_id", "n_shingles", "component_id")
 
 
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """The document with the smallest doc_id of each group of near-copies, with all columns."""
+    others = near_duplicate_groups(documents).where("doc_id != component_id").select("doc_id")
+    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-copies among the documents table."""
     return near_duplicate_groups(read_corpus(spark, tables_dir, "documents"))
