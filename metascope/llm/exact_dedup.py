@@ -33,7 +33,7 @@ def bucket_directory(entries: DataFrame, capacity: int = CAPACITY, max_depth: in
     A bucket at depth d is shared by all slots with the same d bits; it is the shallowest one that
     does not hold more than `capacity` entries. The directory has at most 2**max_depth rows.
     """
-    slots = entries.groupBy(F.shiftrightunsigned("key", 64 - max_depth).alias("slot")).agg(F.count("*").alias("n"))
+    slots = entries.groupBy(F.shiftrightunsigned("key", 64 - max_depth).alias("slot")).agg(F.count("*").alias("n")).coalesce(1)
     depths = slots.select("slot", "n", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth"))
     depths = depths.withColumn("bits", F.expr(f"shiftright(slot, {max_depth} - depth)"))
     full = depths.groupBy("depth", "bits").agg(F.sum("n").alias("held"))

@@ -27,9 +27,8 @@ def _numbered(sources: DataFrame) -> DataFrame:
     ordered = sources.repartitionByRange(F.col("source").isNull(), F.col("source"))
     parts = checkpointed(ordered.withColumn("part", F.spark_partition_id()))
     within = F.row_number().over(Window.partitionBy("part").orderBy(F.col("source").asc_nulls_last()))
-    counts = parts.groupBy("part").agg(F.count("*").alias("n"))
-    later = counts.select(F.col("part").alias("earlier"), "n")
-    before = counts.select("part").join(F.broadcast(later), F.col("earlier") < F.col("part"), "left").groupBy("part").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("before"))
+    earlier = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    before = parts.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(earlier, F.lit(0)).alias("before"))
     return parts.join(before, "part").select("source", "source_size", (F.col("before") + within - 1).alias("place"))
 
 
