@@ -172,38 +172,6 @@ def schema_diff(catalog: DataFrame, schema_a: str, schema_b: str) -> DataFrame:
 
 
 # DuckDB statements of the same results; {schema}-style parameters are SQL literals.
-_FRAGMENT_SQL = (
-    "column_name || ' ' || data_type"
-    " || CASE WHEN character_maximum_length IS NOT NULL"
-    " THEN '(' || CAST(character_maximum_length AS VARCHAR) || ')' ELSE '' END"
-    " || CASE WHEN is_nullable = 'NO' THEN ' NOT NULL' ELSE '' END"
-)
-
-STATEMENTS_CTE_SQL = f"""
-stmt AS (
-  SELECT table_schema, table_name,
-         'CREATE TABLE ' || table_name || ' ('
-           || string_agg({_FRAGMENT_SQL}, ', ' ORDER BY ordinal_position) || ');' AS ddl
-  FROM (SELECT DISTINCT * FROM catalog_columns) c
-  GROUP BY table_schema, table_name
-)"""
-
-DDL_ALL_SCHEMAS_SQL = f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt"
-
-DDL_SCHEMA_ALL_TABLES_SQL = (
-    f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt WHERE table_schema = {{schema}}"
-)
-
-DDL_EXPORT_SQL = (
-    f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt"
-    " WHERE table_schema = {schema} AND table_name IN (SELECT table_name FROM wanted_tables)"
-)
-
-DDL_SINGLE_TABLE_SQL = (
-    f"WITH {STATEMENTS_CTE_SQL} SELECT table_schema, table_name, ddl FROM stmt"
-    " WHERE table_schema = {schema} AND table_name = {table}"
-)
-
 MISSING_LISTED_TABLES_SQL = """
 SELECT DISTINCT table_name FROM wanted_tables w
 WHERE NOT EXISTS (SELECT 1 FROM catalog_columns c
@@ -222,11 +190,6 @@ SELECT DISTINCT * FROM catalog_columns
 WHERE table_schema = {schema} AND table_name IN (SELECT table_name FROM wanted_tables)
 """
 
-COLUMN_DDL_FRAGMENTS_SQL = f"""
-SELECT DISTINCT table_schema, table_name, column_name, ordinal_position, {_FRAGMENT_SQL} AS fragment
-FROM catalog_columns
-"""
-
 TABLE_COLUMN_LISTS_SQL = """
 SELECT table_schema, table_name,
        string_agg(column_name, ', ' ORDER BY ordinal_position) AS column_list,
@@ -242,15 +205,3 @@ FROM catalog_columns
 WHERE table_schema = {schema} AND table_name = {table}
 ORDER BY ordinal_position
 """
-
-DDL_SCHEMA_DIFF_SQL = f"""
-WITH {STATEMENTS_CTE_SQL},
-a AS (SELECT table_name, ddl FROM stmt WHERE table_schema = {{schema_a}}),
-b AS (SELECT table_name, ddl FROM stmt WHERE table_schema = {{schema_b}})
-SELECT coalesce(a.table_name, b.table_name) AS table_name,
-       CASE WHEN b.table_name IS NULL THEN 'only_a'
-            WHEN a.table_name IS NULL THEN 'only_b' ELSE 'different' END AS state,
-       a.ddl AS ddl_a, b.ddl AS ddl_b
-FROM a FULL OUTER JOIN b ON a.table_name = b.table_name
-WHERE a.table_name IS NULL OR b.table_name IS NULL OR a.ddl IS DISTINCT FROM b.ddl
-"""

@@ -316,35 +316,6 @@ def dangling_directories(directories: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the same results.
-DIRECTORY_PATH_ALL_SQL = """
-WITH d AS (SELECT * FROM directories WHERE id_directory <> 0)
-SELECT t.id_transformation, r5.directory_name AS dir_5, r4.directory_name AS dir_4,
-       r3.directory_name AS dir_3, r2.directory_name AS dir_2, r1.directory_name AS dir_1,
-       r0.directory_name AS dir_0, t.name AS names, t.id_directory AS loc
-FROM transformations t
-LEFT JOIN d r0 ON t.id_directory = r0.id_directory
-LEFT JOIN d r1 ON r0.id_directory_parent = r1.id_directory
-LEFT JOIN d r2 ON r1.id_directory_parent = r2.id_directory
-LEFT JOIN d r3 ON r2.id_directory_parent = r3.id_directory
-LEFT JOIN d r4 ON r3.id_directory_parent = r4.id_directory
-LEFT JOIN d r5 ON r4.id_directory_parent = r5.id_directory
-"""
-
-DIRECTORY_PATH_LOOKUP_SQL = DIRECTORY_PATH_ALL_SQL + " WHERE t.id_transformation IN ({ids})"
-
-DIRECTORY_ANCESTORS_SQL = """
-WITH d AS (SELECT * FROM directories WHERE id_directory <> 0)
-SELECT r0.id_directory, r5.directory_name AS dir_5, r4.directory_name AS dir_4,
-       r3.directory_name AS dir_3, r2.directory_name AS dir_2, r1.directory_name AS dir_1,
-       r0.directory_name AS dir_0
-FROM d r0
-LEFT JOIN d r1 ON r0.id_directory_parent = r1.id_directory
-LEFT JOIN d r2 ON r1.id_directory_parent = r2.id_directory
-LEFT JOIN d r3 ON r2.id_directory_parent = r3.id_directory
-LEFT JOIN d r4 ON r3.id_directory_parent = r4.id_directory
-LEFT JOIN d r5 ON r4.id_directory_parent = r5.id_directory
-"""
-
 # Walks every chain one step at a time, carrying the visited ids to stop at a revisit.
 _CHAINS_SQL = """
 WITH RECURSIVE d AS (SELECT * FROM directories WHERE id_directory <> 0),

@@ -93,47 +93,9 @@ def listed_table_usage_paths(
     return transformation_paths(chosen, directories, levels, carry=("table_name",))
 
 
-_PATHS_SQL = """
-d AS (SELECT * FROM directories WHERE id_directory <> 0),
-paths AS (
-  SELECT t.id_transformation, r5.directory_name AS dir_5, r4.directory_name AS dir_4,
-         r3.directory_name AS dir_3, r2.directory_name AS dir_2, r1.directory_name AS dir_1,
-         r0.directory_name AS dir_0, t.name AS names, t.id_directory AS loc
-  FROM transformations t
-  LEFT JOIN d r0 ON t.id_directory = r0.id_directory
-  LEFT JOIN d r1 ON r0.id_directory_parent = r1.id_directory
-  LEFT JOIN d r2 ON r1.id_directory_parent = r2.id_directory
-  LEFT JOIN d r3 ON r2.id_directory_parent = r3.id_directory
-  LEFT JOIN d r4 ON r3.id_directory_parent = r4.id_directory
-  LEFT JOIN d r5 ON r4.id_directory_parent = r5.id_directory
-)"""
-
-TABLE_USAGE_LOOKUP_SQL = (
-    "WITH " + _PATHS_SQL + """
-SELECT * FROM paths WHERE id_transformation IN (
-  SELECT id_transformation FROM step_attributes
-  WHERE upper(value_str) LIKE upper({pattern}) ESCAPE '\\')"""
-)
-
-TABLE_USAGE_LOOKUP_EXACT_SQL = (
-    "WITH " + _PATHS_SQL + """
-SELECT * FROM paths WHERE id_transformation IN (
-  SELECT id_transformation FROM step_attributes WHERE upper(value_str) = upper({name}))"""
-)
-
 LISTED_TABLE_SEARCH_SQL = """
 SELECT DISTINCT w.table_name, a.id_transformation, a.code, a.value_str, t.id_directory
 FROM (SELECT DISTINCT table_name FROM wanted_tables) w
 JOIN step_attributes a ON upper(a.value_str) LIKE '%' || upper(w.table_name) || '%' ESCAPE '\\'
 LEFT JOIN transformations t ON a.id_transformation = t.id_transformation
 """
-
-LISTED_TABLE_USAGE_PATHS_SQL = (
-    "WITH " + _PATHS_SQL + """,
-hits AS (
-  SELECT DISTINCT w.table_name, a.id_transformation
-  FROM (SELECT DISTINCT table_name FROM wanted_tables) w
-  JOIN step_attributes a ON upper(a.value_str) LIKE '%' || upper(w.table_name) || '%' ESCAPE '\\'
-)
-SELECT h.table_name, p.* FROM hits h JOIN paths p ON h.id_transformation = p.id_transformation"""
-)

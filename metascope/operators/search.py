@@ -112,16 +112,15 @@ def output_table_lookup(attributes: DataFrame, transformations: DataFrame, name:
 def orphan_attributes(attributes: DataFrame, transformations: DataFrame) -> DataFrame:
     """Transformation ids referenced by attributes but absent, with distinct attribute counts.
 
-    The distinct count is planned as a two-level aggregation keyed first by
-    ``(id_transformation, id_step_attribute)``, so a hot id is spread over
-    many tasks before its partial counts are summed.
+    Orphans are dealt out by ``(id_transformation, id_step_attribute)`` before
+    they are counted, so the distinct attributes of a hot id are found by many
+    tasks, which pass on one partial count each.
     """
     orphans = attributes.join(
         transformations.select("id_transformation"), "id_transformation", "left_anti"
     )
-    return orphans.groupBy("id_transformation").agg(
-        F.countDistinct("id_step_attribute").cast("bigint").alias("attribute_count")
-    )
+    single = orphans.select("id_transformation", "id_step_attribute").repartition("id_transformation", "id_step_attribute")
+    return single.distinct().groupBy("id_transformation").agg(F.count("id_step_attribute").alias("attribute_count"))
 
 
 _SEARCH_BASE_SQL = """

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text, word_tokens
 from metascope.operators.textindex import distinct_values, keyed_attributes, value_tokens
 from metascope.sources.workspace import checkpointed
-from metascope.operators.ddl import STATEMENTS_CTE_SQL, table_statements
+from metascope.operators.ddl import table_statements
 
 _NON_WORD = WORD_CLASS.replace("[", "[^", 1)
 # Separator runs, minus any character that touches a word character.
@@ -114,7 +114,7 @@ def table_mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     yields both.
     """
     values = distinct_values(attributes)
-    owners = keyed_attributes(attributes).select("id_transformation", "vkey").distinct()
+    owners = keyed_attributes(attributes).select("id_transformation", "vkey")
     found = value_mentions(values, catalog_table_names(catalog)).distinct()
     return found.join(owners, "vkey", "inner").select("table_schema", "table_name", "id_transformation").distinct()
 
@@ -128,7 +128,7 @@ def unused_catalog_tables(catalog: DataFrame, attributes: DataFrame, schema: str
     """Tables of ``schema`` that no step attribute mentions."""
     in_schema = catalog.where(F.col("table_schema") == F.lit(schema))
     tables = in_schema.select("table_schema", "table_name").distinct()
-    used = table_mentions(attributes, in_schema).select("table_schema", "table_name")
+    used = value_mentions(distinct_values(attributes), catalog_table_names(in_schema))
     return tables.join(used, ["table_schema", "table_name"], "left_anti")
 
 
@@ -268,18 +268,6 @@ WHERE c.table_schema = {schema}
 """
 )
 
-DDL_FOR_TRANSFORMATION_TABLES_SQL = (
-    "WITH "
-    + _MENTIONS_SQL
-    + ", "
-    + STATEMENTS_CTE_SQL
-    + """
-SELECT s.table_schema, s.table_name, s.ddl FROM stmt s
-WHERE (s.table_schema, s.table_name) IN (
-  SELECT table_schema, table_name FROM mentions WHERE id_transformation = {id_transformation})
-"""
-)
-
 SCHEMA_USAGE_SUMMARY_SQL = (
     "WITH "
     + _MENTIONS_SQL

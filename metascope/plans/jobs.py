@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metascope.operators import ddl, hierarchy, lookups, search, usage
+from metascope.operators import ddl, hierarchy, lineage, lookups, search, sync, usage
 from metascope.sources.tables import read_table, table_path
 from metascope.sources.text import write_text_lines
 from metascope.sources.workspace import run_folder, scratch_path
@@ -216,8 +216,14 @@ def attribute_search_stream(
     output_path: str | None = None,
     checkpoint_path: str | None = None,
 ) -> DataFrame:
-    """Run the streaming search over everything present now and return the output table."""
-    base = scratch_path(spark, "attribute_search_stream", _digest(tables_dir, pattern))
+    """Run the streaming search over everything present now and return the output table.
+
+    Each call starts afresh in folders of its own. To go on from an earlier
+    run, pass the output and checkpoint folders of that run.
+    """
+    if (output_path is None) != (checkpoint_path is None):
+        raise ValueError("pass both output_path and checkpoint_path, or neither")
+    base = run_folder(scratch_path(spark, "attribute_search_stream", _digest(tables_dir, pattern)))
     out = output_path or f"{base}/output"
     chk = checkpoint_path or f"{base}/checkpoint"
     query = start_attribute_search_stream(
@@ -308,3 +314,25 @@ def ddl_for_transformation_tables(
 
 def sql_table_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.sql_table_references(_t(spark, tables_dir, "step_attributes"), _t(spark, tables_dir, "catalog_columns"))
+
+
+# ---------------------------------------------------------------- lineage and migration
+
+
+def table_change_impact(spark: SparkSession, tables_dir: str, table: str = DEFAULT_NAME) -> DataFrame:
+    return lineage.table_change_impact(_t(spark, tables_dir, "database_steps"), _t(spark, tables_dir, "transformations"), table)
+
+
+def transformation_load_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lineage.transformation_load_order(_t(spark, tables_dir, "database_steps"), _t(spark, tables_dir, "transformations"))
+
+
+def schema_sync_script(
+    spark: SparkSession, tables_dir: str, source: str = DEFAULT_SCHEMA, target: str = DEFAULT_OTHER_SCHEMA, output_path: str | None = None
+) -> DataFrame:
+    """Write the migration statements as text, one per line, into a new run folder and return them with their keys."""
+    out = run_folder(output_path or scratch_path(spark, "schema_sync_script", _digest(tables_dir, source, target)))
+    sync.schema_sync_script(_t(spark, tables_dir, "catalog_columns"), source, target).write.parquet(f"{out}/statements")
+    statements = spark.read.parquet(f"{out}/statements")
+    write_text_lines(statements, "statement", f"{out}/text")
+    return statements

@@ -1,4 +1,4 @@
-"""Declared schemas of the five input tables and Parquet readers for them.
+"""Declared schemas of the input tables and Parquet readers for them.
 
 Tables are read with their declared schema rather than an inferred one, so a
 file with a drifting physical type fails loudly instead of silently changing
@@ -70,6 +70,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("value_num", L),
         ("value_str", S),
     ),
+    # Steps that work on a database: input and lookup steps read a table, output steps write one.
+    "database_steps": _schema(
+        ("id_step", L),
+        ("id_transformation", L),
+        ("step_type", S),
+        ("table_name", S),
+        ("sql_text", S),
+    ),
 }
 
 
@@ -85,15 +93,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RepositoryTables:
-    """Lazy DataFrames of the five tables; nothing is read until an action."""
+    """Lazy DataFrames of the tables; nothing is read until an action."""
 
     catalog_columns: DataFrame
     wanted_tables: DataFrame
     directories: DataFrame
     transformations: DataFrame
     step_attributes: DataFrame
+    database_steps: DataFrame
 
 
 def read_tables(spark: SparkSession, folder: str) -> RepositoryTables:
-    """Lazily open all five tables stored in ``folder``."""
+    """Lazily open all tables stored in ``folder``."""
     return RepositoryTables(**{n: read_table(spark, folder, n) for n in TABLE_SCHEMAS})

@@ -19,6 +19,9 @@ from metascope.functions.text import like_upper
 from metascope.operators.search import SEARCH_KEY, transformation_folders
 from metascope.sources.tables import TABLE_SCHEMAS
 
+# Files count as new however old they are, so backfills and copies that keep their times are read.
+MAX_FILE_AGE = "36500d"
+
 
 def matching_stream(attributes: DataFrame, transformations: DataFrame, pattern: str) -> DataFrame:
     """Streaming DataFrame of distinct matching ``(id_transformation, code, value_str, id_directory)``."""
@@ -57,7 +60,7 @@ def start_attribute_search_stream(
     ``available_now`` processes everything present and stops (a scheduled
     incremental run); otherwise the query keeps watching the folder.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS["step_attributes"])
+    reader = spark.readStream.schema(TABLE_SCHEMAS["step_attributes"]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder, name_glob = _watched_folder(spark, attributes_path)

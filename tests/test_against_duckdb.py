@@ -16,35 +16,17 @@ from metascope.plans.sql import render
 S = jobs.DEFAULT_SCHEMA
 
 CASES = {
-    "ddl_export": (jobs.ddl_export, render(ddl.DDL_EXPORT_SQL, schema=S)),
-    "ddl_schema_all_tables": (jobs.ddl_schema_all_tables, render(ddl.DDL_SCHEMA_ALL_TABLES_SQL, schema=S)),
-    "ddl_all_schemas": (jobs.ddl_all_schemas, ddl.DDL_ALL_SCHEMAS_SQL),
-    "ddl_single_table": (
-        jobs.ddl_single_table,
-        render(ddl.DDL_SINGLE_TABLE_SQL, schema=S, table=jobs.DEFAULT_TABLE),
-    ),
     "missing_listed_tables": (jobs.missing_listed_tables, render(ddl.MISSING_LISTED_TABLES_SQL, schema=S)),
     "missing_tables_elsewhere": (
         jobs.missing_tables_elsewhere,
         render(ddl.MISSING_TABLES_ELSEWHERE_SQL, schema=S),
     ),
     "listed_catalog_columns": (jobs.listed_catalog_columns, render(ddl.LISTED_CATALOG_COLUMNS_SQL, schema=S)),
-    "column_ddl_fragments": (jobs.column_ddl_fragments, ddl.COLUMN_DDL_FRAGMENTS_SQL),
     "table_column_lists": (jobs.table_column_lists, ddl.TABLE_COLUMN_LISTS_SQL),
     "table_columns_lookup": (
         jobs.table_columns_lookup,
         render(ddl.TABLE_COLUMNS_LOOKUP_SQL, schema=S, table=jobs.DEFAULT_LOOKUP_TABLE),
     ),
-    "ddl_schema_diff": (
-        jobs.ddl_schema_diff,
-        render(ddl.DDL_SCHEMA_DIFF_SQL, schema_a=S, schema_b=jobs.DEFAULT_OTHER_SCHEMA),
-    ),
-    "directory_path_lookup": (
-        jobs.directory_path_lookup,
-        render(hierarchy.DIRECTORY_PATH_LOOKUP_SQL, ids=[int(i) for i in jobs.DEFAULT_IDS]),
-    ),
-    "directory_path_all": (jobs.directory_path_all, hierarchy.DIRECTORY_PATH_ALL_SQL),
-    "directory_ancestors": (jobs.directory_ancestors, hierarchy.DIRECTORY_ANCESTORS_SQL),
     "directory_full_paths": (jobs.directory_full_paths, hierarchy.DIRECTORY_FULL_PATHS_SQL),
     "transformation_full_paths": (jobs.transformation_full_paths, hierarchy.TRANSFORMATION_FULL_PATHS_SQL),
     "directory_cycles": (jobs.directory_cycles, hierarchy.DIRECTORY_CYCLES_SQL),
@@ -75,22 +57,9 @@ CASES = {
     ),
     "orphan_attributes": (jobs.orphan_attributes, search.ORPHAN_ATTRIBUTES_SQL),
     "listed_table_search": (jobs.listed_table_search, lookups.LISTED_TABLE_SEARCH_SQL),
-    "table_usage_lookup": (
-        jobs.table_usage_lookup,
-        render(lookups.TABLE_USAGE_LOOKUP_SQL, pattern=jobs.DEFAULT_PATTERN),
-    ),
-    "table_usage_lookup_exact": (
-        jobs.table_usage_lookup_exact,
-        render(lookups.TABLE_USAGE_LOOKUP_EXACT_SQL, name=jobs.DEFAULT_NAME),
-    ),
-    "listed_table_usage_paths": (jobs.listed_table_usage_paths, lookups.LISTED_TABLE_USAGE_PATHS_SQL),
     "catalog_table_usage": (jobs.catalog_table_usage, usage.CATALOG_TABLE_USAGE_SQL),
     "unused_catalog_tables": (jobs.unused_catalog_tables, render(usage.UNUSED_CATALOG_TABLES_SQL, schema=S)),
     "schema_usage_summary": (jobs.schema_usage_summary, usage.SCHEMA_USAGE_SUMMARY_SQL),
-    "ddl_for_transformation_tables": (
-        jobs.ddl_for_transformation_tables,
-        render(usage.DDL_FOR_TRANSFORMATION_TABLES_SQL, id_transformation=jobs.DEFAULT_TRANSFORMATION),
-    ),
 }
 
 

@@ -75,7 +75,7 @@ VALUES = [
     "FACT SHIPMENT LINE",
     "fact_shipment_lines_old",
     "dim_counterparty",
-    "kr2",
+    "ab2",
     "x",
     "",
     "50% off",
@@ -83,7 +83,7 @@ VALUES = [
     "line\nbreak_table",
     "Заказ_клиента",
 ]
-NAMES = ["fact_shipment_line", "DIM_COUNTERPARTY", "kr", "x", "", "%", "0\\%", "\\b", "line%break", "заказ", "z"]
+NAMES = ["fact_shipment_line", "DIM_COUNTERPARTY", "ab", "x", "", "%", "0\\%", "\\b", "line%break", "заказ", "z"]
 
 
 def test_many_patterns_against_brute_force(spark):
