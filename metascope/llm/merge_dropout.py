@@ -16,6 +16,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ SHORT = 24
 SLICE_CHARS = 1 << 21
 _SPACE_MARK = "▁"
 _NONE = np.int64(2**62)
+_MASK = 2**64 - 1
 
 
 @dataclass
@@ -118,29 +120,48 @@ def _merge_short(model: PieceModel, ids: np.ndarray, segment: np.ndarray, limit:
             rank[inside, spot], new[inside, spot] = _candidates(model, ids[inside, spot], ids[inside, spot + 1], place[inside, spot], segment[inside], limit)
 
 
+@lru_cache(maxsize=1)
+def _merges(pairs: bytes, ranks: bytes, merged: bytes) -> dict[int, tuple[int, int]]:
+    read = [np.frombuffer(x, np.int64).tolist() for x in (pairs, ranks, merged)]
+    return dict(zip(read[0], zip(*read[1:], strict=True), strict=True))
+
+
+def _mix_one(value: int) -> int:
+    """`mix` for a single number, without the cost of an array."""
+    value &= _MASK
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 & _MASK
+    value = (value ^ value >> 27) * 0x94D049BB133111EB & _MASK
+    return value ^ value >> 31
+
+
 def _merge_long(model: PieceModel, ids: np.ndarray, segment: np.uint64, limit: np.uint64) -> np.ndarray:
     """The same for one long segment: an agenda of candidates, the best and leftmost first."""
-    ids = ids.copy()
-    after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
-    places = np.arange(len(ids) - 1)
-    rank, new = _candidates(model, ids[:-1], ids[1:], places, segment, limit)
-    agenda = [(int(rank[i]), int(i), int(ids[i]), int(ids[i + 1]), int(new[i])) for i in np.flatnonzero(rank < _NONE)]
-    heapq.heapify(agenda)
+    merges = _merges(model.pairs.tobytes(), model.ranks.tobytes(), model.merged.tobytes())
+    ids, segment, limit, size = ids.tolist(), int(segment), int(limit), len(ids)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    agenda: list[tuple[int, int, int, int, int]] = []
+
+    def consider(left: int) -> None:
+        a, b = ids[left], ids[after[left]]
+        pair = a * model.size + b
+        found = merges.get(pair)
+        if found and _mix_one(segment ^ _mix_one(pair + (left << 40))) >= limit:
+            heapq.heappush(agenda, (found[0], left, a, b, found[1]))
+
+    for left in range(size - 1):
+        consider(left)
     while agenda:
         _, left, old_left, old_right, piece = heapq.heappop(agenda)
         right = after[left]
-        if ids[left] != old_left or right >= len(ids) or ids[right] != old_right:
+        if ids[left] != old_left or right >= size or ids[right] != old_right:
             continue
         ids[left], ids[right], after[left] = piece, -2, after[right]
-        if after[left] < len(ids):
+        if after[left] < size:
             before[after[left]] = left
-        for a in (before[left], left):
-            if a >= 0 and after[a] < len(ids):
-                pair = [np.array([x]) for x in (ids[a], ids[after[a]], a)]
-                rank, new = _candidates(model, *pair, segment, limit)
-                if rank[0] < _NONE:
-                    heapq.heappush(agenda, (int(rank[0]), int(a), int(ids[a]), int(ids[after[a]]), int(new[0])))
-    return ids[ids >= 0]
+            consider(left)
+        if before[left] >= 0:
+            consider(before[left])
+    return np.array([piece for piece in ids if piece >= 0], np.int64)
 
 
 def _gather(edges: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

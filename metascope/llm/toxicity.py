@@ -120,9 +120,9 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = known.where("toxic = 1").orderBy(*order).limit(max_rows).union(known.where("toxic = 0").orderBy(*order).limit(max_rows))
-    table = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id").toPandas()
+    table = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.expr("pmod(xxhash64(1, doc_id), 3)").alias("part")).join(F.broadcast(sample), "doc_id").toPandas()
     table = table.sort_values("doc_id", ignore_index=True)
-    learn = np.arange(len(table)) % 3 != 0
+    learn = table.part != 0
     sides = [table.text[learn & (table.toxic == kind)] for kind in (1, 0)]
     toxic, ordinary = map(_words, sides)
     contents = _dictionaries(*map(_words, sides), *map(len, sides))
