@@ -23,7 +23,7 @@ measuring it, and otherwise adaptive execution splits hot partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text, word_tokens
@@ -167,12 +167,20 @@ def ddl_for_transformation_tables(catalog: DataFrame, attributes: DataFrame, id_
 
 # Identifier as written in SQL: a bare word or a double-quoted name.
 _IDENT = r'(?:"[^"]+"|[\p{L}_][\p{L}\p{N}_$]*)'
-# Keyword, then a name, optionally schema-qualified: groups 1, 2 and 3.
+_EDGE = r"(?<![\p{L}\p{N}_$])"
+# Comments and string literals, whose words are no references.
+_SILENT = r"(?s)--[^\n]*|/\*.*?\*/|'(?:[^']|'')*'"
+_SQL_TEXT = r"(?is)^\W*(?:WITH|SELECT|INSERT|UPDATE|DELETE|MERGE|TRUNCATE|CREATE|DROP|ALTER)\s.*" + _EDGE + r"(?:FROM|INTO|TABLE|SET|JOIN)\s"
+_COMMON_TABLE = r"(?is)(?:" + _EDGE + r"WITH(?:\s+RECURSIVE)?|,)\s*(" + _IDENT + r")(?:\s*\([^()]*\))?\s+AS\s*\("
+# Words that end a table's name and alias.
+_NEXT = r"(?:FROM|JOIN|INTO|UPDATE|TABLE|USING|DELETE|LEFT|RIGHT|INNER|FULL|CROSS|NATURAL|ON|WHERE|SET|VALUES|SELECT|UNION|GROUP|ORDER)(?![\p{L}\p{N}_$])"
+# Keyword, then a name, optionally schema-qualified, then up to six words that may belong to an unquoted
+# name with blanks: groups 1 to 4.
 _REFERENCE = (
-    r"(?is)(?<![\p{L}\p{N}_$])(FROM|JOIN|INTO|UPDATE|TABLE|USING)\s+"
-    r"(" + _IDENT + r")(?:\s*\.\s*(" + _IDENT + r"))?"
+    r"(?is)(?<!DO )" + _EDGE + r"(DELETE\s+FROM|FROM|JOIN|INTO|UPDATE|TABLE|USING)\s+(?:IF\s+(?:NOT\s+)?EXISTS\s+)?"
+    r"(?!(?:SELECT|SET|LATERAL|VALUES|ONLY)\s)(" + _IDENT + r")(?:\s*\.\s*(" + _IDENT + r"))?((?: (?!" + _NEXT + r")[\p{L}\p{N}_$]+){0,6})"
 )
-_WRITE_KEYWORDS = ["INTO", "UPDATE", "TABLE"]
+_READ_KEYWORDS = ["FROM", "JOIN", "USING"]
 
 
 def _unquote(c: Column) -> Column:
@@ -183,61 +191,56 @@ def sql_table_references(attributes: DataFrame, catalog: DataFrame) -> DataFrame
     """Tables read or written by the SQL held in step attributes, linked to the catalog.
 
     One row per distinct ``(id_transformation, id_step, referenced_schema,
-    referenced_table, access)`` found in attributes with code ``sql``.
-    ``access`` is ``write`` after ``INTO``, ``UPDATE`` or ``TABLE`` and
-    ``read`` after ``FROM``, ``JOIN`` or ``USING``. ``catalog_schema`` and
+    referenced_table, access)``. A text counts as SQL by its setting's name or
+    by how it reads. ``access`` is ``read`` after ``FROM``, ``JOIN`` or
+    ``USING``, else ``write``, as after ``DELETE FROM``. Comments, literals and
+    the names of common table expressions are left out. ``catalog_schema`` and
     ``catalog_table`` name each catalog table it resolves to, matching
     case-insensitively, and on the schema too when one is written; NULL when
-    the catalog has none. Extraction is a regular expression over the text
-    (JVM-side), not a SQL parser, so names built at run time are not seen.
+    the catalog has none. An unquoted name with blanks is the longest catalog
+    name that stands there. Extraction is by regular expressions, so only the
+    first table of a comma list and no name built at run time is seen.
     """
-    sql = attributes.where((F.col("code") == "sql") & F.col("value_str").isNotNull()).select(
-        "id_transformation", "id_step", "value_str"
+    texts = attributes.where((F.col("code") == "sql") | F.col("value_str").rlike(_SQL_TEXT)).select(
+        "id_transformation", "id_step", F.regexp_replace("value_str", _SILENT, " ").alias("text")
     )
-    pattern = F.lit(_REFERENCE)
-    # One pass over the (long) text finds every reference; groups are then read from each short match.
-    refs = sql.select(
-        "id_transformation", "id_step", F.explode(F.regexp_extract_all("value_str", pattern, 0)).alias("ref")
-    ).select(
+    found = texts.select(
         "id_transformation",
         "id_step",
-        F.regexp_extract("ref", _REFERENCE, 1).alias("kw"),
-        F.regexp_extract("ref", _REFERENCE, 2).alias("first"),
-        F.regexp_extract("ref", _REFERENCE, 3).alias("second"),
+        F.transform(F.regexp_extract_all("text", F.lit(_COMMON_TABLE), 1), lambda x: F.upper(_unquote(x))).alias("common"),
+        F.explode(F.regexp_extract_all("text", F.lit(_REFERENCE), 0)).alias("ref"),
     )
-    qualified = F.col("second") != ""
-    named = refs.select(
+    keyword, first, second, rest = (F.regexp_extract("ref", _REFERENCE, k) for k in range(1, 5))
+    name = _unquote(F.when(second != "", second).otherwise(first))
+    named = found.select(
         "id_transformation",
         "id_step",
-        F.when(qualified, _unquote(F.col("first"))).alias("referenced_schema"),
-        _unquote(F.when(qualified, F.col("second")).otherwise(F.col("first"))).alias("referenced_table"),
-        F.when(F.upper(F.col("kw")).isin(*_WRITE_KEYWORDS), F.lit("write")).otherwise(F.lit("read")).alias(
-            "access"
-        ),
-    ).distinct()
+        F.when(second != "", _unquote(first)).alias("referenced_schema"),
+        name.alias("word"),
+        F.upper(F.concat(name, rest, F.lit(" "))).alias("written"),
+        F.when(F.upper(keyword).isin(*_READ_KEYWORDS), F.lit("read")).otherwise(F.lit("write")).alias("access"),
+        "common",
+    ).where(F.col("referenced_schema").isNotNull() | ~F.array_contains("common", F.upper("word"))).drop("common").distinct()
     tables = catalog.select(
         F.col("table_schema").alias("catalog_schema"),
         F.col("table_name").alias("catalog_table"),
-        F.upper("table_name").alias("table_key"),
+        F.upper(F.substring_index("table_name", " ", 1)).alias("table_key"),
     ).distinct()
-    joined = named.join(
-        tables,
-        (F.upper(F.col("referenced_table")) == F.col("table_key"))
-        & (
-            F.col("referenced_schema").isNull()
-            | (F.upper(F.col("referenced_schema")) == F.upper(F.col("catalog_schema")))
-        ),
-        "left",
-    )
-    return joined.select(
+    same_schema = F.col("referenced_schema").isNull() | (F.upper("referenced_schema") == F.upper("catalog_schema"))
+    stands = F.col("written").startswith(F.concat(F.upper("catalog_table"), F.lit(" "))) | (F.upper("word") == F.upper("catalog_table"))
+    joined = named.join(tables, (F.upper(F.substring_index("word", " ", 1)) == F.col("table_key")) & same_schema & stands, "left")
+    reference = ["id_transformation", "id_step", "referenced_schema", "word", "written", "access"]
+    longest = F.max(F.length("catalog_table")).over(Window.partitionBy(*reference))
+    best = joined.withColumn("longest", longest).where(F.col("longest").isNull() | (F.length("catalog_table") == F.col("longest")))
+    return best.select(
         "id_transformation",
         "id_step",
         "referenced_schema",
-        "referenced_table",
+        F.when(F.upper("word") == F.upper("catalog_table"), F.col("word")).otherwise(F.coalesce("catalog_table", "word")).alias("referenced_table"),
         "access",
         "catalog_schema",
         "catalog_table",
-    )
+    ).distinct()
 
 
 # DuckDB statement of the mention rule (a brute-force pairing, for tests only).
