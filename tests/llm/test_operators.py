@@ -225,7 +225,7 @@ def test_main_text_of_pages(spark):
         '<html><head><title>T</title></head><body><nav><a>Menu</a></nav>{ad}<article><h1>Head {n}</h1><p>One &amp; <b>two</b>\n {n}<br>x<p>Last &lt;{n}&gt;</p>'
         '<script>"</p>"</script><div class="comments"><p>me too</p></div></article><aside>side</aside><footer>foot</footer></body></html>'
     )
-    plain = "<body><div><p>Printed everywhere</p><p>Only here {n}</p></div></body>"
+    plain = "<body><div><h2>Printed everywhere</h2><p>Only here {n}</p></div></body>"
     rows = [(n, "https://a.example/1", page.format(n=n, ad='<div class="ad">buy</div>' if n % 2 else "")) for n in range(6)]
     rows += [(n, "https://b.example/1", plain.format(n=n)) for n in range(6, 9)] + [(9, None, None), (10, "bad url", ""), (11, None, "<p>open <<b")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
