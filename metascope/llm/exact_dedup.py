@@ -67,13 +67,12 @@ def find_duplicates(documents: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """One document of each text, that with the largest doc_id, with all columns.
-
-    Documents with the same text and the same doc_id, which only repeated rows have, all stay.
-    """
+    """One row of each text, that with the largest doc_id, with all columns. Of rows that repeat, one stays."""
     index = build_index(documents, run_folder(scratch_path(documents.sparkSession, "exact_dedup")))
-    others = find_duplicates(documents, index).where("not kept").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    which = F.struct(F.col("doc_id").cast("long").alias("id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    rows = documents.select(which.alias("which"), F.struct("*").alias("row"))
+    kept = index.select(F.struct(F.col("keep_id").alias("id"), "text_sha256").alias("which"))
+    return rows.join(kept, "which").dropDuplicates(["which"]).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -232,8 +232,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-copies, with all columns."""
-    others = near_duplicate_groups(documents).where("doc_id != component_id").select("doc_id")
+    """The document with the smallest doc_id of each group of near-copies, with all columns.
+
+    Rows without a doc_id stay, and so do all rows of a doc_id that has a text to keep.
+    """
+    groups = near_duplicate_groups(documents).groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copies"))
+    others = groups.where("copies").select("doc_id")
     return documents.join(others, "doc_id", "left_anti").select(documents.columns)
 
 

@@ -81,7 +81,7 @@ def mix_documents(documents: DataFrame, seed: int = 0, block_words: int = BLOCK_
     shards = placed.groupBy("source", "shard", "source_size", "target").agg(F.sum("size").alias("shard_size"))
     shards = shards.withColumn("votes", F.coalesce(F.col("target") * F.col("shard_size") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
     quotas = _quotas(shards.drop("source_size", "target"), block_words).select(F.col("source").alias("s"), F.col("shard").alias("h"), "shard_size", "blocks")
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     laid = placed.withColumn("start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     laid = laid.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("h")))
     wanted = F.least(F.col("blocks") * block_words, MAX_REPEATS * F.col("shard_size"))
@@ -92,10 +92,14 @@ def mix_documents(documents: DataFrame, seed: int = 0, block_words: int = BLOCK_
 
 
 def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as the mix takes it, to the nearest whole."""
-    taken = mix_documents(documents, seed).select("doc_id", F.expr("int(round(taken / nullif(size, 0)))").alias("times_taken")).where("times_taken > 0")
-    joined = documents.join(taken, "doc_id")
-    return joined.withColumn("times_taken", F.explode(F.expr("sequence(1, times_taken)"))).select(documents.columns)
+    """The documents of the mix with all their columns, each as often as the mix takes it, to the nearest whole.
+
+    Rows with the same doc_id, or with none, are taken equally often.
+    """
+    words = mix_documents(documents, seed).groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+    taken = words.select(F.struct("doc_id").alias("which"), F.expr("int(round(taken / nullif(size, 0)))").alias("times")).where("times > 0")
+    rows = documents.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("which"), F.struct("*").alias("row"))
+    return rows.join(taken, "which").select("row", F.explode(F.expr("sequence(1, times)"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

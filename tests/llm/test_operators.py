@@ -235,6 +235,27 @@ def test_main_text_of_pages(spark):
     assert len(found) == 12 and found[0]["n_chars"] == len(found[0]["text"])
 
 
+def test_shared_and_missing_ids_lose_no_text(spark):
+    # Made-up rows: ids that repeat or are missing, and columns named like those that operators make.
+    words = [f"w{k}" for k in range(60)]
+    first, near, other = " ".join(words), " ".join([*words[:-1], "end"]), "quite another text of seven words"
+    schema = "doc_id long, text string, source string, key string, row string, times long, which string"
+
+    def table(*rows):
+        return spark.createDataFrame([(i, text, "a", "k", "r", 7, "w") for i, text in rows], schema)
+
+    def pairs(frame):
+        assert frame.columns == ["doc_id", "text", "source", "key", "row", "times", "which"]
+        return sorted(((row["doc_id"], row["text"]) for row in frame.collect()), key=str)
+
+    repeated = table((5, first), (5, first), (3, first), (5, other), (None, near), (None, near), (2, None), (1, ""))
+    assert pairs(exact_dedup.distinct_documents(repeated)) == sorted([(5, first), (5, other), (None, near), (2, None)], key=str)
+    shared = table((3, first), (5, near), (5, other), (6, near), (None, None))
+    assert pairs(jaccard_join.distinct_documents(shared)) == sorted([(3, first), (5, near), (5, other), (None, None)], key=str)
+    mixed = table((5, first), (5, first), (5, other), (None, near))
+    assert pairs(source_mixing.mixed_documents(mixed)) == pairs(mixed)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
