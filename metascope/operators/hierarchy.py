@@ -14,9 +14,7 @@ form cycles, so every walk here is bounded and exact:
   still-pending folders lead into a cycle (a finite chain of length ``> 2^k``
   always contains a folder of depth exactly in ``(2^(k-1), 2^k]``).
 * Cycle membership doubles over the pending folders only.
-* Sub-trees are walked top-down, one level per round: the (small) frontier
-  meets the checkpointed child list, so a folder with a huge number of
-  children never lands in one task.
+* Sub-trees use doubling too, with the start folder as the end of each chain.
 
 Iterative plans are cut with reliable ``checkpoint()`` into the session's
 shared checkpoint folder after each round, so lineage stays short and a
@@ -26,6 +24,7 @@ lost executor only recomputes one round.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ def _existing_folders(directories: DataFrame) -> DataFrame:
     return directories.where(F.col("id_directory").isNotNull() & (F.col("id_directory") != TOP_LEVEL))
 
 
-def folder_ancestors(directories: DataFrame, levels: int = 6) -> DataFrame:
+def folder_ancestors(directories: DataFrame, levels: int = 6, starts: DataFrame | None = None) -> DataFrame:
     """``(id_directory, names)``: names of the folder and its ``levels - 1`` nearest ancestors.
 
     ``names[0]`` is the folder's own name. A level whose folder does not
@@ -52,15 +51,20 @@ def folder_ancestors(directories: DataFrame, levels: int = 6) -> DataFrame:
     Each level is one left join of the narrow ``(id, parent, name)``
     projection of the folder table, which Spark broadcasts when its measured
     size allows, so the whole lookup usually runs as one pipelined stage.
+    ``starts`` restricts the result to the folders whose ids it holds.
     """
     base = _existing_folders(directories).select(
         F.col("id_directory").alias("up_id"),
         F.when(F.col("id_directory_parent") != TOP_LEVEL, F.col("id_directory_parent")).alias("up_next"),
         F.col("directory_name").alias("up_name"),
     )
-    state = base.select(
-        F.col("up_id").alias("id_directory"), F.col("up_next").alias("next"), F.array("up_name").alias("names")
+    state = directories.where(F.col("id_directory").isNotNull()).select(
+        "id_directory",
+        F.when(F.col("id_directory_parent") != TOP_LEVEL, F.col("id_directory_parent")).alias("next"),
+        F.array("directory_name").alias("names"),
     )
+    if starts is not None:
+        state = state.join(starts.select("id_directory").distinct(), "id_directory", "left_semi")
     for _ in range(levels - 1):
         state = state.join(base, F.col("next") == F.col("up_id"), "left").select(
             "id_directory",
@@ -78,16 +82,21 @@ def directory_ancestors(directories: DataFrame, levels: int = 6) -> DataFrame:
 
 
 def transformation_paths(
-    transformations: DataFrame, directories: DataFrame, levels: int = 6, carry: tuple[str, ...] = ()
+    transformations: DataFrame,
+    directories: DataFrame,
+    levels: int = 6,
+    carry: tuple[str, ...] = (),
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Six-level folder lookup of each transformation row given.
 
     ``names`` is the transformation's name and ``loc`` its folder id, both
     kept even when no folder exists. ``carry`` columns are passed through in
     front. One left join against the per-folder ancestors; a hot folder is
-    handled by broadcast or skew splitting.
+    handled by broadcast or skew splitting. ``starts``, if given, holds the
+    ``id_directory`` values of the rows, so that no other folder is looked up.
     """
-    anc = folder_ancestors(directories, levels).withColumnRenamed("id_directory", "anc_id")
+    anc = folder_ancestors(_existing_folders(directories), levels, starts).withColumnRenamed("id_directory", "anc_id")
     t = transformations.select(*carry, "id_transformation", "name", "id_directory")
     joined = t.join(anc, t["id_directory"] == anc["anc_id"], "left")
     dirs = [F.col("names")[k].alias(f"dir_{k}") for k in reversed(range(levels))]
@@ -121,7 +130,7 @@ def directory_path_lookup(
 ) -> DataFrame:
     """Six-level lookup for chosen transformation ids; the ``IN`` list reaches the scan."""
     chosen = transformations.where(F.col("id_transformation").isin(parse_ids(ids)))
-    return transformation_paths(chosen, directories, levels)
+    return transformation_paths(chosen, directories, levels, starts=chosen.select("id_directory"))
 
 
 def _chain_state(directories: DataFrame, with_paths: bool = True) -> DataFrame:
@@ -133,8 +142,8 @@ def _chain_state(directories: DataFrame, with_paths: bool = True) -> DataFrame:
     segment; without ``with_paths`` only status and depth are computed.
     """
     part = F.coalesce("directory_name", F.lit("")) if with_paths else F.lit(None).cast("string")
-    nodes = _existing_folders(directories).select("id_directory", "id_directory_parent", part.alias("part"))
-    targets = nodes.select(F.col("id_directory").alias("pid"))
+    nodes = directories.where(F.col("id_directory").isNotNull()).select("id_directory", "id_directory_parent", part.alias("part"))
+    targets = _existing_folders(directories).select(F.col("id_directory").alias("pid"))
     parent = F.col("id_directory_parent")
     state = nodes.join(targets, parent == F.col("pid"), "left").select(
         "id_directory",
@@ -144,42 +153,36 @@ def _chain_state(directories: DataFrame, with_paths: bool = True) -> DataFrame:
         F.when((parent != TOP_LEVEL) & F.col("pid").isNotNull(), parent).alias("anc"),
         "part",
         F.lit(1).alias("steps"),
-        F.lit(0).alias("round"),
     )
-    state = _checkpoint(state)
-    rnd = 0
-    unresolved = not state.where(F.col("status").isNull()).isEmpty()
-    while unresolved:
-        rnd += 1
-        pending = state.where(F.col("status").isNull())
-        done = state.where(F.col("status").isNotNull())
-        up = state.select(
+    stepped, resolved = _checkpoint(state), []
+    while True:
+        resolved.append(stepped.where(F.col("status").isNotNull()))
+        pending = stepped.where(F.col("status").isNull())
+        left, done = stepped.agg(F.count(F.when(F.col("status").isNull(), 1)), F.count("status")).first()
+        if not left or not done:
+            break
+        up = reduce(DataFrame.unionByName, resolved, pending).select(
             F.col("id_directory").alias("up_id"),
             F.col("status").alias("up_status"),
             F.col("anc").alias("up_anc"),
             F.col("part").alias("up_part"),
             F.col("steps").alias("up_steps"),
         )
-        stepped = pending.join(up, F.col("anc") == F.col("up_id"), "inner").select(
-            "id_directory",
-            F.col("up_status").alias("status"),
-            F.col("up_anc").alias("anc"),
-            F.concat("up_part", F.lit("/"), "part").alias("part"),
-            (F.col("steps") + F.col("up_steps")).alias("steps"),
-            F.when(F.col("up_status").isNotNull(), F.lit(rnd)).otherwise(F.col("round")).alias("round"),
+        stepped = _checkpoint(
+            pending.join(up, F.col("anc") == F.col("up_id"), "inner").select(
+                "id_directory",
+                F.col("up_status").alias("status"),
+                F.col("up_anc").alias("anc"),
+                F.concat("up_part", F.lit("/"), "part").alias("part"),
+                (F.col("steps") + F.col("up_steps")).alias("steps"),
+            )
         )
-        state = _checkpoint(done.unionByName(stepped))
-        progress = state.agg(
-            F.count(F.when(F.col("status").isNull(), 1)).alias("pending"),
-            F.count(F.when(F.col("round") == rnd, 1)).alias("resolved_now"),
-        ).first()
-        unresolved = progress["pending"] > 0 and progress["resolved_now"] > 0
-    resolved = F.col("status").isNotNull()
-    return state.select(
+    ends = F.col("status").isNotNull()
+    return reduce(DataFrame.unionByName, resolved, pending).select(
         "id_directory",
         F.coalesce("status", F.lit("cycle")).alias("status"),
-        F.when(resolved, F.col("steps")).cast("int").alias("depth"),
-        F.when(resolved, F.concat(F.lit("/"), "part")).alias("path"),
+        F.when(ends, F.col("steps")).cast("int").alias("depth"),
+        F.when(ends, F.concat(F.lit("/"), "part")).alias("path"),
     )
 
 
@@ -206,7 +209,7 @@ def transformation_full_paths(transformations: DataFrame, directories: DataFrame
 
 def truncated_directory_paths(transformations: DataFrame, directories: DataFrame, levels: int = 6) -> DataFrame:
     """Transformations whose chain is longer than ``levels`` folders (cycles included)."""
-    chains = _chain_state(directories, with_paths=False).withColumnRenamed("id_directory", "chain_id")
+    chains = _chain_state(_existing_folders(directories), with_paths=False).withColumnRenamed("id_directory", "chain_id")
     t = transformations.select("id_transformation", "id_directory")
     j = t.join(chains, t["id_directory"] == chains["chain_id"], "inner")
     deep = (F.col("status") == "cycle") | (F.col("depth") > levels)
@@ -261,32 +264,30 @@ def directory_cycles(directories: DataFrame) -> DataFrame:
 def transformations_in_subtree(transformations: DataFrame, directories: DataFrame, folder_id: int) -> DataFrame:
     """Transformations in ``folder_id`` or below it, with the folder's distance to it.
 
-    Walks down one level per round. Every folder has one parent, so a folder
-    can only be reached a second time if the walk first comes back to the
-    start folder (a loop through it); dropping the start folder from each
-    new level therefore keeps every folder at its first reach without
-    comparing against all folders reached so far. Each level is
-    checkpointed once, so lineage never grows with the depth.
+    Pointer doubling with the start folder as the end of every chain: a round
+    joins each folder still on its way with the state of the folder it has
+    reached, and drops those whose chain ends elsewhere. After ``k`` rounds all
+    folders up to ``2^k`` levels below the start have arrived. A round in which
+    none arrives ends the search, also when the rest goes round in loops.
     """
-    spark = directories.sparkSession
     start = int(folder_id)
-    children = _checkpoint(
-        _existing_folders(directories)
-        .select(F.col("id_directory").alias("child"), F.col("id_directory_parent").alias("parent"))
-        .where(F.col("parent").isNotNull() & (F.col("id_directory") != F.lit(start)))
-    )
-    frontier = spark.createDataFrame([(start, 0)], "id_directory long, level int")
-    found = frontier
-    while True:
-        step = _checkpoint(
-            children.join(frontier, children["parent"] == frontier["id_directory"], "inner").select(
-                F.col("child").alias("id_directory"), (F.col("level") + 1).alias("level")
+    links = directories.where(F.col("id_directory").isNotNull() & F.col("id_directory_parent").isNotNull())
+    links = links.where((F.col("id_directory") != start) & (F.col("id_directory") != TOP_LEVEL))
+    stepped = _checkpoint(links.select("id_directory", F.col("id_directory_parent").alias("anc"), F.lit(1).alias("level")))
+    here = directories.sparkSession.range(1).select(F.lit(start).cast("long").alias("id_directory"), F.lit(start).cast("long").alias("anc"), F.lit(0).alias("level"))
+    arrived = [here]
+    while not stepped.where(F.col("anc") == start).isEmpty():
+        arrived.append(stepped.where(F.col("anc") == start))
+        pending = stepped.where(F.col("anc") != start)
+        up = reduce(DataFrame.unionByName, arrived[1:], pending).select(
+            F.col("id_directory").alias("up_id"), F.col("anc").alias("up_anc"), F.col("level").alias("up_level")
+        )
+        stepped = _checkpoint(
+            pending.join(up, F.col("anc") == F.col("up_id"), "inner").select(
+                "id_directory", F.col("up_anc").alias("anc"), (F.col("level") + F.col("up_level")).alias("level")
             )
         )
-        if step.isEmpty():
-            break
-        found = found.unionByName(step)
-        frontier = step
+    found = reduce(DataFrame.unionByName, arrived).drop("anc")
     t = transformations.select("id_transformation", "name", "id_directory")
     return t.join(found, "id_directory", "inner").select("id_transformation", "name", "id_directory", "level")
 

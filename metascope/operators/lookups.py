@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metascope.functions.text import equals_upper, like_upper
+from metascope.functions.text import equals_upper, like_upper, upper_text
 from metascope.operators.hierarchy import transformation_paths
 from metascope.operators.multisearch import matching_value_keys
 from metascope.operators.search import transformation_folders
@@ -47,12 +47,13 @@ def listed_matches(attributes: DataFrame, wanted: DataFrame) -> DataFrame:
 
     Containment is ``upper(value) LIKE '%' || upper(name) || '%'``, so ``_``
     in a name matches any character and a backslash escapes. The distinct
-    values are checkpointed once, since the token index, the vocabulary and
-    the final verification all read them.
+    values are checkpointed once, since the vocabulary, the candidates and
+    the final verification all read them; they are upper-cased when read.
     """
     names = wanted.select("table_name").where(F.col("table_name").isNotNull()).distinct()
     patterns = names.select("table_name", F.concat(F.lit("%"), "table_name", F.lit("%")).alias("pattern"))
-    values = checkpointed(distinct_values(attributes))
+    values = checkpointed(distinct_values(attributes).drop("upper_value"))
+    values = values.withColumn("upper_value", upper_text(F.col("value_str")))
     matched = matching_value_keys(values, patterns.select("pattern"))
     return matched.join(patterns, "pattern", "inner").select("table_name", "vkey")
 

@@ -7,15 +7,16 @@ inside them. A matching value holds every run inside one of its word
 tokens, so runs are looked up in the vocabulary of distinct tokens, which is
 far smaller than the text:
 
-1. Slice every vocabulary token into overlapping q-grams and keep those some
-   run uses (the run side is small; Spark broadcasts it once measured).
-2. Give each run its rarest q-gram, equi-join, and keep the tokens that
-   really contain the run.
-3. Cost each run by how many values its tokens reach; each pattern follows
-   only its cheapest run back to the values, and every candidate value is
-   verified with the exact LIKE semantics.
-
-Runs shorter than ``q`` use the same plan with shorter slices. Patterns
+1. Slice every vocabulary token into overlapping q-grams, equi-join them with
+   the first q-gram of each run, and keep the tokens that really contain the
+   run. Only these hits are stored.
+2. Cost each run by how many values its tokens reach; each pattern follows
+   only its cheapest run back to the values, which are cut into tokens a
+   second time, and every candidate value is verified with the exact LIKE
+   semantics.
+
+Runs shorter than ``q`` meet many tokens, so they are used, with shorter
+slices, only for patterns that have no longer run. Patterns
 whose literal text holds no word character are sliced against the values
 themselves, and patterns with no literal at all (only ``%`` and ``_``)
 match on length alone: a value matches when it has at least as many
@@ -92,11 +93,13 @@ def _wildcard_only_matches(values: DataFrame, patterns: DataFrame) -> DataFrame:
     return fits.join(need, "need", "inner").select("vkey", "pattern")
 
 
-def _word_runs(pieces: Column) -> Column:
-    """Maximal runs of word characters inside the literal pieces."""
-    return F.array_distinct(
+def _word_runs(pieces: Column, q: int) -> Column:
+    """Maximal runs of word characters inside the literal pieces; those below ``q`` only if there are no others."""
+    runs = F.array_distinct(
         F.flatten(F.transform(pieces, lambda p: F.filter(F.split(p, NON_WORD_RUN), lambda r: F.length(r) > 0)))
     )
+    long_runs = F.filter(runs, lambda r: F.length(r) >= q)
+    return F.when(F.size(long_runs) > 0, long_runs).otherwise(runs)
 
 
 def _by_length_class(
@@ -117,7 +120,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _token_candidates(tokens: DataFrame, worded: DataFrame, q: int) -> DataFrame:
+def _token_candidates(values: DataFrame, worded: DataFrame, q: int) -> DataFrame:
     """``(vkey, pattern)`` for values holding a token that contains the pattern's cheapest word run.
 
     Every word run of a pattern must sit inside some token of a matching
@@ -126,6 +129,7 @@ def _token_candidates(tokens: DataFrame, worded: DataFrame, q: int) -> DataFrame
     containing tokens reach, and each pattern follows only its cheapest run
     back to the values.
     """
+    tokens = value_tokens(values)
     vocab = tokens.groupBy("token").agg(F.count("*").alias("reach"))
     runs = worded.select("pattern", F.explode("runs").alias("run"))
     keys = runs.select("run").distinct().select("run", F.substring("run", 1, q).alias("gram"))
@@ -134,7 +138,9 @@ def _token_candidates(tokens: DataFrame, worded: DataFrame, q: int) -> DataFrame
         return tokens.where(F.lit(False)).select("vkey", F.lit(None).cast("string").alias("pattern"))
     slices = F.array_distinct(F.flatten(F.array(*[grams(F.col("token"), k) for k in sizes])))
     vocab_grams = vocab.select("token", "reach", F.explode(slices).alias("gram"))
-    hits = vocab_grams.join(keys, "gram").where(F.col("token").contains(F.col("run")))
+    hits = checkpointed(
+        vocab_grams.join(keys, "gram").where(F.col("token").contains(F.col("run"))).select("run", "token", "reach")
+    )
     cost = hits.groupBy("run").agg(F.sum("reach").alias("cost"))
     chosen = (
         runs.join(cost, "run", "left")
@@ -153,9 +159,8 @@ def matching_value_keys(values: DataFrame, patterns: DataFrame, q: int = DEFAULT
     """``(vkey, pattern)`` for every distinct value (from ``distinct_values``) matching a pattern.
 
     ``patterns`` has a ``pattern`` column of LIKE patterns (repeats allowed).
-    Both sides are upper-cased before matching. The small pattern table and
-    the token index are each read several times by the plan, so both are
-    checkpointed once instead of being recomputed per use.
+    Both sides are upper-cased before matching. The small pattern table is
+    read several times by the plan, so it is checkpointed once.
     """
     pats = patterns.select("pattern").where(F.col("pattern").isNotNull()).distinct()
     pats = pats.withColumn("pieces", like_pieces(upper_text(F.col("pattern"))))
@@ -163,12 +168,11 @@ def matching_value_keys(values: DataFrame, patterns: DataFrame, q: int = DEFAULT
         pats.withColumn(
             "longest", F.coalesce(F.array_max(F.transform("pieces", lambda p: F.length(p))), F.lit(0))
         )
-        .withColumn("runs", _word_runs(F.col("pieces")))
+        .withColumn("runs", _word_runs(F.col("pieces"), q))
         .withColumn("regex", like_regex_col(upper_text(F.col("pattern"))))
     )
-    tokens = checkpointed(value_tokens(values))
     worded = pats.where(F.size("runs") > 0)
-    parts = [_token_candidates(tokens, worded, q)]
+    parts = [_token_candidates(values, worded, q)]
     symbols = pats.where((F.size("runs") == 0) & (F.col("longest") > 0))
     bare = pats.where(F.col("longest") == 0)
     kinds = pats.agg(

@@ -77,8 +77,7 @@ def token_distance(value: Column, name: str, max_distance: int) -> Column:
     n = len(target)
     close = F.filter(word_tokens(value), lambda t: F.abs(F.length(t) - F.lit(n)) <= max_distance)
     dists = F.transform(close, lambda t: F.levenshtein(t, F.lit(target), max_distance))
-    within = F.filter(dists, lambda d: d >= 0)
-    return F.when(F.size(within) > 0, F.array_min(within))
+    return F.array_min(F.filter(dists, lambda d: d >= 0))
 
 
 def attribute_search_fuzzy(

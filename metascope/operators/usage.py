@@ -180,6 +180,10 @@ _REFERENCE = (
     r"(?is)(?<!DO )" + _EDGE + r"(DELETE\s+FROM|FROM|JOIN|INTO|UPDATE|TABLE|USING)\s+(?:IF\s+(?:NOT\s+)?EXISTS\s+)?"
     r"(?!(?:SELECT|SET|LATERAL|VALUES|ONLY)\s)(" + _IDENT + r")(?:\s*\.\s*(" + _IDENT + r"))?((?: (?!" + _NEXT + r")[\p{L}\p{N}_$]+){0,6})"
 )
+# The comma after a table of a FROM list, before the next table; \G goes on where the last one was found.
+_LIST_COMMA = (
+    r"(?is)((?:" + _EDGE + r"FROM\s+|(?!^)\G)" + _IDENT + r"(?:\s*\.\s*" + _IDENT + r")?(?:\s+(?!" + _NEXT + r")[\p{L}\p{N}_$]+){0,7}\s*),\s*(?=" + _IDENT + r")"
+)
 _READ_KEYWORDS = ["FROM", "JOIN", "USING"]
 
 
@@ -198,11 +202,11 @@ def sql_table_references(attributes: DataFrame, catalog: DataFrame) -> DataFrame
     ``catalog_table`` name each catalog table it resolves to, matching
     case-insensitively, and on the schema too when one is written; NULL when
     the catalog has none. An unquoted name with blanks is the longest catalog
-    name that stands there. Extraction is by regular expressions, so only the
-    first table of a comma list and no name built at run time is seen.
+    name that stands there. Extraction is by regular expressions, so names
+    built at run time, and tables after a subquery in a comma list, are not seen.
     """
     texts = attributes.where((F.col("code") == "sql") | F.col("value_str").rlike(_SQL_TEXT)).select(
-        "id_transformation", "id_step", F.regexp_replace("value_str", _SILENT, " ").alias("text")
+        "id_transformation", "id_step", F.regexp_replace(F.regexp_replace("value_str", _SILENT, " "), _LIST_COMMA, "$1 JOIN ").alias("text")
     )
     found = texts.select(
         "id_transformation",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metascope.operators import ddl, hierarchy, lineage, lookups, search, sync, usage
 from metascope.sources.tables import read_table, table_path
 from metascope.sources.text import write_text_lines
-from metascope.sources.workspace import run_folder, scratch_path
+from metascope.sources.workspace import current_run, publish_run, run_folder, scratch_path
 from metascope.streaming.search_stream import start_attribute_search_stream
 
 DEFAULT_SCHEMA = "dwh"
@@ -56,10 +56,10 @@ def export_ddl(
     """The DDL job: statements of listed tables, a text folder of them, and the missing names.
 
     Each run writes a new run folder below ``output_path`` (default: below
-    the shared folder), so a rerun after a stop produces the same complete
-    output next to the unfinished one, and nothing earlier is deleted.
-    Statements are computed once into a Parquet table; the text folder and
-    the returned DataFrame read that table.
+    the shared folder) and, once complete, makes it the current one, which
+    ``last_ddl_export`` reads. A run that stops leaves the current one as it
+    was. Statements are computed once into a Parquet table; the text folder
+    and the returned DataFrame read that table.
     """
     out = run_folder(output_path or scratch_path(spark, "ddl_export", _digest(tables_dir, schema)))
     catalog = _t(spark, tables_dir, "catalog_columns")
@@ -68,7 +68,17 @@ def export_ddl(
     statements = spark.read.parquet(f"{out}/statements")
     write_text_lines(statements, "ddl", f"{out}/ddl_text")
     ddl.missing_tables(wanted, catalog, schema).write.parquet(f"{out}/missing")
-    return DdlExport(statements, spark.read.parquet(f"{out}/missing"), f"{out}/ddl_text")
+    publish_run(spark, out)
+    return _ddl_run(spark, out)
+
+
+def _ddl_run(spark: SparkSession, run: str) -> DdlExport:
+    return DdlExport(spark.read.parquet(f"{run}/statements"), spark.read.parquet(f"{run}/missing"), f"{run}/ddl_text")
+
+
+def last_ddl_export(spark: SparkSession, output_path: str) -> DdlExport:
+    """The last complete run of ``export_ddl`` into ``output_path``."""
+    return _ddl_run(spark, current_run(spark, output_path))
 
 
 def ddl_export(spark: SparkSession, tables_dir: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
@@ -201,14 +211,23 @@ def attribute_search_fuzzy(
 
 
 def attributes_with_directory(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """Write the distinct attributes with folder ids as a Parquet table (a new run folder) and return it."""
+    """Write the distinct attributes with folder ids as a Parquet table and return it.
+
+    Later sessions find the table with ``stored_attributes``.
+    """
     out = run_folder(output_path or scratch_path(spark, "attributes_with_directory", _digest(tables_dir)))
     search.attributes_with_directory(
         _t(spark, tables_dir, "step_attributes"), _t(spark, tables_dir, "transformations")
     ).write.parquet(out)
+    publish_run(spark, out)
     return spark.read.parquet(out)
 
 
+def stored_attributes(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """The table that ``attributes_with_directory`` wrote last for the same folders, for repeated searches."""
+    return spark.read.parquet(current_run(spark, output_path or scratch_path(spark, "attributes_with_directory", _digest(tables_dir))))
+
+
 def attribute_search_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -335,4 +354,5 @@ def schema_sync_script(
     sync.schema_sync_script(_t(spark, tables_dir, "catalog_columns"), source, target).write.parquet(f"{out}/statements")
     statements = spark.read.parquet(f"{out}/statements")
     write_text_lines(statements, "statement", f"{out}/text")
+    publish_run(spark, out)
     return statements

@@ -15,6 +15,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -56,3 +57,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def run_folder(base: str) -> str:
     """A new, unique folder below ``base`` for one run's output (sortable by start time)."""
     return posixpath.join(base.rstrip("/"), time.strftime("run-%Y%m%dT%H%M%S-") + uuid.uuid4().hex[:8])
+
+
+def publish_run(spark: SparkSession, folder: str) -> None:
+    """Make `folder`, a complete run, the current one of the output folder it lies in.
+
+    Adds a line to the list of runs there; earlier runs and their lines stay.
+    """
+    base, name = posixpath.split(folder)
+    line = spark.range(1).select(F.lit(name).alias("run"), F.lit(time.time_ns()).alias("finished"))
+    line.write.mode("append").parquet(f"{base}/finished_runs")
+
+
+def current_run(spark: SparkSession, base: str) -> str:
+    """The folder of the run below `base` that was published last."""
+    runs = spark.read.schema("run string, finished long").parquet(f"{base.rstrip('/')}/finished_runs")
+    return posixpath.join(base.rstrip("/"), runs.orderBy(F.desc("finished")).first()["run"])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from metascope.operators import search
 from metascope.operators.search import attribute_search
 from metascope.plans import jobs
 from metascope.sources.jdbc import jdbc_options, slice_predicates
@@ -49,6 +50,18 @@ def test_ddl_export_rerun_is_stable(spark, scratch_dir):
     assert built | missing == listed and not built & missing
 
 
+def test_one_run_is_current(spark, scratch_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    runs = [jobs.export_ddl(spark, folder, schema, scratch_dir) for schema in ("stage", "dwh")]
+    os.mkdir(os.path.join(scratch_dir, "run-99999999T000000-unfinished"))
+    current = jobs.last_ddl_export(spark, scratch_dir)
+    assert current.text_path == runs[1].text_path
+    assert current.missing.collect() == runs[1].missing.collect()
+    written = jobs.attributes_with_directory(spark, folder)
+    found = search.search_prepared(jobs.stored_attributes(spark, folder), jobs.DEFAULT_PATTERN)
+    assert found.collect() == search.search_prepared(written, jobs.DEFAULT_PATTERN).collect() != []
+
+
 def test_stream_restart_emits_each_row_once(spark, scratch_dir):
     folder = os.path.join(data_root(), "sf0.001")
     attrs = read_table(spark, folder, "step_attributes")

@@ -17,6 +17,7 @@ CASES = {
     "with orders as (select 1 from dwh.line) select * from orders": {("dwh", "line", "read")},
     "select 'from dwh.rate' -- from dwh.orders\n from /* from dwh.orders */ dwh.line": {("dwh", "line", "read")},
     'select * from "line ledger 14"': {("dwh", "line ledger 14", "read")},
+    "select a, b from dwh.orders o, dwh.line as l,\n dwh.rate where a in (1, 2) order by a, b": {("dwh", "orders", "read"), ("dwh", "line", "read"), ("dwh", "Rate", "read")},
     "letters from orders": set(),
 }
 

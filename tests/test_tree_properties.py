@@ -111,3 +111,22 @@ def test_paths_cycles_and_lookups(spark, seed):
             cur = p
     got_sub = {r.id_transformation: r.level for r in hierarchy.transformations_in_subtree(tdf, dirs, target).collect()}
     assert got_sub == want_sub
+
+
+def test_jobs_grow_with_the_logarithm_of_the_depth(spark):
+    context, jobs = spark.sparkContext, []
+    for depth in (16, 128):
+        dirs = spark.createDataFrame([(i, i - 1, f"d{i}") for i in range(1, depth + 1)], DIRS)
+        trans = spark.createDataFrame([(i, f"t{i}", i) for i in range(1, depth + 1)], "id_transformation long, name string, id_directory long")
+        context.setJobGroup(f"depth {depth}", "walk down")
+        found = hierarchy.transformations_in_subtree(trans, dirs, 1).collect()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"depth {depth}")))
+        assert {row.id_transformation: row.level for row in found} == {i: i - 1 for i in range(1, depth + 1)}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] < 2 * jobs[0]
+
+
+def test_folder_with_the_id_of_the_top_level(spark):
+    dirs = spark.createDataFrame([(0, 0, "top"), (1, 0, "a"), (2, 1, "b")], DIRS)
+    assert {tuple(row)[::6] for row in hierarchy.directory_ancestors(dirs).collect()} == {(0, "top"), (1, "a"), (2, "b")}
+    assert {(row.id_directory, row.path) for row in hierarchy.directory_full_paths(dirs).collect()} == {(0, "/top"), (1, "/a"), (2, "/a/b")}
