@@ -2,10 +2,13 @@
 
 Both dictionaries hold the words that all texts use; one adds what is typical of toxic texts, the other
 what is typical of ordinary ones. Every word of a text is a window: it is compressed with both, and its
-gain is the number of bytes by which the toxic dictionary is better. Each window is followed by a tail that both
-dictionaries know, since zstandard looks for nothing in the last bytes of its input. Thresholds on the gains of a document are calibrated on labelled documents
-that trained neither dictionary, as boosted trees whose score only rises with the gains. Windows see
-the text alone; a null or empty text has no gain.
+gain is the number of bytes by which the toxic dictionary is better. A window that the toxic dictionary
+knows only in part gains nothing: it merely shares syllables with a toxic word. Each window is followed by
+a tail that both dictionaries know, since zstandard looks for nothing in the last bytes of its input.
+
+Thresholds on the gains of a document are calibrated on labelled documents that trained neither
+dictionary, as boosted trees whose score only rises with the gains. Windows see the text alone; a null or
+empty text has no gain.
 """
 
 from __future__ import annotations
@@ -28,11 +31,11 @@ from metascope.llm.textarrays import LOWER, NOT_BLANK, look_up, slices, span_has
 #: Labelled documents that training reads at most, of each label.
 MAX_ROWS = 3_000
 #: Bytes of the words that both dictionaries share, and of those typical of one side.
-SHARED_BYTES, TYPICAL_BYTES = 110_000, 3_000
+SHARED_BYTES, TYPICAL_BYTES = 48_000, 3_000
 #: Log of how many times more often a typical word stands in texts of its side.
 MIN_ODDS = 2.5
 #: Share of the texts of its side in which a typical word stands at least; rarer ones come from a few copies.
-MIN_SHARE = 0.01
+MIN_SHARE = 0.02
 LEVEL = 3
 TAIL = b"0123456789~!@#$%^&*()_+=0123456789~!@#$%"
 #: Gains in bytes whose number of windows is counted.
@@ -59,9 +62,16 @@ class _Gains:
         for kind in kinds:
             kind.precompute_compress(compression_params=settings)
         self.toxic, self.ordinary = (zstandard.ZstdCompressor(dict_data=d, compression_params=settings).compress for d in kinds)
+        #: Compressed length of a word that the toxic dictionary has as a whole.
+        self.whole = np.median([len(self.toxic(_window(word))) for word in toxic.split()[-100:]] or [0])
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        lengths = np.array([(len(self.ordinary(w)), len(self.toxic(w))) for w in map(_window, words)], np.int64).reshape(-1, 2)
+        return np.where(lengths[:, 1] <= self.whole, lengths[:, 0] - lengths[:, 1], 0)
+
 
-    def __call__(self, windows: list[bytes]) -> np.ndarray:
-        return np.array([len(self.ordinary(w)) - len(self.toxic(w)) for w in windows], np.int64)
+def _window(word: bytes) -> bytes:
+    return b" " + word + b" " + TAIL
 
 
 def _features(column: pa.Array, gains: _Gains) -> np.ndarray:
@@ -73,7 +83,7 @@ def _features(column: pa.Array, gains: _Gains) -> np.ndarray:
         keys = span_hashes(texts.prefix_hashes(), starts, ends)
         _, first, same = np.unique(keys, return_index=True, return_inverse=True)
         data = texts.data.tobytes()
-        gain = gains([b" " + data[a:b] + b" " + TAIL for a, b in zip(starts[first], ends[first], strict=True)])[same]
+        gain = gains([data[a:b] for a, b in zip(starts[first], ends[first], strict=True)])[same]
         counts = texts.count(starts)
         owner = np.repeat(np.arange(len(texts)), counts)
         reached = np.stack([np.bincount(owner[gain >= g], minlength=len(texts)) for g in GAINS], 1)
@@ -124,7 +134,6 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     table = table.sort_values("doc_id", ignore_index=True)
     learn = table.part != 0
     sides = [table.text[learn & (table.toxic == kind)] for kind in (1, 0)]
-    toxic, ordinary = map(_words, sides)
     contents = _dictionaries(*map(_words, sides), *map(len, sides))
     features = _features(pa.array(table.text[~learn], pa.string()), _Gains(*contents))
     return ToxicityModel(*contents, fit_trees(features, table.toxic[~learn].to_numpy(float), np.ones(features.shape[1]), depth=2))
