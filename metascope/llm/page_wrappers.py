@@ -3,7 +3,8 @@
 A page becomes a tree of its block elements. Pages of a host are aligned one after the other: elements
 on which they agree stay, others become optional, neighbours of the same shape become one repeated
 group, and texts that differ become slots. The result is a regular expression without alternatives, the
-host's wrapper. It tells the page's own text from what the template prints on every page.
+host's wrapper. It tells the page's own text from what the template prints: a text that several different
+pages have at the same place, and no page has another one there.
 
 The main text is what stands in the slots of the article: inside `article` or `main` where the host has
 them, and nowhere in menus, headers, footers, sidebars, notices, adverts, forms or reader comments.
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +47,11 @@ _OTHER_NAMES = re.compile(
     r"cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|pagination|pager|search|skip)(?:$|[^a-z])"
 )
 
-# A node is [symbol, marks, children] or, for text, ["#", marks, text]; text None is a slot.
+#: Different pages of a host that print a text before it counts as the template's. Copies of a page count once.
+TEMPLATE_PAGES = 3
+
+# A node of a page is [symbol, marks, children] or, for text, ["#", marks, text]. A wrapper has None for a
+# slot and else [text, page, ...], with the keys of up to TEMPLATE_PAGES different pages that print it.
 # Marks: "?" optional, "+" repeated. A repeated run of several elements is a node with symbol "".
 
 
@@ -95,6 +101,25 @@ def _tidy(nodes: list) -> list:
     return result
 
 
+def _own_texts(nodes: list) -> Iterator[str]:
+    """All texts outside menus, headers and the like."""
+    for symbol, _, inner in nodes:
+        if symbol == "#":
+            yield inner
+        elif not _is_other(symbol):
+            yield from _own_texts(inner)
+
+
+def page_wrapper(page: list) -> list:
+    """The wrapper of a single page: each text is printed by this page alone."""
+    key = crc32("\n".join(_own_texts(page)).encode("utf-8", "replace"))
+
+    def marked(nodes: list) -> list:
+        return [[symbol, marks, [inner, key] if symbol == "#" else marked(inner)] for symbol, marks, inner in nodes]
+
+    return fold(marked(page))
+
+
 def _symbols(nodes: list) -> list[str]:
     return [node[0] or "(" + " ".join(_symbols(node[2])) + ")" for node in nodes]
 
@@ -102,7 +127,8 @@ def _symbols(nodes: list) -> list[str]:
 def _merge_node(one: list, two: list) -> list:
     marks = "".join(mark for mark in "?+" if mark in one[1] + two[1])
     if one[0] == "#":
-        return ["#", marks, one[2] if one[2] == two[2] else None]
+        same = one[2] and two[2] and one[2][0] == two[2][0]
+        return ["#", marks, [one[2][0], *sorted({*one[2][1:], *two[2][1:]})[:TEMPLATE_PAGES]] if same else None]
     return [one[0], marks, merge(one[2], two[2])]
 
 
@@ -147,7 +173,7 @@ def expression(nodes: list) -> str:
     parts = []
     for symbol, marks, inner in nodes:
         if symbol == "#":
-            part = "#" if inner is None else repr(inner)
+            part = "#" if inner is None else repr(inner[0])
         elif symbol:
             part = f"<{symbol}>{expression(inner)}</>"
         else:
@@ -172,7 +198,8 @@ def main_text(page: list, wrapper: list) -> str:
 
     def constants(nodes: list) -> set[str]:
         """Texts that the template prints at this place."""
-        return {inner for symbol, _, inner in nodes if symbol == "#" and inner is not None} | {text for s, _, inner in nodes if not s for text in constants(inner)}
+        own = {inner[0] for symbol, _, inner in nodes if symbol == "#" and inner and len(inner) > TEMPLATE_PAGES}
+        return own | {text for symbol, _, inner in nodes if not symbol for text in constants(inner)}
 
     def walk(nodes: list, known: list, inside: bool) -> None:
         fixed = constants(known) if not has_article else set()
@@ -216,7 +243,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             found: dict[str, list] = {}
             for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
                 if html:
-                    tree = fold(page_tree(html))
+                    tree = page_wrapper(page_tree(html))
                     found[host] = merge(found[host], tree) if host in found else tree
             wrappers = [json.dumps(tree) for tree in found.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([number] * len(found), pa.int64()), pa.array(wrappers, pa.string())], ["host", "batch", "wrapper"])

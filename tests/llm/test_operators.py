@@ -235,6 +235,22 @@ def test_main_text_of_pages(spark):
     assert len(found) == 12 and found[0]["n_chars"] == len(found[0]["text"])
 
 
+def texts_of_pages(spark, rows: list[tuple[str, str]]) -> list[str]:
+    """Main texts of pages given as host and body."""
+    table = [(n, f"https://{host}/{n}", f"<html>{body}</html>") for n, (host, body) in enumerate(rows)]
+    pages = spark.createDataFrame(table, "page_id long, url string, html string")
+    found = {row["page_id"]: row["text"] for row in page_wrappers.extract_pages(pages, page_wrappers.infer_wrappers(pages)).collect()}
+    return [found[n] for n in range(len(rows))]
+
+
+def test_text_of_a_single_page_is_no_template_text(spark):
+    alone, copied = "<body><div><h1>Title</h1><p>Text</p></div></body>", "<body><div><h1>Copy</h1><p>Same</p></div></body>"
+    many = [f"<body><div><h2>Printed everywhere</h2><p>Only here {n}</p>{'<blockquote>Quoted once</blockquote>' * (n == 2)}</div></body>" for n in range(5)]
+    found = texts_of_pages(spark, [("one.example", alone), *[("copies.example", copied)] * 4, *[("many.example", body) for body in many]])
+    assert found[:5] == ["Title\nText"] + ["Copy\nSame"] * 4
+    assert found[5:] == [f"Only here {n}" + "\nQuoted once" * (n == 2) for n in range(5)]
+
+
 def test_shared_and_missing_ids_lose_no_text(spark):
     # Made-up rows: ids that repeat or are missing, and columns named like those that operators make.
     words = [f"w{k}" for k in range(60)]
