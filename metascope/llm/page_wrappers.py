@@ -202,7 +202,7 @@ def main_text(page: list, wrapper: list) -> str:
         return own | {text for symbol, _, inner in nodes if not symbol for text in constants(inner)}
 
     def walk(nodes: list, known: list, inside: bool) -> None:
-        fixed = constants(known) if not has_article else set()
+        fixed = constants(known)
         places: dict[str, list] = {}
         for symbol, _, inner in _without_groups(known):
             if symbol != "#":

@@ -251,6 +251,11 @@ def test_text_of_a_single_page_is_no_template_text(spark):
     assert found[5:] == [f"Only here {n}" + "\nQuoted once" * (n == 2) for n in range(5)]
 
 
+def test_template_text_inside_articles(spark):
+    body = "<body><article><h1>Head {n}</h1><p>Own {n}</p><div class='x'>Read more on our site</div><h2>Thanks for reading</h2></article></body>"
+    assert texts_of_pages(spark, [("a.example", body.format(n=n)) for n in range(4)]) == [f"Head {n}\nOwn {n}" for n in range(4)]
+
+
 def test_shared_and_missing_ids_lose_no_text(spark):
     # Made-up rows: ids that repeat or are missing, and columns named like those that operators make.
     words = [f"w{k}" for k in range(60)]
