@@ -42,10 +42,17 @@ _EMPTY = set("area base br col embed hr img input link meta source track wbr".sp
 #: An opening tag that ends an open element of these kinds.
 _ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head", "title"}}
 _OTHER_TAGS = set("nav header footer aside form head title button select option label menu dialog fieldset".split())
+#: Whole class names, ids or roles of elements beside the main text, also with words of layout around them:
+#: site-footer and comments-area, but not has-sidebar or tag-search, which tell of the page or its subject.
 _OTHER_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|respond|replies|disqus|notices?|alert|"
-    r"cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|toolbar|pagination|pager|search|skip)(?:$|[^a-z])"
+    r"(?:^| )(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|inline|wp|block|js)[-_]+|(?:post|entry|article|blog)[-_]+(?!header))*"
+    r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|menu|nav[a-z]*|breadcrumbs?|sidebar|side|footer|header|masthead|comments?|respond|reply|replies|disqus|notices?|alert|"
+    r"cookies?|consent|gdpr|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widgets?|toolbar|pagination|pager|search|skip)"
+    r"(?:[-_]+(?:area|list|box|bar|wrap|wrapper|container|section|inner|outer|content|body|text|links?|buttons?|icons?|media|menu|nav|form|posts?|articles?|stories|items?|title|"
+    r"widgets?|banner|notice|consent|policy|popup|modal|overlay|signup|block|slot|unit|thread|template|top|bottom|left|right|primary|secondary|main|to))*[-_]*(?= |$)"
 )
+_COMMENTS = re.compile(r"[. _-](?:comments?|respond|replies|disqus)(?=$|[ _-])")
+_MAIN_TAGS = ("article", "main", "body")
 
 #: Different pages of a host that print a text before it counts as the template's. Copies of a page count once.
 TEMPLATE_PAGES = 3
@@ -101,18 +108,9 @@ def _tidy(nodes: list) -> list:
     return result
 
 
-def _own_texts(nodes: list) -> Iterator[str]:
-    """All texts outside menus, headers and the like."""
-    for symbol, _, inner in nodes:
-        if symbol == "#":
-            yield inner
-        elif not _is_other(symbol):
-            yield from _own_texts(inner)
-
-
 def page_wrapper(page: list) -> list:
     """The wrapper of a single page: each text is printed by this page alone."""
-    key = crc32("\n".join(_own_texts(page)).encode("utf-8", "replace"))
+    key = crc32(main_text(page, []).encode("utf-8", "replace"))
 
     def marked(nodes: list) -> list:
         return [[symbol, marks, [inner, key] if symbol == "#" else marked(inner)] for symbol, marks, inner in nodes]
@@ -182,26 +180,37 @@ def expression(nodes: list) -> str:
     return "".join(parts)
 
 
-def _is_other(symbol: str) -> bool:
+@lru_cache(1 << 14)
+def _is_named_other(symbol: str) -> bool:
     tag, _, names = symbol.partition(".")
-    return tag in _OTHER_TAGS or bool(names and _OTHER_NAMES.search(names))
+    return tag not in _MAIN_TAGS and bool(names and _OTHER_NAMES.search(names))
+
 
+def _is_other(symbol: str) -> bool:
+    return symbol.partition(".")[0] in _OTHER_TAGS or _is_named_other(symbol)
 
-def _has_article(nodes: list) -> bool:
-    return any(symbol.partition(".")[0] in ("article", "main") or (symbol != "#" and _has_article(inner)) for symbol, _, inner in nodes)
+
+def _has(nodes: list, tags: tuple[str, ...], free: bool = False) -> bool:
+    """Whether one of these elements is among the nodes or in them; free: outside menus, comments and the like."""
+    return any(symbol != "#" and (symbol.partition(".")[0] in tags or (not (free and _is_other(symbol)) and _has(inner, tags, free))) for symbol, _, inner in nodes)
 
 
 def main_text(page: list, wrapper: list) -> str:
-    """The page's own text where its wrapper has the article."""
+    """The page's own text where its wrapper has the article.
+
+    The name of an element doesn't count if it holds the body or main element, or articles while there are
+    none outside such elements. Lists of related posts hold articles too, and reader comments can be articles.
+    """
     blocks: list[str] = []
-    has_article = _has_article(page)
+    has_article = _has(page, ("article", "main"))
 
     def constants(nodes: list) -> set[str]:
         """Texts that the template prints at this place."""
         own = {inner[0] for symbol, _, inner in nodes if symbol == "#" and inner and len(inner) > TEMPLATE_PAGES}
         return own | {text for symbol, _, inner in nodes if not symbol for text in constants(inner)}
 
-    def walk(nodes: list, known: list, inside: bool) -> None:
+    def walk(nodes: list, known: list, inside: bool, has_free: bool) -> None:
+        has_free = has_free or (has_article and _has(nodes, ("article",), free=True))
         fixed = constants(known)
         places: dict[str, list] = {}
         for symbol, _, inner in _without_groups(known):
@@ -211,10 +220,16 @@ def main_text(page: list, wrapper: list) -> str:
             if symbol == "#":
                 if inside and inner not in fixed:
                     blocks.append(inner)
-            elif not _is_other(symbol) or (inside and has_article and symbol == "header"):
-                walk(inner, places.get(symbol, []), inside or symbol.partition(".")[0] in ("article", "main"))
-
-    walk(page, wrapper, not has_article)
+                continue
+            tag = symbol.partition(".")[0]
+            if _is_named_other(symbol):
+                left_out = not (_has(inner, ("main", "body")) or (not has_free and _has(inner, ("article",)) and not _COMMENTS.search(symbol)))
+            else:
+                left_out = tag in _OTHER_TAGS and not (inside and has_article and tag == "header")
+            if not left_out:
+                walk(inner, places.get(symbol, []), inside or tag in ("article", "main"), has_free)
+
+    walk(page, wrapper, not has_article, False)
     return "\n".join(blocks)
 
 

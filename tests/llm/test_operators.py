@@ -256,6 +256,17 @@ def test_template_text_inside_articles(spark):
     assert texts_of_pages(spark, [("a.example", body.format(n=n)) for n in range(4)]) == [f"Head {n}\nOwn {n}" for n in range(4)]
 
 
+def test_names_of_elements_around_the_main_text(spark):
+    bodies = [
+        '<body class="has-sidebar"><p>Text</p><div class="site-footer">foot</div><div class="sidebar">side</div></body>',
+        '<body class="sidebar"><article class="post tag-search category-social"><p>Text</p></article></body>',
+        '<body><div class="widget"><main id="search"><p>Text</p><div class="comments-area"><article>me too</article></div></main></div></body>',
+        '<body><div class="social"><article><header class="entry-header"><h1>Text</h1></header></article><div id="comments"><article>me too</article></div></div></body>',
+        '<body><article><div class="no-sidebar"><p>Text</p></div></article><div><div class="related-posts"><article>Other</article></div></div></body>',
+    ]
+    assert texts_of_pages(spark, [(f"{n}.example", body) for n, body in enumerate(bodies)]) == ["Text"] * len(bodies)
+
+
 def test_shared_and_missing_ids_lose_no_text(spark):
     # Made-up rows: ids that repeat or are missing, and columns named like those that operators make.
     words = [f"w{k}" for k in range(60)]
