@@ -70,8 +70,11 @@ def _quotas(shards: DataFrame, block_words: int) -> DataFrame:
     return joined.select(*shards.drop("blocks").columns, (F.col("blocks") + F.coalesce("change", F.lit(0))).alias("blocks"))
 
 
-def mix_documents(documents: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """doc_id, size, source_size, target and taken (words that the mix takes, repeats counted) of each document."""
+def _laid_out(documents: DataFrame, seed: int, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """Each document with its source, its shard, the words `wanted` from that shard, and its places there.
+
+    start: words before it in the seeded order; place: its number by size.
+    """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = checkpointed(documents.select(F.col("doc_id").cast("long"), "source", words.alias("size")))
     targets = source_targets(sized)
@@ -83,23 +86,39 @@ def mix_documents(documents: DataFrame, seed: int = 0, block_words: int = BLOCK_
     quotas = _quotas(shards.drop("source_size", "target"), block_words).select(F.col("source").alias("s"), F.col("shard").alias("h"), "shard_size", "blocks")
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     laid = placed.withColumn("start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    by_size = Window.partitionBy("source", "shard").orderBy("size", F.xxhash64(F.lit(seed + 2), "doc_id"), "doc_id")
+    laid = laid.withColumn("place", F.row_number().over(by_size).cast("long"))
     laid = laid.join(quotas, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("h")))
-    wanted = F.least(F.col("blocks") * block_words, MAX_REPEATS * F.col("shard_size"))
+    return laid.withColumn("wanted", F.least(F.col("blocks") * block_words, MAX_REPEATS * F.col("shard_size")).cast("long"))
+
+
+def mix_documents(documents: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """doc_id, size, source_size, target and taken (words that the mix takes, repeats counted) of each document."""
+    laid = _laid_out(documents, seed, block_words, shard_words)
     rounds = F.coalesce(F.expr("wanted div nullif(shard_size, 0)"), F.lit(0))
     rest = F.greatest(F.lit(0), F.least("size", F.col("wanted") - F.col("rounds") * F.col("shard_size") - F.col("start")))
-    laid = laid.withColumn("wanted", wanted).withColumn("rounds", rounds)
+    laid = laid.withColumn("rounds", rounds)
     return laid.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("rounds") + rest).cast("long").alias("taken"))
 
 
 def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as the mix takes it, to the nearest whole.
+    """The documents of the mix with all their columns, each in whole copies.
 
-    Rows with the same doc_id, or with none, are taken equally often.
+    The wanted share of a shard's words is the rate at which every document of it enters, long or short.
+    Going through a shard by size from a seeded start, a document gets a copy whenever the sum of rates
+    passes a whole number, so documents of all sizes are drawn evenly. Rows that share a doc_id, or have
+    none, share their copies by a hash of the text.
     """
-    words = mix_documents(documents, seed).groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    taken = words.select(F.struct("doc_id").alias("which"), F.expr("int(round(taken / nullif(size, 0)))").alias("times")).where("times > 0")
+    laid = _laid_out(documents, seed).where("size > 0")
+    laid = laid.withColumn("begin", F.expr(f"pmod(xxhash64({seed + 3}, source, shard), shard_size)"))
+    copies = F.expr("(place * wanted + begin) div shard_size - ((place - 1) * wanted + begin) div shard_size")
+    taken = laid.groupBy("doc_id").agg(F.sum(copies).alias("copies"), F.count("*").alias("sharing")).where("copies > 0")
+    taken = taken.select(F.struct("doc_id").alias("which"), "copies", "sharing")
     rows = documents.select(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("which"), F.struct("*").alias("row"))
-    return rows.join(taken, "which").select("row", F.explode(F.expr("sequence(1, times)"))).select("row.*")
+    draw = F.when(F.col("sharing") > 1, F.pmod(F.xxhash64(F.lit(seed + 4), "row.text"), F.col("sharing"))).otherwise(0)
+    times = F.when(F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]")) > 0, F.floor((F.col("copies") + draw) / F.col("sharing"))).otherwise(0)
+    drawn = rows.join(taken, "which").select("row", times.cast("int").alias("times")).where("times > 0")
+    return drawn.select("row", F.explode(F.expr("sequence(1, times)"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,6 +151,18 @@ def test_mix_comes_near_its_targets(documents, texts):
         assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], abs=8 * (2 + own[0]["source_size"] / 500))
 
 
+def test_long_documents_enter_the_mix_at_their_rate(spark):
+    # Source a is so large that less than a quarter of it is wanted.
+    sizes = [("a", 40_000)] * 60 + [("a", 300)] * 600 + [("b", 20_000)] * 21 + [("c", 20_000)] * 31
+    rows = [(n, source, size) for n, (source, size) in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size int").selectExpr("doc_id", "source", "repeat('w ', size) as text")
+    found = Counter(sizes[row["doc_id"]] for row in source_mixing.mixed_documents(table).select("doc_id").collect())
+    rate = sum(size for _, size in sizes) / 6 / (60 * 40_000 + 600 * 300)
+    assert rate < 0.25
+    assert found["a", 40_000] == pytest.approx(60 * rate, abs=8)
+    assert found["a", 300] == pytest.approx(600 * rate, abs=40)
+
+
 def test_pieces_decode_to_the_text(documents, texts):
     path = merge_dropout.default_model()
     seeds = [by_id(merge_dropout.encode_documents(documents, path, 0.3, seed)) for seed in (1, 1, 2)]
