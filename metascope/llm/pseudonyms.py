@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal numbers and dates, within the text.
 
-Card numbers (with a right check digit), telephone and social-security numbers, IPv4 addresses and
-dates are found by pattern, validated, and replaced by another value of the same format: a keyed
+Card numbers (with a right check digit), telephone numbers with or without a country code,
+social-security numbers, IPv4 addresses and dates are found by pattern, validated, and replaced by another value of the same format: a keyed
 Feistel network permutes all values of a format, so equal values stay equal in all documents and
 different ones stay different. A pseudonym card number has a right check digit again, and a pseudonym
 date is a date. Mail addresses and long hexadecimal secrets have no such number; they get a keyed hash
@@ -20,10 +20,15 @@ KINDS = {
     "secret": r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9/.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])",
-    "phone": r"(?<![0-9])\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,3}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    # Ten digits as in North America, a trunk zero with area code and number, or a zero and five pairs.
+    "national": r"(?<![0-9]|[0-9][.-]|[+])(?:(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-]?[0-9]{4}"
+    r"|(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}(?: ?/ ?|[ -]))[0-9]{3,4}[ -]?[0-9]{3,5}|0[1-9](?:[ .-][0-9]{2}){4})(?![0-9]|[.-][0-9])",
 }
+#: A group of digits in a telephone number isn't the beginning of another value that follows it.
+_OTHER_VALUE = "|".join(KINDS[kind] for kind in ("address", "date", "social", "card"))
+KINDS["phone"] = rf"(?<![0-9])\+[0-9]{{1,3}} ?\(?[0-9]{{2,4}}\)?(?:[ -]?(?!{_OTHER_VALUE})[0-9]{{2,4}}){{2,3}}(?![0-9])"
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 #: 400 years of the calendar have 146,097 = 189 * 773 days; pseudonym dates lie in 1800 to 2199.
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)
@@ -67,8 +72,27 @@ def _in_format(found: Column, digits: Column) -> Column:
     return F.array_join(letters, "")
 
 
+def _day_first(day: Column, key: str) -> Column:
+    """Another day after the 12th of its month, by permuting until there is one.
+
+    With slashes only such days are read day first, so no pseudonym is that of a date written month first.
+    """
+    after = lambda n: F.dayofmonth(F.date_add(F.lit(_FIRST_DAY).cast("date"), n.cast("int"))) > 12
+
+    def step(state: Column, _: Column) -> Column:
+        new = permuted((state["day"] / _DAYS[1]).cast("long"), state["day"] % _DAYS[1], F.lit(_DAYS[0]), F.lit(_DAYS[1]), key)
+        number = F.transform(F.array(new), lambda x: x["a"] * _DAYS[1] + x["b"])
+        return F.when(state["done"], state).otherwise(F.transform(number, lambda n: F.struct(n.alias("day"), after(n).alias("done")))[0])
+
+    start = F.struct(day.cast("long").alias("day"), F.lit(False).alias("done"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(40)), start, step)["day"]
+
+
 def _date(found: Column, key: str) -> Column:
-    """Another date in the same format; null where the digits are no date."""
+    """Another date in the same format; null where the digits are no date.
+
+    Dates with slashes are read month first, and day first where that gives no date.
+    """
     options = []
     for pattern, shape in (("yyyy-MM-dd", r"^\d{4}-"), ("dd.MM.yyyy", r"^\d{2}\."), ("MM/dd/yyyy", r"^\d{2}/")):
         day = F.datediff(F.call_function("try_to_date", found, F.lit(pattern)), F.lit(_FIRST_DAY).cast("date"))
@@ -76,7 +100,9 @@ def _date(found: Column, key: str) -> Column:
         new = permuted((day / _DAYS[1]).cast("long"), day % _DAYS[1], F.lit(_DAYS[0]), F.lit(_DAYS[1]), key)
         text = F.transform(F.array(new), lambda x: F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), (x["a"] * _DAYS[1] + x["b"]).cast("int")), pattern))[0]
         options.append(F.when(found.rlike(shape), text))
-    return F.coalesce(*options)
+    day = F.datediff(F.call_function("try_to_date", found, F.lit("dd/MM/yyyy")), F.lit(_FIRST_DAY).cast("date"))
+    text = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), _day_first(day, key).cast("int")), "dd/MM/yyyy")
+    return F.coalesce(*options, F.when(found.rlike(r"^\d{2}/") & (day >= 0) & (day < _DAYS[0] * _DAYS[1]), text))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -95,7 +121,7 @@ def pseudonym(found: Column, key: str) -> Column:
     digest = F.sha2(F.concat(F.lit(key), F.lower(found)), 256)
     name = F.translate(F.substring(F.sha2(F.concat(F.lit(key), found), 256), F.lit(1), F.greatest(F.lit(8), F.instr(found, "@") - 1)), "0123456789", "ghijklmnop")
     whole = lambda kind: found.rlike(f"^(?:{KINDS[kind]})$")
-    kept = F.regexp_extract(found, r"^\+[0-9]{1,3}", 0)
+    kept = F.regexp_extract(found, r"^(?:\+[0-9]{1,3}|1[ .-]|\(?0)", 0)
     national = F.substring(found, F.length(kept) + 1, F.length(found))
     national_digits = F.regexp_replace(national, "[^0-9]", "")
     new = (
@@ -103,7 +129,7 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(whole("secret"), F.when(found == F.upper(found), F.upper(F.substring(digest, F.lit(1), F.length(found)))).otherwise(F.substring(digest, F.lit(1), F.length(found))))
         .when(whole("address"), _address(found, key))
         .when(whole("date"), _date(found, key))
-        .when(whole("phone"), F.concat(kept, _in_format(national, _permuted_digits(national_digits, key))))
+        .when(whole("phone") | (whole("national") & ~whole("card")), F.concat(kept, _in_format(national, _permuted_digits(national_digits, key))))
         .when(whole("social"), _in_format(found, _permuted_digits(digits, key)))
         .when(whole("card") & F.call_function("luhn_check", digits), _in_format(found, card))
     )

@@ -188,6 +188,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [rows[i]["text"] for i in (2, 3, 4)] == texts[2:5] and "ann.lee7" not in rows[5]["text"]
 
 
+def test_pseudonyms_of_neighbouring_and_national_values(spark):
+    # All of these values are made up for the test.
+    phone, others = "+1 (826) 555-4081", ["190.137.223.204", "1990-12-31", "123-45-6789", "4111 1111 1111 1111", "31/12/1990"]
+    texts = [phone, *(f"{phone} {other}" for other in others), *others, "(826) 555-4081", "826-555-4081,1-826-555-4081", "030 5550 1234", "31/12/1990", "12/31/1990"]
+    texts += ["pages 393-440 (1998) of 2,500 in 3.141 592 6535", "1234 5678 9012 3456"]
+    found = by_id(pseudonyms.pseudonymise_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    new = [found[n]["text"] for n in range(len(texts))]
+    assert new[1:6] == [f"{new[0]} {other}" for other in new[6:11]]
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip([phone, *others[1:]], [new[0], *new[7:11]], strict=True))
+    digits = re.sub(r"\D", "", new[0])[1:]
+    assert [re.sub(r"\D", "", text) for text in new[11:13]] == [digits, f"{digits}1{digits}"]
+    assert re.fullmatch(r"0\d\d \d{4} \d{4}", new[13]) and new[13] != texts[13]
+    assert int(new[14][:2]) > 12 and 1 <= int(new[14][3:5]) <= 12 and new[14] != texts[14]
+    assert new[16:] == texts[16:]
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
