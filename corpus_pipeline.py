@@ -30,12 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's share of the mix asks for."""
-    return source_mixing.mixed_documents(docs)
+    return source_mixing.mixed_documents(docs, copy="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of each document."""
-    return merge_dropout.encode_documents(docs, merge_dropout.default_model())
+    return merge_dropout.encode_documents(docs, merge_dropout.default_model(), copy="copy")
 
 
 STAGES = [

@@ -2,12 +2,13 @@
 
 A text is cut before each space that follows another character; no merge of a byte-pair model crosses
 such a border. In each segment the best-ranked merge of two neighbours is applied again and again. With
-dropout, a keyed hash of the segment, the merge and its place decides whether a candidate is skipped, so
-one seed gives one segmentation on every machine and run, and another seed gives another. Characters
+dropout, each merge about to be applied is skipped with a fixed chance, by a hash of the seed, the document,
+its copy and the segment's place. So one seed gives one segmentation on every machine and run, and a word
+splits anew wherever it stands. Characters
 that the model lacks, and its own mark for spaces, become byte pieces; so decoding returns every text.
 
-Equal segments of a batch are encoded once. Documents fall into `VARIANTS` groups by a hash of their id;
-within a group a segment always splits the same way.
+Work is shared without limiting the outcomes: equal segments of a batch with the same skipped merges are
+encoded once. All start with none skipped; those with a skip among the merges applied go on to the next turn.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ from metascope.llm.textarrays import mix
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 4
-#: Segments up to this many symbols are merged side by side; longer ones one by one with a heap.
-SHORT = 24
+#: Segments up to this many symbols are merged side by side; longer ones one by one with a heap. A segment
+#: of n symbols has less than 3 n merges to apply or skip, which must fit into the 64 bits of a mask.
+SHORT = 20
 SLICE_CHARS = 1 << 21
 _SPACE_MARK = "▁"
 _NONE = np.int64(2**62)
 _MASK = 2**64 - 1
+_STEP = 0x9E3779B97F4A7C15
 
 
 @dataclass
@@ -81,43 +83,48 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(size, symbols, pieces.index("<0x00>"), pairs, ranks, merged, np.frombuffer(b"".join(texts), np.uint8), edges)
 
 
-def _candidates(model: PieceModel, left, right, place, segment, limit: np.uint64):
-    """Rank and new piece of merging left and right; the rank is _NONE where they can't or dropout skips them."""
+def _candidates(model: PieceModel, left, right):
+    """Rank and new piece of merging left and right; the rank is _NONE where they can't."""
     pair = left * model.size + right
     at = np.minimum(np.searchsorted(model.pairs, pair), len(model.pairs) - 1)
-    skipped = mix(segment ^ mix(pair.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(40)))) < limit
-    known = (model.pairs[at] == pair) & (left >= 0) & (right >= 0) & ~skipped
+    known = (model.pairs[at] == pair) & (left >= 0) & (right >= 0)
     return np.where(known, model.ranks[at], _NONE), model.merged[at]
 
 
-def _merge_short(model: PieceModel, ids: np.ndarray, segment: np.ndarray, limit: np.uint64) -> np.ndarray:
-    """Merge all rows of ids (segments, symbols; padded with -1) side by side."""
-    width = ids.shape[1]
-    if width < 2:
-        return ids
-    place = np.broadcast_to(np.arange(width), ids.shape).copy()
-    rank, new = _candidates(model, ids[:, :-1], ids[:, 1:], place[:, :-1], segment[:, None], limit)
-    done, rows = ids.copy(), np.arange(len(ids))
+def _merge_short(model: PieceModel, ids: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge all rows of ids (segments, symbols; padded with -1) side by side.
+
+    Bit k of skips: the k-th merge chosen is skipped. Also returns how many were chosen in each row.
+    """
+    width, chosen = ids.shape[1], np.zeros(len(ids), np.int64)
+    if width < 2 or not len(ids):
+        return ids, chosen
+    rank, new = _candidates(model, ids[:, :-1], ids[:, 1:])
+    done, rows, column = ids.copy(), np.arange(len(ids)), np.arange(width)[None, :]
+    turn = 0
     while True:
-        best = rank.argmin(1) if len(rank) else np.zeros(0, np.int64)
+        best = rank.argmin(1)
         open_ = rank[np.arange(len(rank)), best] < _NONE
-        done[rows[~open_]] = ids[~open_]
+        done[rows[~open_]], chosen[rows[~open_]] = ids[~open_], turn
         if not open_.any():
-            return done
-        ids, place, rank, new, segment, rows, best = (x[open_] for x in (ids, place, rank, new, segment, rows, best))
-        here = np.arange(len(ids))
-        ids[here, best] = new[here, best]
-        column = np.arange(width)[None, :]
-        source = np.minimum(column + (column > best[:, None]), width - 1)
-        ids, place = np.take_along_axis(ids, source, 1), np.take_along_axis(place, source, 1)
-        ids[:, -1] = -1
+            return done, chosen
+        ids, rank, new, skips, rows, best = (x[open_] for x in (ids, rank, new, skips, rows, best))
+        skipped = (skips >> np.uint64(turn) & np.uint64(1)).astype(bool)
+        rank[skipped, best[skipped]] = _NONE
+        go = np.flatnonzero(~skipped)
+        ids[go, best[go]] = new[go, best[go]]
+        source = np.minimum(column + (column > np.where(skipped, width, best)[:, None]), width - 1)
+        ids = np.take_along_axis(ids, source, 1)
+        ids[go, -1] = -1
+        # The pair at best is gone: pairs after it move up, and those beside the new piece are looked up.
         source = np.minimum(source[:, :-1], width - 2)
         rank, new = np.take_along_axis(rank, source, 1), np.take_along_axis(new, source, 1)
-        rank[:, -1] = _NONE
-        for at in (best - 1, best):
-            inside = np.flatnonzero((at >= 0) & (at < width - 1))
-            spot = at[inside]
-            rank[inside, spot], new[inside, spot] = _candidates(model, ids[inside, spot], ids[inside, spot + 1], place[inside, spot], segment[inside], limit)
+        rank[go, -1] = _NONE
+        for at in (best[go] - 1, best[go]):
+            inside = (at >= 0) & (at < width - 1)
+            row, spot = go[inside], at[inside]
+            rank[row, spot], new[row, spot] = _candidates(model, ids[row, spot], ids[row, spot + 1])
+        turn += 1
 
 
 @lru_cache(maxsize=1)
@@ -145,16 +152,20 @@ def _merge_long(model: PieceModel, ids: np.ndarray, segment: np.uint64, limit: n
         a, b = ids[left], ids[after[left]]
         pair = a * model.size + b
         found = merges.get(pair)
-        if found and _mix_one(segment ^ _mix_one(pair + (left << 40))) >= limit:
+        if found:
             heapq.heappush(agenda, (found[0], left, a, b, found[1]))
 
     for left in range(size - 1):
         consider(left)
+    turn = 0
     while agenda:
         _, left, old_left, old_right, piece = heapq.heappop(agenda)
         right = after[left]
         if ids[left] != old_left or right >= size or ids[right] != old_right:
             continue
+        turn += 1
+        if _mix_one(segment + turn * _STEP) < limit:
+            continue
         ids[left], ids[right], after[left] = piece, -2, after[right]
         if after[left] < size:
             before[after[left]] = left
@@ -170,8 +181,17 @@ def _gather(edges: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(edges[chosen] - np.cumsum(length) + length, length) + np.arange(length.sum()), length
 
 
-def encode_texts(model: PieceModel, texts: list[str], groups: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pieces of all texts end to end, and the number of each. groups: dropout differs between them."""
+def _next_skip(after: np.ndarray, salt: np.ndarray, turn: int, dropout: float) -> np.ndarray:
+    """Number of the next merge that is skipped, from `after` on, when each is with the chance `dropout`."""
+    if not dropout:
+        return np.full(len(after), 64)
+    chance = ((mix(salt + np.uint64((turn + 1) * _STEP & _MASK)) >> np.uint64(11)).astype(np.float64) + 1) / 2**53
+    with np.errstate(divide="ignore"):
+        return after + np.minimum(np.log(chance) / np.log1p(-dropout), 64).astype(np.int64)
+
+
+def encode_texts(model: PieceModel, texts: list[str], salts: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of all texts end to end, and the number of each. salts: a number for each text that makes its dropout its own."""
     chars = np.frombuffer(" ".join(["", *texts]).encode("utf-32-le"), np.uint32)
     sizes = np.array([len(t) + 1 for t in texts])
     if not len(texts):
@@ -198,35 +218,51 @@ def encode_texts(model: PieceModel, texts: list[str], groups: np.ndarray, dropou
     length = np.diff(np.append(first, len(ids)))
     segments = np.diff(np.searchsorted(first, np.append(text_first, len(ids))))
 
-    powers = np.multiply.accumulate(np.full(length.max() + 1, 0x9E3779B97F4A7C15, np.uint64))
+    powers = np.multiply.accumulate(np.full(length.max() + 1, _STEP, np.uint64))
     within = np.arange(len(ids)) - np.repeat(first, length)
     keys = mix(np.add.reduceat(mix(ids.astype(np.uint64) + np.uint64(7)) * powers[within], first) + mix(length.astype(np.uint64)))
-    salted = mix(keys + mix(np.repeat(groups, segments).astype(np.uint64) + np.uint64(seed))) if dropout else keys
-    distinct, at, inverse = np.unique(salted, return_index=True, return_inverse=True)
+    number = np.arange(len(first)) - np.repeat(np.cumsum(segments) - segments, segments)
+    own = mix(salts.astype(np.uint64) ^ mix(np.full(len(texts), seed % 2**64, np.uint64) + np.uint64(_STEP)))
+    salt = mix(np.repeat(own, segments) + number.astype(np.uint64) * np.uint64(_STEP))
+
+    pieces, sizes = [], []
+    outcome = np.zeros(len(first), np.int64)
+    skips, found, turn = np.zeros(len(first), np.uint64), 0, 0
+    todo = np.flatnonzero(length <= SHORT)
+    skip = np.zeros(len(first), np.int64)
+    skip[todo] = _next_skip(skip[todo], salt[todo], turn, dropout)
+    while len(todo):
+        _, at, same = np.unique(keys[todo] + mix(skips[todo]), return_index=True, return_inverse=True)
+        at = todo[at]
+        chosen, place, low = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64), 0
+        for width in (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, SHORT):
+            mine = np.flatnonzero((length[at] > low) & (length[at] <= width))
+            low = width
+            for part in np.array_split(mine, len(mine) // 50_000 + 1):
+                column, which = np.arange(width), at[part]
+                table = np.where(column < length[which, None], ids[np.minimum(first[which, None] + column, len(ids) - 1)], -1)
+                table, chosen[part] = _merge_short(model, table, skips[which])
+                used = table >= 0
+                pieces.append(table[used])
+                sizes.append(used.sum(1))
+                place[part] = found + np.arange(len(part))
+                found += len(part)
+        outcome[todo] = place[same]
+        todo = todo[skip[todo] < chosen[same]]
+        skips[todo] |= np.uint64(1) << skip[todo].astype(np.uint64)
+        turn += 1
+        skip[todo] = _next_skip(skip[todo] + 1, salt[todo], turn, dropout)
 
     limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
-    pieces, owners = [], []
-    own_length = length[at]
-    low = 0
-    for width in (1, 2, 3, 4, 6, 8, 10, 12, 16, SHORT):
-        mine = np.flatnonzero((own_length > low) & (own_length <= width))
-        low = width
-        for part in np.array_split(mine, len(mine) // 50_000 + 1):
-            column = np.arange(width)
-            table = np.where(column < own_length[part, None], ids[np.minimum(first[at[part], None] + column, len(ids) - 1)], -1)
-            table = _merge_short(model, table, distinct[part], limit)
-            used = table >= 0
-            pieces.append(table[used])
-            owners.append(np.repeat(part, used.sum(1)))
-    for one in np.flatnonzero(own_length > SHORT):
-        start = first[at[one]]
-        pieces.append(_merge_long(model, ids[start : start + own_length[one]], distinct[one], limit))
-        owners.append(np.full(len(pieces[-1]), one))
-    pieces, owners = np.concatenate(pieces), np.concatenate(owners)
-    order = np.argsort(owners, kind="stable")
-    edges = np.searchsorted(owners[order], np.arange(len(distinct) + 1))
-    rows, counts = _gather(edges, inverse)
-    return pieces[order][rows], np.add.reduceat(counts, np.cumsum(segments) - segments)
+    long = np.flatnonzero(length > SHORT)
+    _, at, same = np.unique(salt[long] if dropout else keys[long], return_index=True, return_inverse=True)
+    for one in long[at]:
+        pieces.append(_merge_long(model, ids[first[one] : first[one] + length[one]], salt[one], limit))
+        sizes.append(np.array([len(pieces[-1])]))
+    outcome[long] = found + same
+    edges = np.append(0, np.cumsum(np.concatenate(sizes)))
+    rows, counts = _gather(edges, outcome)
+    return np.concatenate(pieces)[rows], np.add.reduceat(counts, np.cumsum(segments) - segments)
 
 
 def decode_pieces(model: PieceModel, pieces: np.ndarray, counts: np.ndarray) -> list[str]:
@@ -237,31 +273,32 @@ def decode_pieces(model: PieceModel, pieces: np.ndarray, counts: np.ndarray) ->
     return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def encode_documents(documents: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+def encode_documents(documents: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = 0, copy: str | None = None) -> DataFrame:
     """doc_id, n_pieces, pieces (ids) and lossless (decoding them gives the text) of each document.
 
     A null or empty text has the one piece of the space that the model puts before every text. The
-    driver reads the model; its tables, a few megabytes, go to the tasks.
+    driver reads the model; its tables, a few megabytes, go to the tasks. copy: the column that numbers the
+    copies of a document, each of which is split in its own way.
     """
     model = documents.sparkSession.sparkContext.broadcast(load_model(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False)
-            groups = mix(ids.astype(np.uint64)) % np.uint64(VARIANTS)
+            salts = batch["salt"].to_numpy(zero_copy_only=False)
             texts = [text or "" for text in batch["text"].to_pylist()]
             ends = np.cumsum([len(text) + 1 for text in texts])
             for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // SLICE_CHARS)) + 1):
                 if len(rows):
                     part = texts[rows[0] : rows[-1] + 1]
-                    pieces, counts = encode_texts(model.value, part, groups[rows], dropout, seed)
+                    pieces, counts = encode_texts(model.value, part, salts[rows], dropout, seed)
                     same = [a == b for a, b in zip(part, decode_pieces(model.value, pieces, counts), strict=True)]
                     lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(pieces, pa.int32()))
                     columns = [batch["doc_id"][rows[0] : rows[-1] + 1], pa.array(counts, pa.int64()), lists, pa.array(same)]
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "pieces", "lossless"])
 
     schema = "doc_id long, n_pieces long, pieces array<int>, lossless boolean"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    salt = F.xxhash64(F.col("doc_id").cast("long"), F.col(copy) if copy else F.lit(1))
+    return documents.select(F.col("doc_id").cast("long"), "text", salt.alias("salt")).mapInArrow(encode, schema)
 
 
 def default_model() -> str:

@@ -101,13 +101,13 @@ def mix_documents(documents: DataFrame, seed: int = 0, block_words: int = BLOCK_
     return laid.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("rounds") + rest).cast("long").alias("taken"))
 
 
-def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
+def mixed_documents(documents: DataFrame, seed: int = 0, copy: str | None = None) -> DataFrame:
     """The documents of the mix with all their columns, each in whole copies.
 
     The wanted share of a shard's words is the rate at which every document of it enters, long or short.
     Going through a shard by size from a seeded start, a document gets a copy whenever the sum of rates
     passes a whole number, so documents of all sizes are drawn evenly. Rows that share a doc_id, or have
-    none, share their copies by a hash of the text.
+    none, share their copies by a hash of the text. copy: name of a further column that numbers the copies.
     """
     laid = _laid_out(documents, seed).where("size > 0")
     laid = laid.withColumn("begin", F.expr(f"pmod(xxhash64({seed + 3}, source, shard), shard_size)"))
@@ -118,7 +118,8 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     draw = F.when(F.col("sharing") > 1, F.pmod(F.xxhash64(F.lit(seed + 4), "row.text"), F.col("sharing"))).otherwise(0)
     times = F.when(F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]")) > 0, F.floor((F.col("copies") + draw) / F.col("sharing"))).otherwise(0)
     drawn = rows.join(taken, "which").select("row", times.cast("int").alias("times")).where("times > 0")
-    return drawn.select("row", F.explode(F.expr("sequence(1, times)"))).select("row.*")
+    copies = drawn.select("row", F.explode(F.expr("sequence(1, times)")).alias("number"))
+    return copies.select("row.*", *([F.col("number").alias(copy)] if copy else []))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

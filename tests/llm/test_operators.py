@@ -173,6 +173,24 @@ def test_pieces_decode_to_the_text(documents, texts):
     assert all(plain[i]["pieces"] == reader.encode(text) for i, text in texts.items() if text and "▁" not in text and text is not LONG)
 
 
+def test_words_split_anew_wherever_they_stand(spark):
+    model = merge_dropout.load_model(merge_dropout.default_model())
+    text = " ".join(["international"] * 4_000)
+
+    def splits(salt: int, seed: int) -> list[tuple[int, ...]]:
+        pieces, _ = merge_dropout.encode_texts(model, [text], np.array([salt]), 0.1, seed)
+        starts = np.flatnonzero(np.isin(pieces, [i for i in set(pieces.tolist()) if model.chars[model.edges[i]] == 0x20]))
+        return [tuple(part.tolist()) for part in np.split(pieces, starts[1:])]
+
+    one, other_seed, other_text = splits(1, 0), splits(1, 1), splits(2, 0)
+    assert len(one) == 4_000 and len(set(one)) > 20 and one == splits(1, 0)
+    for other in (other_seed, other_text):
+        assert sum(a != b for a, b in zip(one, other, strict=True)) > 1_000
+    copies = spark.createDataFrame([(1, text, 1), (1, text, 2)], "doc_id long, text string, copy int")
+    found = merge_dropout.encode_documents(copies, merge_dropout.default_model(), copy="copy").collect()
+    assert found[0]["pieces"] != found[1]["pieces"] and all(row["lossless"] for row in found)
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All of these values are made up for the test.
     texts = ["call +1 (017) 555-7713 or 4111 1111 1111 1111, 192.168.10.4", "4111 1111 1111 1111 on 2024-02-29 and 29.02.2024", "no 4111 1111 1111 1112, 999.1.1.1 or 2023-02-30", "", None, "ann.lee7@mail.example.com"]
