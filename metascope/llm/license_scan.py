@@ -1,10 +1,10 @@
 """Finding licence notices in texts through a positional index of rare words.
 
-Each template is a notice as it is usually printed. Its rarest words, by how few documents of the whole
-corpus have them, are indexed with their positions. Where a text has such a word, the index says where
-the template would begin; beginnings on which enough rare words agree are candidates. A candidate counts
-if the key phrases of the template stand there word for word; its score is the share of template words
-found in their places. A few plain phrases are reported wherever they stand.
+Each template is a notice in one of its usual wordings. The rarest word of its key phrases, by how few
+documents of the whole corpus have it, is indexed with its position. Where a text has such a word, the index
+says where the template would begin. That counts if the key phrases of the template stand there word for
+word, whatever the words around them; the score is the share of template words found in their places. A few
+plain phrases are reported wherever they stand.
 
 Texts are lower-cased (A-Z). A word is a run of digits, a-z and characters beyond ASCII. A null text is
 empty.
@@ -34,11 +34,11 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         ["permission is hereby granted free of charge", "to any person obtaining a copy"],
     ),
-    "gpl-2.0": ("licensed under the GNU General Public License, version 2", ["general public license version 2"]),
-    "gpl-3.0": ("licensed under the GNU General Public License, version 3", ["general public license version 3"]),
+    "gpl-2.0": ("licensed under the GNU General Public License, version 2", ["gnu general public license version 2"]),
+    "gpl-3.0": ("licensed under the GNU General Public License, version 3", ["gnu general public license version 3"]),
     "lgpl": ("licensed under the GNU Lesser General Public License", ["lesser general public license"]),
     "agpl-3.0": ("licensed under the GNU Affero General Public License, version 3", ["affero general public license"]),
-    "mpl-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0", ["mozilla public license"]),
+    "mpl-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0", ["mozilla public license v 2 0"]),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         ["redistribution and use in source and binary forms", "are permitted provided that"],
@@ -51,11 +51,33 @@ TEMPLATES = {
     "cc-by-sa-4.0": ("Licensed under CC BY-SA 4.0", ["cc by sa 4 0"]),
     "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0", ["cc by nc 4 0"]),
     "cc0-1.0": ("Released under CC0 1.0 Universal", ["cc0 1 0"]),
-    "unlicense": ("This is free and unencumbered software released into the public domain", ["released into the public domain"]),
+    "unlicense": ("This is free and unencumbered software released into the public domain", ["unencumbered software released into the public domain"]),
+}
+#: Other usual wordings of the same licences; all their words are key phrases.
+WORDINGS = {
+    "apache-2.0": ["Apache License 2.0", "Apache License v2.0", "Apache License, v. 2.0", "Apache License Version 2", "Apache 2.0 License", "Apache Software License 2.0", "Apache-2.0", "apache.org/licenses/LICENSE-2.0"],
+    "mit": ["MIT License", "MIT-licensed", "The MIT/X11 License", "License: MIT", "opensource.org/licenses/MIT"],
+    "gpl-2.0": [
+        "the General Public License, version 2", "GNU General Public License v2", "GNU General Public License v2.0", "GNU General Public License v. 2", "GNU General Public License 2", "version 2 of the GNU General Public License",
+        "GNU General Public License as published by the Free Software Foundation; either version 2", "GNU General Public License as published by the Free Software Foundation; version 2",
+        "GNU General Public License version 2", "GNU General Public License (GPL) version 2", "GPLv2", "GPL v2", "GPL-2.0", "GPL version 2",
+    ],
+    "gpl-3.0": [
+        "the General Public License, version 3", "GNU General Public License v3", "GNU General Public License v3.0", "GNU General Public License v. 3", "GNU General Public License 3", "version 3 of the GNU General Public License",
+        "GNU General Public License as published by the Free Software Foundation, either version 3", "GNU General Public License as published by the Free Software Foundation, version 3",
+        "GNU General Public License version 3", "GNU General Public License (GPL) version 3", "GPLv3", "GPL v3", "GPL-3.0", "GPL version 3",
+    ],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL", "LGPLv2", "LGPLv3"],
+    "agpl-3.0": ["GNU Affero General Public License", "AGPLv3", "AGPL v3", "AGPL-3.0"],
+    "mpl-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License v2.0", "MPL 2.0", "MPLv2", "mozilla.org/MPL/2.0"],
+    "bsd": ["BSD License", "BSD Licence", "BSD-style license", "BSD 2-Clause", "BSD 3-Clause", "2-clause BSD", "3-clause BSD", "New BSD License", "Simplified BSD License"],
+    "isc": ["ISC License", "ISC Licence", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
+    "cc-by-4.0": ["Creative Commons Attribution 4.0", "creativecommons.org/licenses/by/4.0"],
+    "cc-by-sa-4.0": ["Creative Commons Attribution-ShareAlike 4.0", "Creative Commons Attribution-Share Alike 4.0", "creativecommons.org/licenses/by-sa/4.0"],
+    "cc-by-nc-4.0": ["Creative Commons Attribution-NonCommercial 4.0", "Creative Commons Attribution-Non Commercial 4.0", "creativecommons.org/licenses/by-nc/4.0"],
+    "cc0-1.0": ["CC0 1.0", "CC0 Public Domain Dedication", "Creative Commons Zero", "creativecommons.org/publicdomain/zero/1.0"],
+    "unlicense": ["The Unlicense", "unlicense.org"],
 }
-RARE_WORDS = 8
-#: Share of a template's rare words that must agree on where it begins.
-AGREEING = 0.6
 
 _CODE = np.arange(256)
 _WORD_BYTES = ((_CODE >= 0x30) & (_CODE <= 0x39)) | ((_CODE >= 0x61) & (_CODE <= 0x7A)) | (_CODE >= 0x80)
@@ -74,7 +96,10 @@ def word_hashes(text: str) -> np.ndarray:
 
 @dataclass
 class NoticeIndex:
-    """Postings of rare words, ascending by word: template and position. Templates and phrases as word hashes."""
+    """Postings of rare words, ascending by word: template and position. Templates and phrases as word hashes.
+
+    labels, notices and keys have an item for each wording.
+    """
 
     rare: np.ndarray
     template: np.ndarray
@@ -82,7 +107,6 @@ class NoticeIndex:
     labels: list[str]
     notices: list[np.ndarray]
     keys: list[list[tuple[int, np.ndarray]]]
-    needed: np.ndarray
 
 
 def document_frequencies(documents: DataFrame, words: np.ndarray) -> dict[int, int]:
@@ -104,22 +128,23 @@ def document_frequencies(documents: DataFrame, words: np.ndarray) -> dict[int, i
     return {int(words[row["word"]]): row["n"] for row in rows}
 
 
-def build_notice_index(documents: DataFrame, templates: dict[str, tuple[str, list[str]]] = TEMPLATES) -> NoticeIndex:
-    """Index the rarest words of each template, by their frequency in these documents."""
-    notices = [word_hashes(notice) for notice, _ in templates.values()]
+def build_notice_index(documents: DataFrame, templates: dict[str, tuple[str, list[str]]] = TEMPLATES, wordings: dict[str, list[str]] = WORDINGS) -> NoticeIndex:
+    """Index the rarest word in the key phrases of each template, by its frequency in these documents."""
+    entries = [(label, *template) for label, template in templates.items()]
+    entries += [(label, wording, [wording]) for label in templates for wording in wordings.get(label, [])]
+    notices = [word_hashes(notice) for _, notice, _ in entries]
     found = document_frequencies(documents, np.concatenate(notices))
-    postings, keys, needed = [], [], []
-    for k, (notice, (_, phrases)) in enumerate(zip(notices, templates.values(), strict=True)):
-        rarest = sorted(range(len(notice)), key=lambda i: (found.get(int(notice[i]), 0), i))[:RARE_WORDS]
-        postings += [(int(notice[i]), k, i) for i in rarest]
-        needed.append(max(1, int(np.ceil(AGREEING * len(rarest)))))
+    postings, keys = [], []
+    for k, (notice, (_, _, phrases)) in enumerate(zip(notices, entries, strict=True)):
         own = []
         for phrase in map(word_hashes, phrases):
             at = next(i for i in range(len(notice)) if np.array_equal(notice[i : i + len(phrase)], phrase))
             own.append((at, phrase))
         keys.append(own)
+        rarest = min((i for at, phrase in own for i in range(at, at + len(phrase))), key=lambda i: (found.get(int(notice[i]), 0), i))
+        postings.append((int(notice[rarest]), k, rarest))
     rare, template, position = zip(*sorted(postings), strict=True)
-    return NoticeIndex(np.array(rare, np.uint64), np.array(template), np.array(position), list(templates), notices, keys, np.array(needed))
+    return NoticeIndex(np.array(rare, np.uint64), np.array(template), np.array(position), [label for label, _, _ in entries], notices, keys)
 
 
 def _phrase_places(hashes: np.ndarray, room: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -139,15 +164,20 @@ def _notices(hashes: np.ndarray, owner: np.ndarray, first: np.ndarray, last: np.
     posting = np.repeat(low[hits] - np.cumsum(count) + count, count) + np.arange(count.sum())
     word = np.repeat(hits, count)
     begin, template = word - index.position[posting], index.template[posting]
-    places, votes = np.unique(np.stack([owner[word], template, begin]), axis=1, return_counts=True)
-    for text, k, start in places[:, votes >= index.needed[places[1]]].T if places.size else ():
-        notice, here = index.notices[k], slice(first[text], last[text])
-        at = np.arange(start, start + len(notice))
-        inside = (at >= here.start) & (at < here.stop)
-        same = np.zeros(len(notice), bool)
-        same[inside] = hashes[at[inside]] == notice[inside]
-        if all(same[i : i + len(phrase)].all() for i, phrase in index.keys[k]):
-            yield int(text), index.labels[k], float(same.mean())
+    for k in np.unique(template):
+        mine = template == k
+        starts, texts = begin[mine], owner[word[mine]]
+        for i, phrase in index.keys[k]:
+            inside = (starts + i >= first[texts]) & (starts + i + len(phrase) <= last[texts])
+            starts, texts = starts[inside], texts[inside]
+            for j, key in enumerate(phrase, i):
+                same = hashes[starts + j] == key
+                starts, texts = starts[same], texts[same]
+        notice = index.notices[k]
+        at = starts[:, None] + np.arange(len(notice))
+        inside = (at >= first[texts, None]) & (at < last[texts, None])
+        score = (inside & (hashes[np.clip(at, 0, len(hashes) - 1)] == notice)).mean(1)
+        yield from zip(texts.tolist(), [index.labels[k]] * len(texts), score.tolist(), strict=True)
 
 
 def scan_licenses(documents: DataFrame, index: NoticeIndex, phrases: dict[str, str] = PHRASES) -> DataFrame:

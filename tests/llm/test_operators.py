@@ -250,6 +250,22 @@ def test_license_notices(spark):
     assert (found[2]["labels"], found[2]["n_words"]) == ("cc-by", 6) and found[3]["score"] == found[4]["score"] == 0.0
 
 
+def test_license_notices_in_other_wordings(spark):
+    wordings = {
+        "MIT License": "mit",
+        "Apache License 2.0": "apache-2.0",
+        "This code is available to all under an MIT license.": "mit",
+        "You can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl,gpl-3.0",
+        "GNU Affero General Public License, version 3": "agpl-3.0,gpl",
+        "Mozilla Public License 1.1": "",
+        "The film was released into the public domain.": "",
+    }
+    documents = spark.createDataFrame(list(enumerate(wordings)), "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(documents, license_scan.build_notice_index(documents)))
+    assert [found[n]["labels"] for n in range(len(wordings))] == list(wordings.values())
+    assert found[0]["score"] == found[1]["score"] == 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Neutral made-up words stand for insults.
     rng = random.Random(9)
