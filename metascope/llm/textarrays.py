@@ -19,8 +19,8 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 _ASCII = np.arange(256)
@@ -42,7 +42,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     """base**0 to base**(size - 1) modulo 2**64, kept for the next call."""
     table = _powers.get(base)
     if table is None or len(table) < size:
@@ -76,12 +76,17 @@ class Texts:
     def prefix_hashes(self) -> np.ndarray:
         """Hash sums up to each byte, from which `span_hashes` takes the hash of any span."""
         sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _power_table(_BASE, len(self.data)), out=sums[1:])
+        np.cumsum(_BYTE_VALUES[self.data] * power_table(BASE, len(self.data)), out=sums[1:])
         return sums
 
 
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """Hash sums up to each value, from which `span_hashes` takes the hash of any run of values."""
+    return np.append(np.uint64(0), np.cumsum(values * power_table(BASE, len(values))))
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(sums))[starts])
+    return mix((sums[ends] - sums[starts]) * power_table(BASE_INVERSE, len(sums))[starts])
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES, rows: int = 2048) -> Iterator[Texts]:
@@ -130,7 +135,7 @@ def window_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = np.zeros(len(words) - width + 1, np.uint64)
     for k in range(width):
-        total = total * np.uint64(_BASE) + words[k : k + len(total)]
+        total = total * np.uint64(BASE) + words[k : k + len(total)]
     whole = np.ones(len(words) + 1, bool)
     ends = np.cumsum(counts)
     for k in range(1, width):
