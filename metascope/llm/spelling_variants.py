@@ -1,10 +1,12 @@
 """Spelling variants: words of a corpus that are one edit apart, and the form that most texts use.
 
 Letters are hashed to a few symbols, so that a word's neighbourhood, all words one edit away from it,
-stays small whatever the alphabet. Every word hands out the keys of its reduced form and of all one-edit
-neighbours of that form; the vocabulary is joined on its own reduced key, and each pair found is verified
-on the words as they stand. A key is a 64-bit polynomial hash, from which the keys of all neighbours follow
-with a few operations each, however long the word; equal keys of different forms only add candidates.
+stays small whatever the alphabet. Words hand out the keys of the forms one edit away from their reduced
+form; the vocabulary is joined on its own reduced key, and each pair found is verified on the words as they
+stand. Neighbourhoods are mutual: what one word reaches by an insertion, the other reaches by a deletion. So
+each pair of forms is handed out from one side only, which leaves a third of the keys and still covers the
+full neighbourhoods. A key is a 64-bit polynomial hash, from which the keys of all neighbours follow with a
+few operations each, however long the word; equal keys of different forms only add candidates.
 
 Null texts hold no words. Columns other than doc_id and text are ignored.
 """
@@ -43,66 +45,63 @@ def frequent_words(words: DataFrame, min_length: int = MIN_LENGTH, min_count: in
 
 
 def neighbour_keys(codes: np.ndarray, sizes: np.ndarray, symbols: int = SYMBOLS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key of each word's reduced form; the keys of all forms at most one edit from it, and their word's number.
+    """The key of each word's reduced form; further keys and the number of the word that hands each out.
 
-    codes: code points of words end to end; sizes: the length of each word. A word hands out no form twice.
+    codes: code points of words end to end; sizes: the length of each word. The further keys are those of all
+    forms with one symbol deleted, or replaced by a later one; a word hands out no form twice.
     """
     alphabet = mix(np.arange(1, symbols + 1, dtype=np.uint64))
     reduced = (mix(codes.astype(np.uint64)) % np.uint64(symbols)).astype(np.int64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    longest = int(sizes.max(initial=0)) + 2
-    power = power_table(BASE, longest)
-    terms = alphabet[reduced] * power[place]
-    sums = np.append(np.uint64(0), np.cumsum(terms))
     ends = np.cumsum(sizes)
-    start = np.repeat(sums[ends - sizes], sizes)
-    before = sums[:-1] - start
+    power = power_table(BASE, int(sizes.max(initial=0)) + 1)[np.arange(len(codes)) - (ends - sizes)[owner]]
+    terms = alphabet[reduced] * power
+    sums = np.append(np.uint64(0), np.cumsum(terms))
     whole = sums[ends] - sums[ends - sizes]
-    behind = whole[owner] - before
-    last = np.append(owner[1:] != owner[:-1], True)[: len(owner)]
-    after = np.append(reduced[1:], -1)[: len(reduced)]
-    after[last] = -1
-
-    keys, owners = [whole], [np.arange(len(sizes))]
-    gone = after != reduced  # of equal neighbours, the last one goes
-    keys.append((before + (behind - terms) * np.uint64(BASE_INVERSE))[gone])
-    owners.append(owner[gone])
-    for symbol in range(symbols):
-        other = reduced != symbol
-        keys.append((whole[owner] - terms + alphabet[symbol] * power[place])[other])
-        owners.append(owner[other])
-        # Before each other symbol, and at the end: so a run of equal symbols grows only once.
-        keys.append((before + alphabet[symbol] * power[place] + behind * np.uint64(BASE))[other])
-        owners.append(owner[other])
-        keys.append(whole + alphabet[symbol] * power[sizes])
-        owners.append(np.arange(len(sizes)))
-    lengths = [0, -1] + [0, 1, 1] * symbols
-    salted = [mix(k + mix((sizes[o] + d).astype(np.uint64))) for k, o, d in zip(keys, owners, lengths, strict=True)]
-    return salted[0], np.concatenate(salted), np.concatenate(owners)
+    behind = sums[ends][owner] - sums[1:]
+
+    following = np.append(reduced[1:], -1)
+    following[ends - 1] = -1
+    last = following != reduced  # Of equal neighbours, only the last is deleted.
+    keys, owners = [(whole[owner] - terms - behind + behind * np.uint64(BASE_INVERSE))[last]], [owner[last]]
+    lengths = [sizes[owner[last]] - 1]
+    for symbol in range(1, symbols):
+        earlier = reduced < symbol
+        keys.append((whole[owner] - terms + alphabet[symbol] * power)[earlier])
+        owners.append(owner[earlier])
+        lengths.append(sizes[owner[earlier]])
+
+    def salted(key: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return mix(key + mix(length.astype(np.uint64)))
+
+    return salted(whole, sizes), salted(np.concatenate(keys), np.concatenate(lengths)), np.concatenate(owners)
 
 
 def near_words(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     """word, n, near, near_n: all pairs of words that differ by one inserted, deleted or replaced character, both ways round."""
 
-    def keyed(batches: Iterator[pa.RecordBatch], hand_out: bool) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch], neighbours: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch["word"].to_pylist()
-            ends = np.cumsum([len(word) for word in words]) * 3 * symbols * 8
+            ends = np.cumsum([len(word) for word in words]) * symbols * 8
             for rows in np.split(np.arange(len(words)), np.flatnonzero(np.diff(ends // KEY_BYTES)) + 1):
                 if len(rows):
                     some = words[rows[0] : rows[-1] + 1]
                     codes = np.frombuffer("".join(some).encode("utf-32-le"), np.uint32)
-                    own, keys, owners = neighbour_keys(codes, np.array([len(word) for word in some]), symbols)
-                    keys, owners = (keys, owners) if hand_out else (own, np.arange(len(some)))
-                    taken = batch.slice(rows[0], len(rows)).take(pa.array(owners))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), taken["word"], taken["n"]], ["key", "word", "n"])
+                    own, further, owners = neighbour_keys(codes, np.array([len(word) for word in some]), symbols)
+                    is_own = np.arange(len(own) + len(further) * neighbours) < len(own)
+                    keys = np.append(own, further)[: len(is_own)]
+                    taken = batch.slice(rows[0], len(rows)).take(pa.array(np.append(np.arange(len(own)), owners)[: len(is_own)]))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(is_own), *taken.columns], ["key", "own", "word", "n"])
 
-    schema = "key long, word string, n long"
+    schema = "key long, own boolean, word string, n long"
     asked = vocabulary.select("word", "n").mapInArrow(lambda batches: keyed(batches, True), schema)
     held = vocabulary.select("word", "n").mapInArrow(lambda batches: keyed(batches, False), schema)
     pairs = asked.join(held.select("key", F.col("word").alias("near"), F.col("n").alias("near_n")), "key")
-    return pairs.where((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).drop("key")
+    once = ~F.col("own") | (F.col("word") < F.col("near"))  # Words with the same reduced form find each other twice.
+    pairs = pairs.where(once & (F.levenshtein("word", "near", 1) == 1))
+    here, there = F.struct("word", "n", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(here, there)))
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:

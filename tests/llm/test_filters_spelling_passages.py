@@ -112,17 +112,17 @@ def test_spelling_variants_match_brute_force(spark):
     assert spelling_variants.spelling_variants(runs.limit(0).withColumnRenamed("run", "word")).count() == 0
 
 
-def test_every_neighbour_has_one_key():
-    symbols = 3
-    words = [np.array(word) for word in ([1], [1, 1], [1, 2, 2, 3], [5, 5, 5, 5, 9, 5])]
+def test_neighbouring_forms_meet_once():
+    symbols, rng = 3, random.Random(4)
+    words = [np.array([rng.choice([1, 2, 5, 9]) for _ in range(rng.randint(1, 4))]) for _ in range(60)]
     own, keys, owners = spelling_variants.neighbour_keys(np.concatenate(words), np.array([len(word) for word in words]), symbols)
-    reduced = [tuple(int(x) for x in spelling_variants.mix(word.astype(np.uint64)) % np.uint64(symbols)) for word in words]
-    for k, word in enumerate(reduced):
-        forms = {word} | {word[:i] + word[i + 1 :] for i in range(len(word))}
-        forms |= {word[:i] + (s,) + word[i + cut :] for s in range(symbols) for cut in (0, 1) for i in range(len(word) + 1 - cut)}
-        mine = keys[owners == k]
-        assert own[k] in mine
-        assert len(set(mine.tolist())) == len(mine) == len(forms)
+    reduced = ["".join(str(x) for x in spelling_variants.mix(word.astype(np.uint64)) % np.uint64(symbols)) for word in words]
+    handed = [Counter(keys[owners == k].tolist()) for k in range(len(words))]
+    for i, a in enumerate(reduced):
+        assert max(handed[i].values()) == 1
+        for j, b in enumerate(reduced):
+            assert (own[i] == own[j]) == (a == b)
+            assert handed[i][own[j]] + handed[j][own[i]] == one_edit(a, b)
 
 
 def repeats_by_brute_force(documents: list[tuple], width: int) -> Counter:
