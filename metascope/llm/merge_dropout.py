@@ -7,8 +7,9 @@ its copy and the segment's place. So one seed gives one segmentation on every ma
 splits anew wherever it stands. Characters
 that the model lacks, and its own mark for spaces, become byte pieces; so decoding returns every text.
 
-Work is shared without limiting the outcomes: equal segments of a batch with the same skipped merges are
-encoded once. All start with none skipped; those with a skip among the merges applied go on to the next turn.
+Work is shared without limiting the outcomes. Equal segments of a batch are one state, which is merged once for
+all of them; where some skip a merge that others apply, the state parts in two. States with equally many
+symbols are merged side by side, the longest first.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ from metascope.llm.textarrays import mix
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-#: Segments up to this many symbols are merged side by side; longer ones one by one with a heap. A segment
-#: of n symbols has less than 3 n merges to apply or skip, which must fit into the 64 bits of a mask.
+#: Segments up to this many symbols are merged side by side; longer ones one by one with a heap.
 SHORT = 20
 SLICE_CHARS = 1 << 21
 _SPACE_MARK = "▁"
@@ -91,40 +91,86 @@ def _candidates(model: PieceModel, left, right):
     return np.where(known, model.ranks[at], _NONE), model.merged[at]
 
 
-def _merge_short(model: PieceModel, ids: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge all rows of ids (segments, symbols; padded with -1) side by side.
+def _without_column(table: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """All rows without one item each."""
+    stays = np.ones(table.shape, bool)
+    stays[np.arange(len(table)), column] = False
+    return table[stays].reshape(len(table), table.shape[1] - 1)
 
-    Bit k of skips: the k-th merge chosen is skipped. Also returns how many were chosen in each row.
+
+def _merge_short(model: PieceModel, tables: dict[int, np.ndarray], state: np.ndarray, width: np.ndarray, salt: np.ndarray, dropout: float):
+    """Merge many short segments at once.
+
+    tables: for each number of symbols, the different segments (rows) that have so many; segment i is row
+    state[i] of tables[width[i]]. Returns pieces, end to end for each outcome, their number in each, and the
+    outcome of each segment.
     """
-    width, chosen = ids.shape[1], np.zeros(len(ids), np.int64)
-    if width < 2 or not len(ids):
-        return ids, chosen
-    rank, new = _candidates(model, ids[:, :-1], ids[:, 1:])
-    done, rows, column = ids.copy(), np.arange(len(ids)), np.arange(width)[None, :]
-    turn = 0
-    while True:
-        best = rank.argmin(1)
-        open_ = rank[np.arange(len(rank)), best] < _NONE
-        done[rows[~open_]], chosen[rows[~open_]] = ids[~open_], turn
-        if not open_.any():
-            return done, chosen
-        ids, rank, new, skips, rows, best = (x[open_] for x in (ids, rank, new, skips, rows, best))
-        skipped = (skips >> np.uint64(turn) & np.uint64(1)).astype(bool)
-        rank[skipped, best[skipped]] = _NONE
-        go = np.flatnonzero(~skipped)
-        ids[go, best[go]] = new[go, best[go]]
-        source = np.minimum(column + (column > np.where(skipped, width, best)[:, None]), width - 1)
-        ids = np.take_along_axis(ids, source, 1)
-        ids[go, -1] = -1
-        # The pair at best is gone: pairs after it move up, and those beside the new piece are looked up.
-        source = np.minimum(source[:, :-1], width - 2)
-        rank, new = np.take_along_axis(rank, source, 1), np.take_along_axis(new, source, 1)
-        rank[go, -1] = _NONE
-        for at in (best[go] - 1, best[go]):
-            inside = (at >= 0) & (at < width - 1)
-            row, spot = go[inside], at[inside]
-            rank[row, spot], new[row, spot] = _candidates(model, ids[row, spot], ids[row, spot + 1])
-        turn += 1
+    outcome, skips, turn = np.zeros(len(state), np.int64), np.zeros(len(state), np.int64), np.zeros(len(state), np.int64)
+    skip = _next_skip(turn, salt, skips, dropout)
+    pieces, sizes, found = [], [], 0
+    ids, rank, new, arrived = np.zeros((0, SHORT + 1), np.int64), *(np.zeros((0, SHORT), np.int64),) * 2, np.zeros(0, np.int64)
+    for symbols in range(max(tables, default=0), 0, -1):
+        fresh = tables.get(symbols, np.zeros((0, symbols), np.int64))
+        ranks, news = _candidates(model, fresh[:, :-1], fresh[:, 1:])
+        mine = np.flatnonzero(width == symbols)
+        state[mine] += len(ids)
+        mine = np.concatenate([arrived, mine])
+        if len(ids):
+            ids, rank, new = np.concatenate([ids, fresh]), np.concatenate([rank, ranks]), np.concatenate([new, news])
+        else:
+            ids, rank, new = fresh, ranks, news
+        shorter, arrived, count = [], [], 0
+        while len(ids):
+            rows = np.arange(len(ids))
+            best = rank.argmin(1) if symbols > 1 else np.zeros(len(ids), np.int64)
+            open_ = rank[rows, best] < _NONE if symbols > 1 else np.zeros(len(ids), bool)
+            # A state without merges left is the outcome of all its segments.
+            number = np.cumsum(~open_) - 1 + found
+            pieces.append(ids[~open_].ravel())
+            sizes.append(np.full(len(ids) - open_.sum(), symbols))
+            found += len(sizes[-1])
+            own = state[mine]
+            going = open_[own]
+            outcome[mine[~going]] = number[own[~going]]
+            if not open_.any():
+                break
+            mine, own = mine[going], own[going]
+            skipping = skip[mine] == turn[mine]
+            turn[mine] += 1
+
+            on, onto = np.zeros(len(ids), bool), mine[~skipping]
+            on[own[~skipping]] = True
+            state[onto] = (np.cumsum(on) - 1 + count)[own[~skipping]]
+            arrived.append(onto)
+            shorter.append(_merged(model, ids[on], rank[on], new[on], best[on]))
+            count += len(shorter[-1][0])
+
+            stay = np.zeros(len(ids), bool)
+            stay[own[skipping]] = True
+            mine = mine[skipping]
+            state[mine] = (np.cumsum(stay) - 1)[own[skipping]]
+            skips[mine] += 1
+            skip[mine] = _next_skip(turn[mine], salt[mine], skips[mine], dropout)
+            ids, rank, new, best = ids[stay], rank[stay], new[stay], best[stay]
+            rank[np.arange(len(ids)), best] = _NONE
+        ids = ids[:0]
+        if shorter:
+            ids, rank, new = (np.concatenate(x) for x in zip(*shorter, strict=True))
+        arrived = np.concatenate(arrived) if arrived else np.zeros(0, np.int64)
+    return pieces, sizes, outcome
+
+
+def _merged(model: PieceModel, ids: np.ndarray, rank: np.ndarray, new: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ids after merging the pair at `best`, and the candidates that they then have."""
+    rows = np.arange(len(ids))
+    ids[rows, best] = new[rows, best]
+    ids = _without_column(ids, best + 1)
+    rank, new = _without_column(rank, best), _without_column(new, best)
+    for at in (best - 1, best):
+        row = np.flatnonzero((at >= 0) & (at < rank.shape[1]))
+        spot = at[row]
+        rank[row, spot], new[row, spot] = _candidates(model, ids[row, spot], ids[row, spot + 1])
+    return ids, rank, new
 
 
 @lru_cache(maxsize=1)
@@ -181,11 +227,14 @@ def _gather(edges: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(edges[chosen] - np.cumsum(length) + length, length) + np.arange(length.sum()), length
 
 
-def _next_skip(after: np.ndarray, salt: np.ndarray, turn: int, dropout: float) -> np.ndarray:
-    """Number of the next merge that is skipped, from `after` on, when each is with the chance `dropout`."""
+def _next_skip(after: np.ndarray, salt: np.ndarray, skips: np.ndarray, dropout: float) -> np.ndarray:
+    """Number of the next merge that is skipped, from `after` on, when each is with the chance `dropout`.
+
+    skips: how many were skipped before.
+    """
     if not dropout:
-        return np.full(len(after), 64)
-    chance = ((mix(salt + np.uint64((turn + 1) * _STEP & _MASK)) >> np.uint64(11)).astype(np.float64) + 1) / 2**53
+        return np.full(len(after), -1)
+    chance = ((mix(salt + (skips + 1).astype(np.uint64) * np.uint64(_STEP)) >> np.uint64(11)).astype(np.float64) + 1) / 2**53
     with np.errstate(divide="ignore"):
         return after + np.minimum(np.log(chance) / np.log1p(-dropout), 64).astype(np.int64)
 
@@ -225,33 +274,16 @@ def encode_texts(model: PieceModel, texts: list[str], salts: np.ndarray, dropout
     own = mix(salts.astype(np.uint64) ^ mix(np.full(len(texts), seed % 2**64, np.uint64) + np.uint64(_STEP)))
     salt = mix(np.repeat(own, segments) + number.astype(np.uint64) * np.uint64(_STEP))
 
-    pieces, sizes = [], []
     outcome = np.zeros(len(first), np.int64)
-    skips, found, turn = np.zeros(len(first), np.uint64), 0, 0
-    todo = np.flatnonzero(length <= SHORT)
-    skip = np.zeros(len(first), np.int64)
-    skip[todo] = _next_skip(skip[todo], salt[todo], turn, dropout)
-    while len(todo):
-        _, at, same = np.unique(keys[todo] + mix(skips[todo]), return_index=True, return_inverse=True)
-        at = todo[at]
-        chosen, place, low = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64), 0
-        for width in (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, SHORT):
-            mine = np.flatnonzero((length[at] > low) & (length[at] <= width))
-            low = width
-            for part in np.array_split(mine, len(mine) // 50_000 + 1):
-                column, which = np.arange(width), at[part]
-                table = np.where(column < length[which, None], ids[np.minimum(first[which, None] + column, len(ids) - 1)], -1)
-                table, chosen[part] = _merge_short(model, table, skips[which])
-                used = table >= 0
-                pieces.append(table[used])
-                sizes.append(used.sum(1))
-                place[part] = found + np.arange(len(part))
-                found += len(part)
-        outcome[todo] = place[same]
-        todo = todo[skip[todo] < chosen[same]]
-        skips[todo] |= np.uint64(1) << skip[todo].astype(np.uint64)
-        turn += 1
-        skip[todo] = _next_skip(skip[todo] + 1, salt[todo], turn, dropout)
+    short = np.flatnonzero(length <= SHORT)
+    _, at, same = np.unique(keys[short], return_index=True, return_inverse=True)
+    at, tables, state = short[at], {}, np.zeros(len(at), np.int64)
+    for width in np.unique(length[at]).tolist():
+        mine = np.flatnonzero(length[at] == width)
+        state[mine] = np.arange(len(mine))
+        tables[width] = ids[first[at[mine], None] + np.arange(width)]
+    pieces, sizes, outcome[short] = _merge_short(model, tables, state[same], length[short], salt[short], dropout)
+    found = sum(map(len, sizes))
 
     limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
     long = np.flatnonzero(length > SHORT)
