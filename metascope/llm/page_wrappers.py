@@ -3,11 +3,14 @@
 A page becomes a tree of its block elements. Pages of a host are aligned one after the other: elements
 on which they agree stay, others become optional, neighbours of the same shape become one repeated
 group, and texts that differ become slots. The result is a regular expression without alternatives, the
-host's wrapper. It tells the page's own text from what the template prints: a text that several different
+host's wrapper. It tells the page's own text from what may be the template's: a text that several different
 pages have at the same place, and no page has another one there.
 
-The main text is what stands in the slots of the article: inside `article` or `main` where the host has
-them, and nowhere in menus, headers, footers, sidebars, notices, adverts, forms or reader comments.
+The main text is the article: inside `article` or `main` where the page has them, and nowhere in menus,
+headers, footers, sidebars, notices, adverts, forms or reader comments. Articles may share headings and
+sentences, so a text inside one is the template's only if the template also prints it outside of articles.
+Where no element marks the article, shared texts count as the template's unless they are part of the page's
+own text: headings over it, and what stands between two pieces of it.
 Character references are decoded, white space within a block becomes one space, and blocks are joined by
 line breaks. A null or empty page has an empty text.
 """
@@ -52,6 +55,7 @@ _OTHER_NAMES = re.compile(
     r"widgets?|banner|notice|consent|policy|popup|modal|overlay|signup|block|slot|unit|thread|template|top|bottom|left|right|primary|secondary|main|to))*[-_]*(?= |$)"
 )
 _COMMENTS = re.compile(r"[. _-](?:comments?|respond|replies|disqus)(?=$|[ _-])")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _MAIN_TAGS = ("article", "main", "body")
 
 #: Different pages of a host that print a text before it counts as the template's. Copies of a page count once.
@@ -74,6 +78,8 @@ def page_tree(html: str) -> list:
                 _add_text(stack[-1], unescape(text))
             continue
         tag = tag.lower()
+        if tag == "wbr":
+            continue
         if tag in _EMPTY:
             _add_text(stack[-1], " ")
         elif tag in _BLOCKS and closing:
@@ -195,21 +201,33 @@ def _has(nodes: list, tags: tuple[str, ...], free: bool = False) -> bool:
     return any(symbol != "#" and (symbol.partition(".")[0] in tags or (not (free and _is_other(symbol)) and _has(inner, tags, free))) for symbol, _, inner in nodes)
 
 
-def main_text(page: list, wrapper: list) -> str:
-    """The page's own text where its wrapper has the article.
+def printed_outside(wrapper: list) -> frozenset[str]:
+    """Texts that a host's template prints outside of articles."""
+    found = set()
+    for symbol, _, inner in wrapper:
+        if symbol != "#":
+            found |= printed_outside(inner) if symbol.partition(".")[0] not in ("article", "main") else set()
+        elif inner and len(inner) > TEMPLATE_PAGES:
+            found.add(inner[0])
+    return frozenset(found)
+
+
+def main_text(page: list, wrapper: list, outside: frozenset[str] = frozenset()) -> str:
+    """The text of the page's article. outside: what `printed_outside` finds in the wrapper.
 
     The name of an element doesn't count if it holds the body or main element, or articles while there are
     none outside such elements. Lists of related posts hold articles too, and reader comments can be articles.
     """
-    blocks: list[str] = []
+    # Text, whether the template may print it, the tag around it and a number for the element around that.
+    blocks: list[tuple[str, bool, str, int]] = []
     has_article = _has(page, ("article", "main"))
 
     def constants(nodes: list) -> set[str]:
-        """Texts that the template prints at this place."""
+        """Texts that the template may print at this place."""
         own = {inner[0] for symbol, _, inner in nodes if symbol == "#" and inner and len(inner) > TEMPLATE_PAGES}
         return own | {text for symbol, _, inner in nodes if not symbol for text in constants(inner)}
 
-    def walk(nodes: list, known: list, inside: bool, has_free: bool) -> None:
+    def walk(nodes: list, known: list, inside: bool, has_free: bool, around: str, parent: int) -> None:
         has_free = has_free or (has_article and _has(nodes, ("article",), free=True))
         fixed = constants(known)
         places: dict[str, list] = {}
@@ -218,8 +236,8 @@ def main_text(page: list, wrapper: list) -> str:
                 places.setdefault(symbol, []).extend(inner)
         for symbol, _, inner in nodes:
             if symbol == "#":
-                if inside and inner not in fixed:
-                    blocks.append(inner)
+                if inside:
+                    blocks.append((inner, inner in fixed, around, parent))
                 continue
             tag = symbol.partition(".")[0]
             if _is_named_other(symbol):
@@ -227,10 +245,21 @@ def main_text(page: list, wrapper: list) -> str:
             else:
                 left_out = tag in _OTHER_TAGS and not (inside and has_article and tag == "header")
             if not left_out:
-                walk(inner, places.get(symbol, []), inside or tag in ("article", "main"), has_free)
+                walk(inner, places.get(symbol, []), inside or tag in ("article", "main"), has_free, tag, id(nodes))
 
-    walk(page, wrapper, not has_article, False)
-    return "\n".join(blocks)
+    walk(page, wrapper, not has_article, False, "", 0)
+    if has_article:
+        return "\n".join(text for text, shared, _, _ in blocks if not (shared and text in outside))
+    first, last = {}, {}
+    for at, (_, shared, _, parent) in enumerate(blocks):
+        if not shared:
+            first.setdefault(parent, at)
+            last[parent] = at
+
+    def belongs(at: int, around: str, parent: int) -> bool:
+        return at < last.get(parent, -1) and (at > first[parent] or around in _HEADINGS)
+
+    return "\n".join(text for at, (text, shared, around, parent) in enumerate(blocks) if not shared or belongs(at, around, parent))
 
 
 def _without_groups(nodes: list) -> Iterator[list]:
@@ -280,9 +309,13 @@ def extract_pages(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of each page."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = lru_cache(64)(json.loads)
+        @lru_cache(64)
+        def read(text: str) -> tuple[list, frozenset[str]]:
+            wrapper = json.loads(text)
+            return wrapper, printed_outside(wrapper)
+
         for batch in batches:
-            texts = [main_text(page_tree(html), read(wrapper or "[]")) if html else "" for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist(), strict=True)]
+            texts = [main_text(page_tree(html), *read(wrapper or "[]")) if html else "" for html, wrapper in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist(), strict=True)]
             columns = [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

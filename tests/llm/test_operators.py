@@ -287,13 +287,13 @@ def test_main_text_of_pages(spark):
         '<html><head><title>T</title></head><body><nav><a>Menu</a></nav>{ad}<article><h1>Head {n}</h1><p>One &amp; <b>two</b>\n {n}<br>x<p>Last &lt;{n}&gt;</p>'
         '<script>"</p>"</script><div class="comments"><p>me too</p></div></article><aside>side</aside><footer>foot</footer></body></html>'
     )
-    plain = "<body><div><h2>Printed everywhere</h2><p>Only here {n}</p></div></body>"
+    plain = "<body><div><p>Printed everywhere</p><h2>Shared heading</h2><p>Only here {n}</p></div></body>"
     rows = [(n, "https://a.example/1", page.format(n=n, ad='<div class="ad">buy</div>' if n % 2 else "")) for n in range(6)]
     rows += [(n, "https://b.example/1", plain.format(n=n)) for n in range(6, 9)] + [(9, None, None), (10, "bad url", ""), (11, None, "<p>open <<b")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {row["page_id"]: row for row in page_wrappers.extract_pages(pages, page_wrappers.infer_wrappers(pages)).collect()}
     assert all(found[n]["text"] == f"Head {n}\nOne & two {n} x\nLast <{n}>" for n in range(6))
-    assert all(found[n]["text"] == f"Only here {n}" for n in range(6, 9)) and found[9]["text"] == found[10]["text"] == ""
+    assert all(found[n]["text"] == f"Shared heading\nOnly here {n}" for n in range(6, 9)) and found[9]["text"] == found[10]["text"] == ""
     assert len(found) == 12 and found[0]["n_chars"] == len(found[0]["text"])
 
 
@@ -307,15 +307,30 @@ def texts_of_pages(spark, rows: list[tuple[str, str]]) -> list[str]:
 
 def test_text_of_a_single_page_is_no_template_text(spark):
     alone, copied = "<body><div><h1>Title</h1><p>Text</p></div></body>", "<body><div><h1>Copy</h1><p>Same</p></div></body>"
-    many = [f"<body><div><h2>Printed everywhere</h2><p>Only here {n}</p>{'<blockquote>Quoted once</blockquote>' * (n == 2)}</div></body>" for n in range(5)]
+    many = [f"<body><div><pre>Printed everywhere</pre><p>Only here {n}</p>{'<blockquote>Quoted once</blockquote>' * (n == 2)}</div></body>" for n in range(5)]
     found = texts_of_pages(spark, [("one.example", alone), *[("copies.example", copied)] * 4, *[("many.example", body) for body in many]])
     assert found[:5] == ["Title\nText"] + ["Copy\nSame"] * 4
     assert found[5:] == [f"Only here {n}" + "\nQuoted once" * (n == 2) for n in range(5)]
 
 
 def test_template_text_inside_articles(spark):
-    body = "<body><article><h1>Head {n}</h1><p>Own {n}</p><div class='x'>Read more on our site</div><h2>Thanks for reading</h2></article></body>"
-    assert texts_of_pages(spark, [("a.example", body.format(n=n)) for n in range(4)]) == [f"Head {n}\nOwn {n}" for n in range(4)]
+    # The same made-up line stands in every article; only one of the hosts also prints it elsewhere.
+    article = "<article><h1>Head {n}</h1><p>Own {n}</p><div class='x'>Read more on our site</div><h2>Conclusion</h2><p>Shared end</p></article>"
+    hosts = [("a.example", f"<body>{article}<div class='y'>Read more on our site</div></body>"), ("b.example", f"<body>{article}</body>")]
+    found = texts_of_pages(spark, [(host, body.format(n=n)) for host, body in hosts for n in range(5)])
+    assert found[:5] == [f"Head {n}\nOwn {n}\nConclusion\nShared end" for n in range(5)]
+    assert found[5:] == [f"Head {n}\nOwn {n}\nRead more on our site\nConclusion\nShared end" for n in range(5)]
+
+
+def test_shared_parts_of_unmarked_articles(spark):
+    body = "<body><pre>Our site</pre><h1>Dish {n}</h1><p>Cut su<wbr>per {n}</p><h2>Conclusion</h2><pre>Enjoy.</pre><p>Eat {n}</p><pre>Come back soon</pre></body>"
+    assert texts_of_pages(spark, [("a.example", body.format(n=n)) for n in range(5)]) == [f"Dish {n}\nCut super {n}\nConclusion\nEnjoy.\nEat {n}" for n in range(5)]
+
+
+def test_very_long_page(spark):
+    paragraphs = [f"Line {k}" for k in range(30_000)]
+    body = "<body><article>" + "".join(f"<p>{text}</p>" for text in paragraphs) + "</article></body>"
+    assert texts_of_pages(spark, [("a.example", body)]) == ["\n".join(paragraphs)]
 
 
 def test_names_of_elements_around_the_main_text(spark):
