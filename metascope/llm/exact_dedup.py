@@ -4,14 +4,19 @@ Each distinct text has one index entry under its 64-bit key. Entries are found b
 text, so texts that only collide in their key are told apart byte by byte and follow each other in the
 bucket. A directory over the first bits of the keys says which bucket an entry lies in: it starts with
 one bucket and doubles, splitting the buckets that hold more than `capacity` entries. Index files hold
-the entries by range of buckets; each document then looks up its entry. Everything runs on DataFrame
-functions. Copies are combined before they are shuffled, so a text that fills a third of a table costs
-no single task.
+the entries by range of buckets.
+
+A document is looked up the same way: the first bits of its key name a slot of the directory, the slot its
+bucket, and there the entry in the chain of its key whose text has the same digest. Everything runs on
+DataFrame functions. Copies are combined before they are shuffled, so a text that fills a third of a table
+costs no single task. A null text counts as empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metascope.llm.corpus import read_corpus
@@ -22,6 +27,19 @@ CAPACITY = 100_000
 MAX_DEPTH = 14
 
 
+@dataclass
+class TextIndex:
+    """directory: slot, bucket; entries: bucket, key, text_sha256, keep_id (the largest doc_id of the text) and group_size."""
+
+    directory: DataFrame
+    entries: DataFrame
+
+
+def _slot(key: Column) -> Column:
+    """The slot of the directory that a key belongs to: its first bits."""
+    return F.shiftrightunsigned(key, 64 - MAX_DEPTH)
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     return documents.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("key"))
@@ -42,37 +60,42 @@ def bucket_directory(entries: DataFrame, capacity: int = CAPACITY, max_depth: in
     return found.select("slot", F.expr(f"shiftleft(shiftright(slot, {max_depth} - depth), {max_depth} - depth)").alias("bucket"))
 
 
-def build_index(documents: DataFrame, path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Write the index of all distinct texts to `path`, a new folder, and return it.
-
-    Columns: bucket, key, text_sha256, keep_id (the largest doc_id of the text) and group_size.
-    """
+def build_index(documents: DataFrame, path: str, capacity: int = CAPACITY) -> TextIndex:
+    """Write the index of all distinct texts to `path`, a new folder, and return it."""
     spark = documents.sparkSession
     chains = _keyed(documents).groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     entries = chains.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     entries.write.parquet(f"{path}/entries")
     entries = spark.read.parquet(f"{path}/entries")
-    slot = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    placed = entries.join(F.broadcast(bucket_directory(entries, capacity)), slot == F.col("slot"))
-    placed = placed.select("bucket", "key", "text_sha256", "keep_id", "group_size")
+    bucket_directory(entries, capacity).write.parquet(f"{path}/directory")
+    directory = spark.read.parquet(f"{path}/directory")
+    placed = entries.withColumn("slot", _slot(F.col("key"))).join(F.broadcast(directory), "slot").drop("slot")
     placed.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key").write.parquet(f"{path}/buckets")
-    return spark.read.parquet(f"{path}/buckets")
+    return TextIndex(directory, spark.read.parquet(f"{path}/buckets"))
+
+
+def _looked_up(rows: DataFrame, index: TextIndex, condition: Column | bool = True) -> DataFrame:
+    """Rows with the entry of their text, where it meets the condition. `text` is a struct of key and text_sha256."""
+    slots = rows.withColumn("slot", _slot(F.col("text.key"))).join(F.broadcast(index.directory), "slot").drop("slot")
+    same = (F.col("text.key") == F.col("key")) & (F.col("text.text_sha256") == F.col("text_sha256"))
+    return slots.withColumnRenamed("bucket", "place").join(index.entries, (F.col("place") == F.col("bucket")) & same & condition)
 
 
-def find_duplicates(documents: DataFrame, index: DataFrame) -> DataFrame:
-    """doc_id, keep_id, group_size, kept and text_sha256 of each document. A null text counts as empty."""
-    probes = _keyed(documents).select("doc_id", "key", F.sha2("text", 256).alias("text_sha256"))
-    found = probes.join(index.drop("bucket"), ["key", "text_sha256"])
-    return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+def find_duplicates(documents: DataFrame, index: TextIndex) -> DataFrame:
+    """doc_id, keep_id, group_size, kept and text_sha256 of each document."""
+    probes = _keyed(documents).select("doc_id", F.struct("key", F.sha2("text", 256).alias("text_sha256")).alias("text"))
+    kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
+    return _looked_up(probes, index).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
 def distinct_documents(documents: DataFrame) -> DataFrame:
     """One row of each text, that with the largest doc_id, with all columns. Of rows that repeat, one stays."""
     index = build_index(documents, run_folder(scratch_path(documents.sparkSession, "exact_dedup")))
-    which = F.struct(F.col("doc_id").cast("long").alias("id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    rows = documents.select(which.alias("which"), F.struct("*").alias("row"))
-    kept = index.select(F.struct(F.col("keep_id").alias("id"), "text_sha256").alias("which"))
-    return rows.join(kept, "which").dropDuplicates(["which"]).select("row.*")
+    text = F.coalesce("text", F.lit(""))
+    which = F.struct(F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), which.alias("text"), F.struct("*").alias("row"))
+    kept = _looked_up(rows, index, F.col("id").eqNullSafe(F.col("keep_id")))
+    return kept.dropDuplicates(["key", "text_sha256"]).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

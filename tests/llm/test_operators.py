@@ -133,6 +133,12 @@ def test_exact_duplicates(documents, texts, scratch_dir, capacity):
         assert (row["keep_id"], row["group_size"], row["kept"]) == (max(own), len(own), i == max(own))
         assert row["text_sha256"] == hashlib.sha256((texts[i] or "").encode()).hexdigest()
     assert exact_dedup.distinct_documents(documents).count() == len(groups)
+    # A directory that sends one slot to a wrong bucket loses the texts there, and no others.
+    slot = index.entries.selectExpr(f"shiftrightunsigned(key, {64 - exact_dedup.MAX_DEPTH}) AS slot").first()["slot"]
+    wrong = index.directory.selectExpr("slot", f"if(slot = {slot}, -1, bucket) AS bucket")
+    lost = documents.selectExpr("doc_id", f"shiftrightunsigned(xxhash64(coalesce(text, '')), {64 - exact_dedup.MAX_DEPTH}) AS slot").where(f"slot != {slot}")
+    found = exact_dedup.find_duplicates(documents, exact_dedup.TextIndex(wrong, index.entries))
+    assert set(by_id(found)) == set(by_id(lost)) != set(texts)
 
 
 def test_mix_comes_near_its_targets(documents, texts):
