@@ -305,18 +305,23 @@ def decode_pieces(model: PieceModel, pieces: np.ndarray, counts: np.ndarray) ->
     return [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def encode_documents(documents: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = 0, copy: str | None = None) -> DataFrame:
+def encode_documents(documents: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """doc_id, n_pieces, pieces (ids) and lossless (decoding them gives the text) of each document.
 
     A null or empty text has the one piece of the space that the model puts before every text. The
-    driver reads the model; its tables, a few megabytes, go to the tasks. copy: the column that numbers the
-    copies of a document, each of which is split in its own way.
+    driver reads the model; its tables, a few megabytes, go to the tasks. Rows of one doc_id that follow each
+    other are copies of a document, each of which is split in its own way.
     """
     model = documents.sparkSession.sparkContext.broadcast(load_model(model_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, copy = None, 0
         for batch in batches:
-            salts = batch["salt"].to_numpy(zero_copy_only=False)
+            numbers = []
+            for doc_id in batch["doc_id"].to_pylist():
+                last, copy = doc_id, copy + 1 if doc_id == last else 0
+                numbers.append(copy)
+            salts = batch["salt"].to_numpy(zero_copy_only=False).astype(np.uint64) + np.array(numbers, np.uint64) * np.uint64(_STEP)
             texts = [text or "" for text in batch["text"].to_pylist()]
             ends = np.cumsum([len(text) + 1 for text in texts])
             for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // SLICE_CHARS)) + 1):
@@ -329,7 +334,7 @@ def encode_documents(documents: DataFrame, model_path: str, dropout: float = DRO
                     yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_pieces", "pieces", "lossless"])
 
     schema = "doc_id long, n_pieces long, pieces array<int>, lossless boolean"
-    salt = F.xxhash64(F.col("doc_id").cast("long"), F.col(copy) if copy else F.lit(1))
+    salt = F.xxhash64(F.col("doc_id").cast("long"), F.lit(1))
     return documents.select(F.col("doc_id").cast("long"), "text", salt.alias("salt")).mapInArrow(encode, schema)
 
 

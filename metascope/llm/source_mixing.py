@@ -10,7 +10,7 @@ shuffled; null texts have size 0 and documents without a source form a source of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metascope.llm.corpus import read_corpus
@@ -51,23 +51,35 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     return sources.select("source", "source_size", F.least("most", F.col("weight") * F.lit(float(share))).cast("double").alias("target"))
 
 
-def _quotas(shards: DataFrame, block_words: int) -> DataFrame:
-    """Adds `blocks`: the quota of each shard when blocks for all targets go to the highest bids.
+def apportion(shards: DataFrame, block_words: int, at_once: int = 30) -> DataFrame:
+    """Adds `blocks`: the quota of each shard when blocks for all votes go to the highest bids.
 
-    Rounding target / block gives each shard its quota but for the few blocks by which the sum is off;
-    these are taken from the lowest of the winning bids or given to the highest of the losing ones.
+    The quotas are votes / divisor, rounded, for a divisor at which they add up to all blocks. Each pass over the
+    shards adds them up for `at_once` divisors and goes on between the two that enclose the right one. Only
+    where equal bids compete for the last blocks does no divisor fit; a hash then chooses among them.
     """
-    shards = checkpointed(shards.withColumn("blocks", F.floor(F.col("votes") / block_words + 0.5)))
-    given, votes = shards.agg(F.sum("blocks"), F.sum("votes")).first()
-    off = (given or 0) - round((votes or 0) / block_words)
-    if off == 0:
+    shards = checkpointed(shards)
+    count, votes, most = shards.agg(F.count("*"), F.sum("votes"), F.max("votes")).first()
+    wanted = round((votes or 0) / block_words)
+    if not wanted:
+        return shards.withColumn("blocks", F.lit(0).cast("long"))
+
+    def rounded(divisor: float) -> Column:
+        return F.floor(F.col("votes") / F.lit(divisor) + 0.5)
+
+    low, high, given = votes / (wanted + count), 2.0 * most + 1, 0
+    while given < wanted and high - low > 1e-13 * high:
+        divisors = [low * (high / low) ** (k / at_once) for k in range(at_once)] + [high]
+        sums = shards.agg(*(F.sum(rounded(divisor)).alias(str(k)) for k, divisor in enumerate(divisors))).first()
+        first = next(k for k, total in enumerate(sums) if total <= wanted)
+        low, high, given = divisors[max(first - 1, 0)], divisors[first], sums[first]
+    shards = shards.withColumn("blocks", rounded(high))
+    if given == wanted:
         return shards
-    bid = F.col("votes") / (2 * F.col("blocks") + (-1 if off > 0 else 1))
-    rest = shards.where("blocks > 0") if off > 0 else shards
-    moved = rest.orderBy(bid if off > 0 else bid.desc(), F.xxhash64("source", "shard")).limit(abs(off))
-    moved = moved.select(F.col("source").alias("s"), F.col("shard").alias("h"), F.lit(-1 if off > 0 else 1).alias("change"))
-    joined = shards.join(moved, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("h")), "left")
-    return joined.select(*shards.drop("blocks").columns, (F.col("blocks") + F.coalesce("change", F.lit(0))).alias("blocks"))
+    bids = shards.orderBy((F.col("votes") / (2 * F.col("blocks") + 1)).desc(), F.xxhash64("source", "shard")).limit(wanted - given)
+    won = bids.select(F.col("source").alias("s"), F.col("shard").alias("h"), F.lit(1).alias("won"))
+    joined = shards.join(won, F.col("source").eqNullSafe(F.col("s")) & (F.col("shard") == F.col("h")), "left")
+    return joined.select(*shards.drop("blocks").columns, (F.col("blocks") + F.coalesce("won", F.lit(0))).alias("blocks"))
 
 
 def _laid_out(documents: DataFrame, seed: int, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -83,7 +95,7 @@ def _laid_out(documents: DataFrame, seed: int, block_words: int = BLOCK_WORDS, s
     placed = placed.select("doc_id", "size", "source", "source_size", "target", shard.alias("shard"))
     shards = placed.groupBy("source", "shard", "source_size", "target").agg(F.sum("size").alias("shard_size"))
     shards = shards.withColumn("votes", F.coalesce(F.col("target") * F.col("shard_size") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
-    quotas = _quotas(shards.drop("source_size", "target"), block_words).select(F.col("source").alias("s"), F.col("shard").alias("h"), "shard_size", "blocks")
+    quotas = apportion(shards.drop("source_size", "target"), block_words).select(F.col("source").alias("s"), F.col("shard").alias("h"), "shard_size", "blocks")
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     laid = placed.withColumn("start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     by_size = Window.partitionBy("source", "shard").orderBy("size", F.xxhash64(F.lit(seed + 2), "doc_id"), "doc_id")
@@ -101,13 +113,13 @@ def mix_documents(documents: DataFrame, seed: int = 0, block_words: int = BLOCK_
     return laid.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("rounds") + rest).cast("long").alias("taken"))
 
 
-def mixed_documents(documents: DataFrame, seed: int = 0, copy: str | None = None) -> DataFrame:
+def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     """The documents of the mix with all their columns, each in whole copies.
 
     The wanted share of a shard's words is the rate at which every document of it enters, long or short.
     Going through a shard by size from a seeded start, a document gets a copy whenever the sum of rates
     passes a whole number, so documents of all sizes are drawn evenly. Rows that share a doc_id, or have
-    none, share their copies by a hash of the text. copy: name of a further column that numbers the copies.
+    none, share their copies by a hash of the text. Copies of a row follow each other.
     """
     laid = _laid_out(documents, seed).where("size > 0")
     laid = laid.withColumn("begin", F.expr(f"pmod(xxhash64({seed + 3}, source, shard), shard_size)"))
@@ -118,8 +130,7 @@ def mixed_documents(documents: DataFrame, seed: int = 0, copy: str | None = None
     draw = F.when(F.col("sharing") > 1, F.pmod(F.xxhash64(F.lit(seed + 4), "row.text"), F.col("sharing"))).otherwise(0)
     times = F.when(F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D]")) > 0, F.floor((F.col("copies") + draw) / F.col("sharing"))).otherwise(0)
     drawn = rows.join(taken, "which").select("row", times.cast("int").alias("times")).where("times > 0")
-    copies = drawn.select("row", F.explode(F.expr("sequence(1, times)")).alias("number"))
-    return copies.select("row.*", *([F.col("number").alias(copy)] if copy else []))
+    return drawn.select("row", F.explode(F.expr("sequence(1, times)"))).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

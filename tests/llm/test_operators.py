@@ -151,12 +151,30 @@ def test_mix_comes_near_its_targets(documents, texts):
     total = sum(row["size"] for row in found.values())
     weights = {0: 1, 1: 2, 3: 3, 2: 1}  # a, b, é, null
     assert sum(own[0]["target"] for own in sources.values()) == pytest.approx(total)
+    most = {source: 3 * own[0]["source_size"] for source, own in sources.items()}
+    targets: dict[int, float] = {}
+    while len(targets) < len(most):  # What is above its limit stops there; the others share the rest.
+        open_ = {source: weights[source] for source in most if source not in targets}
+        share = (total - sum(targets.values())) / sum(open_.values())
+        full = {source: most[source] for source in open_ if open_[source] * share > most[source]}
+        targets |= full or {source: weight * share for source, weight in open_.items()}
     for source, own in sources.items():
         assert own[0]["source_size"] == sum(row["size"] for row in own)
-        assert own[0]["target"] == pytest.approx(min(3 * own[0]["source_size"], total * weights[source] / 7), rel=0.35)
+        assert own[0]["target"] == pytest.approx(targets[source])
         assert sum(row["taken"] for row in own) == pytest.approx(own[0]["target"], abs=8 * (2 + own[0]["source_size"] / 500))
 
 
+def test_quotas_go_to_the_highest_bids(spark):
+    rng = random.Random(5)
+    for votes in ([rng.paretovariate(0.6) for _ in range(60)], [rng.random() * 9 for _ in range(80)], [5.0] * 7, [0.0, 0.0], [1e9, 3.0], []):
+        shards = spark.createDataFrame([("s" if n % 2 else None, n, float(own)) for n, own in enumerate(votes)], "source string, shard long, votes double")
+        found = {row["shard"]: row["blocks"] for row in source_mixing.apportion(shards, 8 if sum(votes) < 1e6 else 10**7).collect()}
+        wanted, blocks = round(sum(votes) / (8 if sum(votes) < 1e6 else 10**7)), [0] * len(votes)
+        for _ in range(wanted):
+            blocks[max(range(len(votes)), key=lambda n: votes[n] / (2 * blocks[n] + 1))] += 1
+        assert sorted(found.values()) == sorted(blocks) if votes == [5.0] * 7 else found == dict(enumerate(blocks))
+
+
 def test_long_documents_enter_the_mix_at_their_rate(spark):
     # Source a is so large that less than a quarter of it is wanted.
     sizes = [("a", 40_000)] * 60 + [("a", 300)] * 600 + [("b", 20_000)] * 21 + [("c", 20_000)] * 31
@@ -192,8 +210,8 @@ def test_words_split_anew_wherever_they_stand(spark):
     assert len(one) == 4_000 and len(set(one)) > 20 and one == splits(1, 0)
     for other in (other_seed, other_text):
         assert sum(a != b for a, b in zip(one, other, strict=True)) > 1_000
-    copies = spark.createDataFrame([(1, text, 1), (1, text, 2)], "doc_id long, text string, copy int")
-    found = merge_dropout.encode_documents(copies, merge_dropout.default_model(), copy="copy").collect()
+    copies = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string").coalesce(1)
+    found = merge_dropout.encode_documents(copies, merge_dropout.default_model()).collect()
     assert found[0]["pieces"] != found[1]["pieces"] and all(row["lossless"] for row in found)
 
 
