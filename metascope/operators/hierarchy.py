@@ -292,6 +292,39 @@ def transformations_in_subtree(transformations: DataFrame, directories: DataFram
     return t.join(found, "id_directory", "inner").select("id_transformation", "name", "id_directory", "level")
 
 
+def directory_rollup(directories: DataFrame, transformations: DataFrame) -> DataFrame:
+    """For every folder, the transformations in it, those in it or below it, and the day of their last change.
+
+    Loops of folders count as one folder, which leaves a forest. There each folder adds its total to the
+    folder ``2^k`` levels above it in round ``k``: a total that covers ``2^k`` levels grows to twice as many, so
+    every depth is done in ``log2(depth)`` rounds without a row for each folder and ancestor.
+    """
+    folders = _existing_folders(directories)
+    loops = _checkpoint(directory_cycles(directories).select("id_directory", "cycle_id"))
+    parents = loops.select(F.col("id_directory").alias("id_directory_parent"), F.col("cycle_id").alias("parent_cycle"))
+    day = F.expr("date_from_unix_date(cast(floor(unix_micros(modified_date) / 86400000000) AS int))")  # In UTC, whatever the session's zone.
+    own = transformations.groupBy("id_directory").agg(F.count("*").alias("own_count"), F.max(day).alias("own_change"))
+    placed = folders.join(own, "id_directory", "left").join(loops, "id_directory", "left").join(parents, "id_directory_parent", "left")
+    placed = _checkpoint(placed.select(
+        "id_directory",
+        "directory_name",
+        F.coalesce("own_count", F.lit(0)).alias("own_count"),
+        "own_change",
+        F.coalesce("cycle_id", "id_directory").alias("node"),
+        F.when(F.col("cycle_id").isNull(), F.coalesce("parent_cycle", "id_directory_parent")).alias("above"),
+    ))
+    state = placed.groupBy("node").agg(F.max("above").alias("above"), F.sum("own_count").alias("total"), F.max("own_change").alias("last_change"))
+    state = _checkpoint(state)
+    while not state.where("above IS NOT NULL").isEmpty():
+        below = state.where("above IS NOT NULL").groupBy("above").agg(F.sum("total").alias("more"), F.max("last_change").alias("later"))
+        higher = state.select(F.col("node").alias("above"), F.col("above").alias("next"))
+        joined = state.join(higher, "above", "left").join(below.withColumnRenamed("above", "node"), "node", "left")
+        state = _checkpoint(joined.select(
+            "node", F.col("next").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0))).alias("total"), F.greatest("last_change", "later").alias("last_change")
+        ))
+    return placed.join(state.drop("above"), "node").select("id_directory", "directory_name", "own_count", F.col("total").alias("total_count"), "last_change")
+
+
 def orphan_transformations(transformations: DataFrame, directories: DataFrame) -> DataFrame:
     """Transformations with no folder id, or one naming no folder (0, the root, is present)."""
     t = transformations.select("id_transformation", "name", "id_directory")

@@ -7,6 +7,10 @@ written out: a table with many writers and readers stays one row per writer and
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,10 @@ from metascope.functions.text import upper_text
 from metascope.sources.workspace import checkpointed
 
 
+#: Links that are few enough to be ordered by one task, so that a long chain doesn't take a round for each member.
+FEW_LINKS = 10_000
+
+
 def table_key(name: Column) -> Column:
     """The form in which table names are compared."""
     bare = F.regexp_replace(F.substring_index(name, ".", -1), '"', "")
@@ -55,27 +63,151 @@ def table_change_impact(steps: DataFrame, transformations: DataFrame, table: str
     return affected.join(named, "id_transformation", "left").select("id_transformation", "name", "id_directory", "distance")
 
 
-def transformation_load_order(steps: DataFrame, transformations: DataFrame) -> DataFrame:
-    """The level at which each transformation can run, after all that write a table it reads.
+def _last_levels(links: pd.DataFrame) -> pd.DataFrame:
+    """Levels of the last few transformations; links: id_transformation, table, reads (or else writes it)."""
+    reads, readers, writes, writers = (defaultdict(set) for _ in range(4))
+    for one, table, is_read in links[["id_transformation", "table", "reads"]].itertuples(index=False):
+        (reads if is_read else writes)[one].add(table)
+        (readers if is_read else writers)[table].add(one)
+    levels: dict[int, int] = {}
+    maybe, level = set(reads) | set(writes), 0
+    while ready := [one for one in maybe if one not in levels and all(writers[table] <= {one} for table in reads[one])]:
+        levels |= dict.fromkeys(ready, level)
+        for one in ready:
+            for table in writes[one]:
+                writers[table].discard(one)
+        maybe, level = {reader for one in ready for table in writes[one] for reader in readers[table]}, level + 1
+    return pd.DataFrame({"id_transformation": list(levels), "run_level": list(levels.values())}, dtype="int64")
+
+
+def run_levels(reads: DataFrame, writes: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+    """``(id_transformation, run_level)``: 0, or 1 more than the highest level among those it waits for.
 
-    Each round takes the transformations that wait for no other one that is still open. Those that are
-    left when a round takes none lie on a loop or behind one; their level is NULL.
+    Each round takes the transformations that wait for no other open one, and keeps only links between those
+    that are still open. Once at most ``few_links`` are left, a single task orders the rest. Transformations on
+    a loop or behind one get no row.
     """
-    reads, writes = table_access(steps)
-    waiting = checkpointed(reads.union(writes).select("id_transformation").distinct())
-    levels = []
-    while True:
-        open_writes = writes.join(waiting, "id_transformation", "left_semi")
-        writers = open_writes.groupBy("table").agg(F.min("id_transformation").alias("low"), F.max("id_transformation").alias("high"))
+    levels, waiting = [], checkpointed(reads.union(writes).select("id_transformation").distinct())
+    while not waiting.isEmpty() and reads.count() + writes.count() > few_links:
+        writers = writes.groupBy("table").agg(F.min("id_transformation").alias("low"), F.max("id_transformation").alias("high"))
         others = (F.col("low") != F.col("id_transformation")) | (F.col("high") != F.col("id_transformation"))
-        blocked = reads.join(waiting, "id_transformation", "left_semi").join(writers, "table").where(others)
-        still = checkpointed(blocked.select("id_transformation").distinct())
-        ready = waiting.join(still, "id_transformation", "left_anti").withColumn("run_level", F.lit(len(levels)))
-        levels.append(checkpointed(ready))
-        waiting = still
-        if levels[-1].isEmpty() or waiting.isEmpty():
-            break
-    result = waiting.withColumn("run_level", F.lit(None).cast("int"))
-    for level in levels:
-        result = result.union(level)
-    return result.join(transformations.select("id_transformation", "name"), "id_transformation", "left").select("id_transformation", "name", "run_level")
+        reads = checkpointed(reads.join(writers, "table").where(others).select("id_transformation", "table"))
+        still = checkpointed(reads.select("id_transformation").distinct())
+        levels.append(checkpointed(waiting.join(still, "id_transformation", "left_anti").withColumn("run_level", F.lit(len(levels)).cast("long"))))
+        if levels[-1].isEmpty():
+            return reduce(DataFrame.union, levels)
+        writes, waiting = checkpointed(writes.join(still, "id_transformation", "left_semi")), still
+    rest = waiting.select("id_transformation", F.lit(None).cast("string").alias("table"), F.lit(True).alias("reads"))
+    links = rest.union(reads.withColumn("reads", F.lit(True))).union(writes.select("id_transformation", "table").withColumn("reads", F.lit(False)))
+    last = links.withColumn("rest", F.lit(0)).groupBy("rest").applyInPandas(_last_levels, "id_transformation long, run_level long")
+    return reduce(DataFrame.union, [*levels, last.withColumn("run_level", F.col("run_level") + len(levels))])
+
+
+def transformation_load_order(steps: DataFrame, transformations: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+    """The level at which each transformation can run, after all that write a table it reads; NULL on and behind loops."""
+    reads, writes = table_access(steps)
+    levels = run_levels(reads, writes, few_links)
+    everyone = reads.union(writes).select("id_transformation").distinct().join(levels, "id_transformation", "left")
+    named = everyone.join(transformations.select("id_transformation", "name"), "id_transformation", "left")
+    return named.select("id_transformation", "name", F.col("run_level").cast("int"))
+
+
+def _passed_on(colors: DataFrame, out: DataFrame, into: DataFrame) -> DataFrame:
+    """The largest color that reaches each transformation over a table that `out` and `into` share."""
+    tables = out.join(colors, "id_transformation").groupBy("table").agg(F.max("color").alias("color"))
+    return into.join(tables, "table").groupBy("id_transformation").agg(F.max("color").alias("passed"))
+
+
+def _loop_members(reads: DataFrame, writes: DataFrame) -> DataFrame:
+    """``(id_transformation, color)``: transformations that reach each other have the same color.
+
+    The largest id that reaches a transformation is its color. Those that in turn reach the one with that id,
+    within its color, form its group. Groups are set aside and the rest is colored anew.
+    """
+    waiting = checkpointed(reads.select("id_transformation").intersect(writes.select("id_transformation")))
+    groups = [waiting.select("id_transformation", F.lit(0).cast("long").alias("color")).limit(0)]
+    while not waiting.isEmpty():
+        colors = waiting.select("id_transformation", F.col("id_transformation").alias("color"), F.lit(True).alias("changed"))
+        while not colors.where("changed").isEmpty():
+            joined = colors.join(_passed_on(colors, writes, reads), "id_transformation", "left")
+            larger = F.coalesce(F.col("passed") > F.col("color"), F.lit(False))
+            colors = checkpointed(joined.select("id_transformation", F.when(larger, F.col("passed")).otherwise(F.col("color")).alias("color"), larger.alias("changed")))
+        colors = colors.drop("changed")
+        own_writes, own_reads = (side.join(colors, "id_transformation") for side in (writes, reads))
+        group = new = checkpointed(colors.where("id_transformation = color"))
+        while not new.isEmpty():
+            tables = own_reads.join(new, ["id_transformation", "color"], "left_semi").select("table", "color").distinct()
+            before = own_writes.join(tables, ["table", "color"], "left_semi").select("id_transformation", "color").distinct()
+            new = checkpointed(before.join(group, "id_transformation", "left_anti"))
+            group = group.union(new)
+        groups.append(checkpointed(group))
+        waiting = checkpointed(waiting.join(groups[-1], "id_transformation", "left_anti"))
+    return reduce(DataFrame.union, groups)
+
+
+def dependency_loops(steps: DataFrame, transformations: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+    """Groups of transformations that wait for each other, with the tables that tie each member to the others.
+
+    Whatever can run before all loops, or only feeds nothing that lies on one, is taken off first by ordering
+    the links forwards and backwards. ``tables`` are those that a member writes and another one reads.
+    """
+    reads, writes = table_access(steps)
+    for _ in range(2):
+        ordered = checkpointed(run_levels(reads, writes, few_links))
+        writes, reads = (checkpointed(side.join(ordered, "id_transformation", "left_anti")) for side in (reads, writes))
+    members = _loop_members(reads, writes)
+    groups = members.groupBy("color").agg(F.min("id_transformation").alias("loop_id"), F.count("*").cast("int").alias("loop_size"))
+    members = checkpointed(members.join(groups.where("loop_size > 1"), "color").drop("color"))
+    readers = reads.join(members, "id_transformation").groupBy("loop_id", "table")
+    readers = readers.agg(F.min("id_transformation").alias("low"), F.max("id_transformation").alias("high"))
+    other = (F.col("low") != F.col("id_transformation")) | (F.col("high") != F.col("id_transformation"))
+    ties = writes.join(members, "id_transformation").join(readers, ["loop_id", "table"]).where(other)
+    ties = ties.groupBy("id_transformation", "loop_id", "loop_size").agg(F.array_sort(F.collect_set("table")).alias("tables"))
+    return ties.join(transformations.select("id_transformation", "name"), "id_transformation", "left").select(
+        "id_transformation", "name", "loop_id", "loop_size", "tables"
+    )
+
+
+def downstream_reach(steps: DataFrame, precision: int = 13) -> DataFrame:
+    """For every table, its readers and about how many transformations a change to it reaches.
+
+    Each table has a sketch of the transformations reached so far. In a round, the sketches of the tables that a
+    transformation writes pass to the tables it reads, so no pair of table and transformation is written out.
+    Rounds end when no estimate has changed in two of them. The standard error is ``1.04 / sqrt(2 ** precision)``.
+    """
+    reads, writes = table_access(steps)
+    first = reads.groupBy("table").agg(F.hll_sketch_agg("id_transformation", F.lit(precision)).alias("sketch"), F.count("*").alias("readers"))
+    first = checkpointed(first)
+    sketches, same = first.select("table", "sketch", F.hll_sketch_estimate("sketch").alias("reach")), 0
+    while same < 2:
+        passed = writes.join(sketches.select("table", "sketch"), "table").groupBy("id_transformation").agg(F.hll_union_agg("sketch").alias("sketch"))
+        further = reads.join(passed, "id_transformation").select("table", "sketch")
+        joined = first.select("table", "sketch").union(further).groupBy("table").agg(F.hll_union_agg("sketch").alias("sketch"))
+        before = sketches.select("table", F.col("reach").alias("before"))
+        joined = joined.withColumn("reach", F.hll_sketch_estimate("sketch")).join(before, "table")
+        sketches = checkpointed(joined)
+        same = same + 1 if sketches.where("reach != before").isEmpty() else 0
+        sketches = sketches.drop("before")
+    tables = reads.union(writes).select("table").distinct()
+    found = tables.join(first.select("table", "readers"), "table", "left").join(sketches.select("table", "reach"), "table", "left")
+    return found.select(F.col("table").alias("table_name"), F.coalesce("readers", F.lit(0)).alias("readers"), F.coalesce("reach", F.lit(0)).cast("double").alias("reach"))
+
+
+def listed_table_sources(steps: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every table that listed ones are built from, how far away it is and which transformations write it.
+
+    Each round goes from the tables found last to those that their writers read.
+    """
+    reads, writes = table_access(steps)
+    listed = wanted.select(table_key(F.col("table_name")).alias("table")).where("table != ''").distinct()
+    new = found = checkpointed(listed.withColumn("distance", F.lit(0)))
+    distance = 0
+    while not new.isEmpty():
+        distance += 1
+        builders = writes.join(new, "table", "left_semi").select("id_transformation").distinct()
+        sources = reads.join(builders, "id_transformation", "left_semi").select("table").distinct()
+        new = checkpointed(sources.join(found, "table", "left_anti").withColumn("distance", F.lit(distance)))
+        found = found.union(new)
+    writers = writes.groupBy("table").agg(F.array_sort(F.collect_set("id_transformation")).alias("writers"))
+    none = F.array().cast("array<bigint>")
+    return found.join(writers, "table", "left").select(F.col("table").alias("table_name"), "distance", F.coalesce("writers", none).alias("writers"))

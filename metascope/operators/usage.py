@@ -208,12 +208,14 @@ def sql_table_references(attributes: DataFrame, catalog: DataFrame) -> DataFrame
     texts = attributes.where((F.col("code") == "sql") | F.col("value_str").rlike(_SQL_TEXT)).select(
         "id_transformation", "id_step", F.regexp_replace(F.regexp_replace("value_str", _SILENT, " "), _LIST_COMMA, "$1 JOIN ").alias("text")
     )
-    found = texts.select(
+    # Both patterns run once for each text, before its references become rows.
+    searched = texts.select(
         "id_transformation",
         "id_step",
         F.transform(F.regexp_extract_all("text", F.lit(_COMMON_TABLE), 1), lambda x: F.upper(_unquote(x))).alias("common"),
-        F.explode(F.regexp_extract_all("text", F.lit(_REFERENCE), 0)).alias("ref"),
+        F.regexp_extract_all("text", F.lit(_REFERENCE), 0).alias("refs"),
     )
+    found = searched.select("id_transformation", "id_step", "common", F.explode("refs").alias("ref"))
     keyword, first, second, rest = (F.regexp_extract("ref", _REFERENCE, k) for k in range(1, 5))
     name = _unquote(F.when(second != "", second).otherwise(first))
     named = found.select(

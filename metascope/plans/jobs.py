@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metascope.operators import ddl, hierarchy, lineage, lookups, search, sync, usage
+from metascope.operators import copies, ddl, hierarchy, lineage, lookups, search, suggestions, sync, usage
 from metascope.sources.tables import read_table, table_path
 from metascope.sources.text import write_text_lines
 from metascope.sources.workspace import current_run, publish_run, run_folder, scratch_path
@@ -346,6 +346,32 @@ def transformation_load_order(spark: SparkSession, tables_dir: str) -> DataFrame
     return lineage.transformation_load_order(_t(spark, tables_dir, "database_steps"), _t(spark, tables_dir, "transformations"))
 
 
+def dependency_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lineage.dependency_loops(_t(spark, tables_dir, "database_steps"), _t(spark, tables_dir, "transformations"))
+
+
+def downstream_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lineage.downstream_reach(_t(spark, tables_dir, "database_steps"))
+
+
+def listed_table_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lineage.listed_table_sources(_t(spark, tables_dir, "database_steps"), _t(spark, tables_dir, "wanted_tables"))
+
+
+def directory_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hierarchy.directory_rollup(_t(spark, tables_dir, "directories"), _t(spark, tables_dir, "transformations"))
+
+
+def copied_transformations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return copies.copied_transformations(
+        _t(spark, tables_dir, "step_attributes"), _t(spark, tables_dir, "database_steps"), _t(spark, tables_dir, "transformations")
+    )
+
+
+def missing_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.missing_name_suggestions(_t(spark, tables_dir, "catalog_columns"), _t(spark, tables_dir, "wanted_tables"))
+
+
 def schema_sync_script(
     spark: SparkSession, tables_dir: str, source: str = DEFAULT_SCHEMA, target: str = DEFAULT_OTHER_SCHEMA, output_path: str | None = None
 ) -> DataFrame:

@@ -166,7 +166,122 @@ def load_order(folder: str) -> list[tuple]:
     return [(t, names.get(t), levels.get(t)) for t in needs]
 
 
+def waits_for(folder: str) -> dict[int, set[int]]:
+    reads, writes = access(folder)
+    writers = defaultdict(set)
+    for t, own in writes.items():
+        for name in own:
+            writers[name].add(t)
+    return {t: {w for name in reads.get(t, ()) for w in writers[name]} - {t} for t in reads.keys() | writes.keys()}
+
+
+def reached(links: dict, start: set) -> set:
+    """Everything that links lead to from `start`, which counts only if a link leads back to it."""
+    found, new = set(), set(start)
+    while new := {x for t in new for x in links.get(t, ())} - found:
+        found |= new
+    return found
+
+
+def loops(folder: str) -> list[tuple]:
+    reads, writes = access(folder)
+    names = {t["id_transformation"]: t["name"] for t in rows(folder, "transformations")}
+    needs = waits_for(folder)
+    before = {t: reached(needs, {t}) for t in needs}
+    result = []
+    for t in needs:
+        group = {x for x in before[t] if t in before[x]} | {t}
+        if len(group) > 1:
+            read = {name for x in group - {t} for name in reads.get(x, ())}
+            result.append((t, names.get(t), min(group), len(group), tuple(sorted(writes[t] & read))))
+    return result
+
+
+def sources(folder: str) -> list[tuple]:
+    reads, writes = access(folder)
+    wanted = {(w["table_name"] or "").rpartition(".")[2].replace('"', "").strip(" \t\r\n").upper() for w in rows(folder, "wanted_tables")} - {""}
+    distance, new, level = dict.fromkeys(wanted, 0), wanted, 0
+    while new:
+        level += 1
+        new = {name for t, own in writes.items() if own & new for name in reads.get(t, ())} - distance.keys()
+        distance |= dict.fromkeys(new, level)
+    return [(name, d, tuple(sorted(t for t, own in writes.items() if name in own))) for name, d in distance.items()]
+
+
+def rollup(folder: str) -> list[tuple]:
+    folders = {row["id_directory"]: row for row in rows(folder, "directories")}
+    own, below = defaultdict(list), defaultdict(set)
+    for t in rows(folder, "transformations"):
+        own[t["id_directory"]].append(t["modified_date"])
+    for start in folders:
+        at = start
+        while at in folders and start not in below[at]:
+            below[at].add(start)
+            at = folders[at]["id_directory_parent"]
+    result = []
+    for key, row in folders.items():
+        dates = [date for x in below[key] for date in own[x]]
+        result.append((key, row["directory_name"], len(own[key]), len(dates), max((date.date() for date in dates if date), default=None)))
+    return result
+
+
+def copies(folder: str) -> list[tuple]:
+    settings, steps = defaultdict(set), defaultdict(Counter)
+    for a in rows(folder, "step_attributes"):
+        settings[a["id_transformation"], a["id_step"]].add((a["nr"], a["code"], a["value_num"], a["value_str"]))
+    for (t, _), own in settings.items():
+        steps[t][frozenset(own)] += 1
+    for t, _, *own in {(d["id_transformation"], d["id_step"], d["step_type"], d["table_name"], d["sql_text"]) for d in rows(folder, "database_steps")}:
+        steps[t][tuple(own)] += 1
+    groups = defaultdict(list)
+    for t, own in steps.items():
+        groups[frozenset(own.items())].append(t)
+    known = {t["id_transformation"]: (t["name"], t["id_directory"]) for t in rows(folder, "transformations")}
+    return [(t, *known.get(t, (None, None)), min(group), len(group), steps[t].total()) for group in groups.values() if len(group) > 1 for t in group]
+
+
+def edits(a: str, b: str) -> int:
+    line = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, line[0] = line[0], i
+        for j, y in enumerate(b, 1):
+            last, line[j] = line[j], min(line[j] + 1, line[j - 1] + 1, last + (x != y))
+    return line[-1]
+
+
+def name_suggestions(folder: str) -> list[tuple]:
+    tables = {(row["table_schema"], row["table_name"]) for row in rows(folder, "catalog_columns")}
+    result = []
+    for name in {w["table_name"] for w in rows(folder, "wanted_tables")} - {name for _, name in tables}:
+        own = name.strip(" \t\r\n").upper()
+        near = [(edits(own, other), *key) for key in tables if abs(len(other := key[1].strip(" \t\r\n").upper()) - len(own)) <= 2]
+        best = min((n for n, *_ in near), default=9)
+        result += [(name, *key, n) for n, *key in near if n == best <= 2]
+    return result
+
+
+def listed_paths(folder: str) -> list[tuple]:
+    values = defaultdict(set)
+    for a in rows(folder, "step_attributes"):
+        if a["value_str"] is not None:
+            values[a["value_str"].upper()].add(a["id_transformation"])
+    text, result = "\0".join(values), []
+    for name in {w["table_name"] for w in rows(folder, "wanted_tables")}:
+        # Under LIKE, an underscore is any character.
+        pattern = re.compile("".join("[^\0]" if c == "_" else re.escape(c) for c in name.upper()))
+        found = {value for value in (values if pattern.search(text) else ()) if pattern.search(value)}
+        ids = {t for value in found for t in values[value]}
+        result += [(name, *path) for path in paths(folder, ids.__contains__)]
+    return result
+
+
 MODELS = {
+    "dependency_loops": loops,
+    "listed_table_sources": sources,
+    "directory_rollup": rollup,
+    "copied_transformations": copies,
+    "missing_name_suggestions": name_suggestions,
+    "listed_table_usage_paths": listed_paths,
     "ddl_all_schemas": lambda f: ddl(f, lambda schema, name: True),
     "ddl_schema_all_tables": lambda f: ddl(f, lambda schema, name: schema == SCHEMA),
     "ddl_single_table": lambda f: ddl(f, lambda *key: key == (SCHEMA, jobs.DEFAULT_TABLE)),
@@ -189,5 +304,20 @@ MODELS = {
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("name", sorted(MODELS))
 def test_matches_model(spark, name, folder):
-    got = Counter(tuple(row) for row in getattr(jobs, name)(spark, folder).collect())
+    got = Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in getattr(jobs, name)(spark, folder).collect())
     assert got == Counter(MODELS[name](folder))
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+def test_reach_is_near_the_true_number(spark, folder):
+    reads, writes = access(folder)
+    readers = defaultdict(set)
+    for t, own in reads.items():
+        for name in own:
+            readers[name].add(t)
+    after = {t: {x for name in own for x in readers[name]} for t, own in writes.items()}
+    found = {row["table_name"]: (row["readers"], row["reach"]) for row in jobs.downstream_reach(spark, folder).collect()}
+    assert found.keys() == {name for own in (*reads.values(), *writes.values()) for name in own}
+    for name, (n, reach) in found.items():
+        true = len(readers[name] | reached(after, readers[name]))
+        assert n == len(readers[name]) and abs(reach - true) <= 0.1 * true

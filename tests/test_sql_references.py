@@ -27,3 +27,11 @@ def test_references(spark, text):
     steps = spark.createDataFrame([(1, 2, None, text)], "id_transformation long, id_step long, code string, value_str string")
     found = sql_table_references(steps, spark.createDataFrame(TABLES, CATALOG)).collect()
     assert {(row["catalog_schema"], row["catalog_table"], row["access"]) for row in found} == CASES[text]
+
+
+def test_long_text_with_many_references(spark):
+    # The time may grow with the text, not with its length times its references.
+    text = "with orders as (select 1) " + " union all ".join(f"select {'a + ' * 200}b from dwh.t{n}" for n in range(3_000))
+    steps = spark.createDataFrame([(1, 2, "sql", text)], "id_transformation long, id_step long, code string, value_str string")
+    found = sql_table_references(steps, spark.createDataFrame(TABLES, CATALOG)).collect()
+    assert {row["referenced_table"] for row in found} == {f"t{n}" for n in range(3_000)}
