@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metascope.operators import copies, ddl, hierarchy, lineage, lookups, search, suggestions, sync, usage
+from metascope.operators import copies, ddl, hierarchy, lineage, lookups, repoint, search, suggestions, sync, usage
 from metascope.sources.tables import read_table, table_path
 from metascope.sources.text import write_text_lines
 from metascope.sources.workspace import current_run, publish_run, run_folder, scratch_path
@@ -23,6 +23,7 @@ from metascope.streaming.search_stream import start_attribute_search_stream
 
 DEFAULT_SCHEMA = "dwh"
 DEFAULT_OTHER_SCHEMA = "dwh_archive"
+DEFAULT_NEW_SCHEMA = "core"
 DEFAULT_TABLE = "dim_counterparty"
 DEFAULT_LOOKUP_TABLE = "fact_shipment_line"
 DEFAULT_PATTERN = "%FACT_SHIPMENT_LINE%"
@@ -372,6 +373,13 @@ def missing_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.missing_name_suggestions(_t(spark, tables_dir, "catalog_columns"), _t(spark, tables_dir, "wanted_tables"))
 
 
+def repoint_listed_tables(
+    spark: SparkSession, tables_dir: str, old_schema: str = DEFAULT_SCHEMA, new_schema: str = DEFAULT_NEW_SCHEMA
+) -> DataFrame:
+    attributes, steps, wanted = (_t(spark, tables_dir, name) for name in ("step_attributes", "database_steps", "wanted_tables"))
+    return repoint.repoint_listed_tables(attributes, steps, wanted, old_schema, new_schema)
+
+
 def schema_sync_script(
     spark: SparkSession, tables_dir: str, source: str = DEFAULT_SCHEMA, target: str = DEFAULT_OTHER_SCHEMA, output_path: str | None = None
 ) -> DataFrame:

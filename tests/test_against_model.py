@@ -275,7 +275,18 @@ def listed_paths(folder: str) -> list[tuple]:
     return result
 
 
+def repointed(folder: str) -> list[tuple]:
+    names = sorted({w["table_name"] for w in rows(folder, "wanted_tables")} - {None, ""}, key=len, reverse=True)
+    listed = "|".join(re.escape(name) for name in names)
+    mention = re.compile(rf'(?i)(?:(?<=")dwh(?="[ \t\r\n]*\.)|(?<!\w)dwh(?=[ \t\r\n]*\.))(?="?[ \t\r\n]*\.[ \t\r\n]*(?:"(?:{listed})"|(?:{listed})(?!\w)))')
+    texts = {("attribute", a["id_step_attribute"], a["id_transformation"], a["value_str"]) for a in rows(folder, "step_attributes")}
+    for kind, column in (("table", "table_name"), ("sql", "sql_text")):
+        texts |= {(kind, d["id_step"], d["id_transformation"], d[column]) for d in rows(folder, "database_steps")}
+    return [(*text, mention.sub("core", text[3])) for text in texts if text[3] and mention.search(text[3])]
+
+
 MODELS = {
+    "repoint_listed_tables": repointed,
     "dependency_loops": loops,
     "listed_table_sources": sources,
     "directory_rollup": rollup,
