@@ -1,10 +1,11 @@
 """Finding licence notices in texts through a positional index of rare words.
 
-Each template is a notice in one of its usual wordings. The rarest word of its key phrases, by how few
-documents of the whole corpus have it, is indexed with its position. Where a text has such a word, the index
-says where the template would begin. That counts if the key phrases of the template stand there word for
-word, whatever the words around them; the score is the share of template words found in their places. A few
-plain phrases are reported wherever they stand.
+Each template is a notice in one of its usual wordings. The rarest words of its key phrases, by how few
+documents of the whole corpus have them, are indexed with their positions. Where a text has such a word, the
+index says where the template would begin. Only places on which all indexed words of a template agree are
+looked at. They count if the key phrases of the template stand there word for word, whatever the words around
+them; the score is the share of template words found in their places. A few plain phrases are reported
+wherever they stand.
 
 Texts are lower-cased (A-Z). A word is a run of digits, a-z and characters beyond ASCII. A null text is
 empty.
@@ -79,6 +80,9 @@ WORDINGS = {
     "unlicense": ["The Unlicense", "unlicense.org"],
 }
 
+#: Rare words that are indexed for each template; short key phrases have fewer.
+RARE_WORDS = 3
+
 _CODE = np.arange(256)
 _WORD_BYTES = ((_CODE >= 0x30) & (_CODE <= 0x39)) | ((_CODE >= 0x61) & (_CODE <= 0x7A)) | (_CODE >= 0x80)
 
@@ -98,12 +102,13 @@ def word_hashes(text: str) -> np.ndarray:
 class NoticeIndex:
     """Postings of rare words, ascending by word: template and position. Templates and phrases as word hashes.
 
-    labels, notices and keys have an item for each wording.
+    labels, notices and keys have an item for each wording; indexed is the number of its words that have postings.
     """
 
     rare: np.ndarray
     template: np.ndarray
     position: np.ndarray
+    indexed: np.ndarray
     labels: list[str]
     notices: list[np.ndarray]
     keys: list[list[tuple[int, np.ndarray]]]
@@ -129,7 +134,7 @@ def document_frequencies(documents: DataFrame, words: np.ndarray) -> dict[int, i
 
 
 def build_notice_index(documents: DataFrame, templates: dict[str, tuple[str, list[str]]] = TEMPLATES, wordings: dict[str, list[str]] = WORDINGS) -> NoticeIndex:
-    """Index the rarest word in the key phrases of each template, by its frequency in these documents."""
+    """Index the rarest words in the key phrases of each template, by their frequency in these documents."""
     entries = [(label, *template) for label, template in templates.items()]
     entries += [(label, wording, [wording]) for label in templates for wording in wordings.get(label, [])]
     notices = [word_hashes(notice) for _, notice, _ in entries]
@@ -141,10 +146,11 @@ def build_notice_index(documents: DataFrame, templates: dict[str, tuple[str, lis
             at = next(i for i in range(len(notice)) if np.array_equal(notice[i : i + len(phrase)], phrase))
             own.append((at, phrase))
         keys.append(own)
-        rarest = min((i for at, phrase in own for i in range(at, at + len(phrase))), key=lambda i: (found.get(int(notice[i]), 0), i))
-        postings.append((int(notice[rarest]), k, rarest))
+        inside = sorted({i for at, phrase in own for i in range(at, at + len(phrase))}, key=lambda i: (found.get(int(notice[i]), 0), i))
+        postings += [(int(notice[i]), k, i) for i in inside[:RARE_WORDS]]
     rare, template, position = zip(*sorted(postings), strict=True)
-    return NoticeIndex(np.array(rare, np.uint64), np.array(template), np.array(position), [label for label, _, _ in entries], notices, keys)
+    indexed = np.bincount(template, minlength=len(entries))
+    return NoticeIndex(np.array(rare, np.uint64), np.array(template), np.array(position), indexed, [label for label, _, _ in entries], notices, keys)
 
 
 def _phrase_places(hashes: np.ndarray, room: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -164,6 +170,9 @@ def _notices(hashes: np.ndarray, owner: np.ndarray, first: np.ndarray, last: np.
     posting = np.repeat(low[hits] - np.cumsum(count) + count, count) + np.arange(count.sum())
     word = np.repeat(hits, count)
     begin, template = word - index.position[posting], index.template[posting]
+    _, at, agree = np.unique((template << 40) + begin, return_index=True, return_counts=True)
+    at = at[agree == index.indexed[template[at]]]
+    word, begin, template = word[at], begin[at], template[at]
     for k in np.unique(template):
         mine = template == k
         starts, texts = begin[mine], owner[word[mine]]
