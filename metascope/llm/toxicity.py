@@ -2,9 +2,10 @@
 
 Both dictionaries hold the words that all texts use; one adds what is typical of toxic texts, the other
 what is typical of ordinary ones. Every word of a text is a window: it is compressed with both, and its
-gain is the number of bytes by which the toxic dictionary is better. A window that the toxic dictionary
-knows only in part gains nothing: it merely shares syllables with a toxic word. Each window is followed by
-a tail that both dictionaries know, since zstandard looks for nothing in the last bytes of its input.
+gain is the number of bytes by which the toxic dictionary is better. Inflected and misspelt words that it
+knows nearly whole count too, if the gain is large; a window that merely shares syllables with a toxic word
+gains nothing. Each window is followed by a tail that both dictionaries know, since zstandard looks for
+nothing in the last bytes of its input.
 
 Thresholds on the gains of a document are calibrated on labelled documents that trained neither
 dictionary, as boosted trees whose score only rises with the gains. Windows see the text alone; a null or
@@ -18,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,16 +26,22 @@ from pyspark.sql import functions as F
 
 from metascope.llm.boosted_trees import Trees, fit_trees
 from metascope.llm.corpus import read_corpus
-from metascope.llm.textarrays import LOWER, NOT_BLANK, look_up, slices, span_hashes, word_spans
+from metascope.llm.textarrays import LOWER, mix, slices, span_hashes, window_hashes, word_spans
+from metascope.sources.workspace import checkpointed
 
-#: Labelled documents that training reads at most, of each label.
-MAX_ROWS = 3_000
+#: Labelled documents that training reads at most, of each label, and words whose counts it looks at.
+MAX_ROWS, MAX_WORDS = 3_000, 100_000
 #: Bytes of the words that both dictionaries share, and of those typical of one side.
-SHARED_BYTES, TYPICAL_BYTES = 48_000, 3_000
+SHARED_BYTES, TYPICAL_BYTES = 48_000, 8_000
 #: Log of how many times more often a typical word stands in texts of its side.
 MIN_ODDS = 2.5
-#: Share of the texts of its side in which a typical word stands at least; rarer ones come from a few copies.
-MIN_SHARE = 0.02
+#: Texts that have a typical word at least, near-copies counted once, and the least log of how much likelier its
+#: counts are if it belongs to one side than by chance: among a hundred thousand words, hardly one gets there by chance.
+MIN_TEXTS, MIN_EVIDENCE = 4, 8
+#: Bytes that a word known nearly whole may take beyond one known whole, and its least gain.
+NEARLY, LEAST_GAIN = 2, 4
+#: Neighbouring words whose smallest hash tells near-copies.
+SHINGLE = 5
 LEVEL = 3
 TAIL = b"0123456789~!@#$%^&*()_+=0123456789~!@#$%"
 #: Gains in bytes whose number of windows is counted.
@@ -67,7 +73,9 @@ class _Gains:
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
         lengths = np.array([(len(self.ordinary(w)), len(self.toxic(w))) for w in map(_window, words)], np.int64).reshape(-1, 2)
-        return np.where(lengths[:, 1] <= self.whole, lengths[:, 0] - lengths[:, 1], 0)
+        gain = lengths[:, 0] - lengths[:, 1]
+        nearly = (lengths[:, 1] <= self.whole + NEARLY) & (gain >= LEAST_GAIN)
+        return np.where((lengths[:, 1] <= self.whole) | nearly, gain, 0)
 
 
 def _window(word: bytes) -> bytes:
@@ -93,14 +101,35 @@ def _features(column: pa.Array, gains: _Gains) -> np.ndarray:
     return np.concatenate(result) if result else np.zeros((0, 2 * len(GAINS) + 1))
 
 
-def _words(texts: pd.Series) -> Counter:
-    """In how many of the texts each window stands."""
-    found: Counter = Counter()
-    for text in texts:
-        data = look_up(_LETTERS.astype(np.uint8), np.frombuffer(text.encode(), np.uint8))
-        lower = look_up(LOWER, np.frombuffer(text.encode(), np.uint8))
-        found.update(set(np.where(data, lower, 0x20).astype(np.uint8).tobytes().split()))
-    return found
+def _word_counts(rows: DataFrame) -> tuple[Counter, Counter]:
+    """In how many toxic and ordinary texts each of the most frequent windows stands, near-copies counted once.
+
+    Texts count as one if their smallest hash of neighbouring words is the same, as in most near-copies.
+    """
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+            for texts in slices(batch["text"]):
+                texts = texts.lower_case()
+                starts, ends = word_spans(texts, _LETTERS)
+                keys = span_hashes(texts.prefix_hashes(), starts, ends)
+                counts = texts.count(starts)
+                owner = np.repeat(np.arange(len(texts)), counts)
+                shingles, at = window_hashes(keys, counts, min(SHINGLE, max(1, len(keys))))
+                origin = np.full(len(texts), 2**64 - 1, np.uint64)
+                np.minimum.at(origin, owner[at], shingles)
+                _, first = np.unique(keys ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)
+                data = texts.data.tobytes()
+                found = [data[a:b] for a, b in zip(starts[first], ends[first], strict=True)]
+                columns = [pa.array(found, pa.binary()), pa.array(toxic[texts.first + owner[first]]), pa.array(origin[owner[first]].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "toxic", "origin"])
+
+    found = rows.mapInArrow(words, "word binary, toxic int, origin long").groupBy("word")
+    found = found.agg(*(F.countDistinct(F.when(F.col("toxic") == kind, F.col("origin"))).alias(name) for kind, name in ((1, "toxic"), (0, "ordinary"))))
+    table = found.orderBy((F.col("toxic") + F.col("ordinary")).desc(), "word").limit(MAX_WORDS).toPandas()
+    counts = [Counter({bytes(word): n for word, n in zip(table.word, table[side], strict=True) if n}) for side in ("toxic", "ordinary")]
+    return counts[0], counts[1]
 
 
 def _dictionaries(toxic: Counter, ordinary: Counter, toxic_size: int, ordinary_size: int) -> tuple[bytes, bytes]:
@@ -111,7 +140,11 @@ def _dictionaries(toxic: Counter, ordinary: Counter, toxic_size: int, ordinary_s
         return b" " + b" ".join(reversed(words[:fitting])) + b" "
 
     def typical(own: Counter, other: Counter, own_size: int, other_size: int) -> list[bytes]:
-        odds = {w: np.log((n + 0.5) / (own_size + 1) / ((other[w] + 0.5) / (other_size + 1))) for w, n in own.items() if n > max(2, MIN_SHARE * own_size)}
+        share, odds = (own_size + 1) / (own_size + other_size + 2), {}
+        for w, n in own.items():
+            evidence = n * np.log(n / (n + other[w]) / share) + other[w] * np.log(max(other[w], 1) / (n + other[w]) / (1 - share))
+            if n >= MIN_TEXTS and evidence >= MIN_EVIDENCE:
+                odds[w] = np.log((n + 0.5) / (own_size + 1) / ((other[w] + 0.5) / (other_size + 1)))
         return sorted((w for w in odds if odds[w] > MIN_ODDS), key=lambda w: (-own[w] * odds[w], w))
 
     sides = typical(toxic, ordinary, toxic_size, ordinary_size), typical(ordinary, toxic, ordinary_size, toxic_size)
@@ -124,19 +157,27 @@ def _dictionaries(toxic: Counter, ordinary: Counter, toxic_size: int, ordinary_s
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Train on at most `max_rows` documents of each label, chosen by a hash of their id.
 
-    Two thirds train the dictionaries, the rest the thresholds. Without both labels every score is the
-    share of toxic documents among the labels.
+    Two thirds train the dictionaries, the rest the thresholds. Their texts stay on the executors; only counts of
+    words and gains reach the driver. Without both labels every score is the share of toxic documents among the labels.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = known.where("toxic = 1").orderBy(*order).limit(max_rows).union(known.where("toxic = 0").orderBy(*order).limit(max_rows))
-    table = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.expr("pmod(xxhash64(1, doc_id), 3)").alias("part")).join(F.broadcast(sample), "doc_id").toPandas()
-    table = table.sort_values("doc_id", ignore_index=True)
-    learn = table.part != 0
-    sides = [table.text[learn & (table.toxic == kind)] for kind in (1, 0)]
-    contents = _dictionaries(*map(_words, sides), *map(len, sides))
-    features = _features(pa.array(table.text[~learn], pa.string()), _Gains(*contents))
-    return ToxicityModel(*contents, fit_trees(features, table.toxic[~learn].to_numpy(float), np.ones(features.shape[1]), depth=2))
+    part = F.expr("pmod(xxhash64(1, doc_id), 3)").alias("part")
+    rows = checkpointed(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), part).join(F.broadcast(sample), "doc_id"))
+    sizes = {row["toxic"]: row["count"] for row in rows.where("part != 0").groupBy("toxic").count().collect()}
+    contents = _dictionaries(*_word_counts(rows.where("part != 0")), sizes.get(1, 0), sizes.get(0, 0))
+    names = [f"gain_{k}" for k in range(2 * len(GAINS) + 1)]
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = _Gains(*contents)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *map(pa.array, _features(batch["text"], gains).T)], ["doc_id", "toxic", *names])
+
+    schema = "doc_id long, toxic int, " + ", ".join(f"{name} double" for name in names)
+    rest = rows.where("part = 0").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text").mapInArrow(measured, schema)
+    table = rest.toPandas().sort_values(["doc_id", "toxic", *names])
+    return ToxicityModel(*contents, fit_trees(table[names].to_numpy(float), table.toxic.to_numpy(float), np.ones(len(names)), depth=2))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *extra: Column) -> DataFrame:

@@ -290,6 +290,38 @@ def test_license_notices_in_other_wordings(spark):
     assert found[0]["score"] == found[1]["score"] == 1
 
 
+def test_notices_match_brute_force(spark):
+    rng = random.Random(7)
+    entries = [(label, notice, keys) for label, (notice, keys) in license_scan.TEMPLATES.items()]
+    entries += [(label, wording, [wording]) for label, wordings in license_scan.WORDINGS.items() for wording in wordings]
+    vocabulary = [word for _, notice, _ in entries for word in notice.split()]
+    texts = [None, "", "mit", "MIT\nlicense", "license " * 30_000 + "mit license"]
+    for _ in range(300):
+        notice = rng.choice(entries)[1].split()
+        if rng.random() < 0.4:
+            notice[rng.randrange(len(notice))] = rng.choice(vocabulary)
+        start = rng.randrange(3) if rng.random() < 0.3 else 0
+        texts.append(" ".join([*rng.choices(vocabulary, k=rng.randrange(6)), *notice[start:], *rng.choices(vocabulary, k=rng.randrange(6))]))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(documents, license_scan.build_notice_index(documents)))
+
+    def cut(text: str | None) -> list[str]:
+        return re.findall("[0-9a-z\x80-\U0010ffff]+", (text or "").translate(LOWER))
+
+    for i, text in enumerate(texts):
+        words = cut(text)
+        labels = {label for phrase, label in license_scan.PHRASES.items() if f" {phrase} " in f" {' '.join(words)} "}
+        score = 0.5 * bool(labels)
+        for label, notice, keys in entries:
+            whole = cut(notice)
+            spots = [next(k for k in range(len(whole)) if whole[k : k + len(key)] == key) for key in map(cut, keys)]
+            for begin in range(-len(whole), len(words)) if set(cut(keys[0])) <= set(words) else ():
+                if all(begin + k >= 0 and words[begin + k : begin + k + len(key)] == key for k, key in zip(spots, map(cut, keys), strict=True)):
+                    labels.add(label)
+                    score = max(score, sum(0 <= begin + k < len(words) and words[begin + k] == word for k, word in enumerate(whole)) / len(whole))
+        assert (found[i]["labels"], round(found[i]["score"], 9)) == (",".join(sorted(labels)), round(score, 9)), text and text[:99]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Neutral made-up words stand for insults.
     rng = random.Random(9)
@@ -306,6 +338,25 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([found[i]["predicted"] == toxic for i, _, toxic in rows[600:]]) > 0.95
 
 
+def test_inflected_and_rare_insults_raise_the_score(spark):
+    # Neutral made-up words stand for insults; one of them is in 1.5 % of the toxic texts.
+    rng = random.Random(10)
+    words = ["".join(rng.choices("aeioulmnrst", k=rng.randint(3, 8))) for _ in range(600)]
+    rows = []
+    for i in range(4_000):
+        own, toxic = rng.choices(words, k=30), i % 2
+        if toxic:
+            own[10] = "mumpfgnarl" if i % 133 == 1 or i % 133 == 2 else rng.choice(["zorgblatt", "quibbelfex", "wuzzlekop"])
+        rows.append((i, " ".join(own), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(table, table)
+    plain = " ".join(words[:30])
+    texts = [plain, None, "", *(f"{plain} {word}" for word in ("zorgblatts", "quibbelfexes", "wuzzlekopp", "mumpfgnarl")), f"{plain} " * 5_000 + "zorgblatt"]
+    found = by_id(toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model))
+    scores = [found[i]["score"] for i in range(len(texts))]
+    assert max(scores[:3]) < 0.5 and min(scores[3:]) > max(scores[:3]), scores
+
+
 def test_main_text_of_pages(spark):
     page = (
         '<html><head><title>T</title></head><body><nav><a>Menu</a></nav>{ad}<article><h1>Head {n}</h1><p>One &amp; <b>two</b>\n {n}<br>x<p>Last &lt;{n}&gt;</p>'
