@@ -173,7 +173,7 @@ def downstream_reach(steps: DataFrame, precision: int = 13) -> DataFrame:
 
     Each table has a sketch of the transformations reached so far. In a round, the sketches of the tables that a
     transformation writes pass to the tables it reads, so no pair of table and transformation is written out.
-    Rounds end when no estimate has changed in two of them. The standard error is ``1.04 / sqrt(2 ** precision)``.
+    Rounds end when no estimate has grown in two of them. The standard error is ``1.04 / sqrt(2 ** precision)``.
     """
     reads, writes = table_access(steps)
     first = reads.groupBy("table").agg(F.hll_sketch_agg("id_transformation", F.lit(precision)).alias("sketch"), F.count("*").alias("readers"))
@@ -184,9 +184,9 @@ def downstream_reach(steps: DataFrame, precision: int = 13) -> DataFrame:
         further = reads.join(passed, "id_transformation").select("table", "sketch")
         joined = first.select("table", "sketch").union(further).groupBy("table").agg(F.hll_union_agg("sketch").alias("sketch"))
         before = sketches.select("table", F.col("reach").alias("before"))
-        joined = joined.withColumn("reach", F.hll_sketch_estimate("sketch")).join(before, "table")
+        joined = joined.join(before, "table").withColumn("reach", F.greatest(F.hll_sketch_estimate("sketch"), "before"))
         sketches = checkpointed(joined)
-        same = same + 1 if sketches.where("reach != before").isEmpty() else 0
+        same = same + 1 if sketches.where("reach > before").isEmpty() else 0
         sketches = sketches.drop("before")
     tables = reads.union(writes).select("table").distinct()
     found = tables.join(first.select("table", "readers"), "table", "left").join(sketches.select("table", "reach"), "table", "left")
