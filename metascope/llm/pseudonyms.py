@@ -10,6 +10,8 @@ of the same length. All other text stays as it is. Only built-in functions of Sp
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,6 +152,10 @@ def pseudonymise_documents(documents: DataFrame, key: str) -> DataFrame:
     return new.select("doc_id", "text", F.coalesce(F.col("text") != F.col("before"), F.lit(False)).alias("changed"))
 
 
-def private_values_replaced(spark: SparkSession, tables_dir: str, key: str = "corpus") -> DataFrame:
-    """All documents with pseudonyms for personal values."""
-    return pseudonymise_documents(read_corpus(spark, tables_dir, "documents"), key)
+def private_values_replaced(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms for personal values.
+
+    Whoever knows the key can undo the pseudonyms, so there is no fixed one: without a key, each call draws a
+    secret one, and values stay linked within its result. Pass a key of your own to link several results.
+    """
+    return pseudonymise_documents(read_corpus(spark, tables_dir, "documents"), key or secrets.token_hex(32))
