@@ -116,6 +116,27 @@ def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
     assert by_id(jaccard_join.near_duplicate_groups(documents)) == whole
 
 
+def test_ranges_follow_the_data_and_hot_shingles_are_split(spark, monkeypatch):
+    """Many texts share a passage: its shingles belong to no single group, and the links stay the same."""
+    passage = "all of these texts share this one passage word for word"
+    own = [" ".join(f"w{k}x{j}" for j in range(30)) for k in range(40)]
+    texts = [f"{passage} {text}" for text in own] + [f"{passage} {own[k]} end" for k in range(0, 40, 4)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    expected = {i: i if i < 40 else 4 * (i - 40) for i in range(50)}
+    assert {i: row["component_id"] for i, row in by_id(jaccard_join.near_duplicate_groups(documents)).items()} == expected
+
+    measured = jaccard_join.documents_with_sets(documents)
+    before = jaccard_join.choose_ranges(measured)
+    monkeypatch.setattr(jaccard_join, "RANGE_SHINGLES", 20)
+    after = jaccard_join.choose_ranges(measured)
+    assert len(after.hot) == 7 and after.hot_times.tolist() == [50] * 7
+    assert after.number > before.number
+    sets = np.arange(1000)
+    groups, _ = after.place(np.repeat(after.hot[:1], 1000), sets)
+    assert groups.min() >= after.number and np.bincount(groups).max() < 50
+    assert {i: row["component_id"] for i, row in by_id(jaccard_join.near_duplicate_groups(documents)).items()} == expected
+
+
 def test_components(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(50, 60)] + [(7, 7)]
     found = {row["node"]: row["root"] for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -230,6 +251,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [rows[i]["text"] for i in (2, 3, 4)] == texts[2:5] and "ann.lee7" not in rows[5]["text"]
 
 
+def test_pseudonyms_have_a_secret_key_unless_one_is_given(spark, tmp_path):
+    """The number is made up for the test."""
+    rows = [(1, "call +1 (415) 555-2671"), (2, "or +1 (415) 555-2671 again"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+
+    def numbers(key=None):
+        found = by_id(pseudonyms.private_values_replaced(spark, str(tmp_path), key))
+        assert found[3]["text"] is None
+        first, second = (found[k]["text"].removeprefix("call ").removeprefix("or ").removesuffix(" again") for k in (1, 2))
+        assert first == second != "+1 (415) 555-2671"
+        return first
+
+    assert numbers() != numbers()
+    assert numbers("mine") == numbers("mine")
+
+
 def test_pseudonyms_of_neighbouring_and_national_values(spark):
     # All of these values are made up for the test.
     phone, others = "+1 (826) 555-4081", ["190.137.223.204", "1990-12-31", "123-45-6789", "4111 1111 1111 1111", "31/12/1990"]
