@@ -118,9 +118,8 @@ def choose_ranges(measured: DataFrame) -> Ranges:
 
 
 def _dealt(packed: DataFrame, key: str, ranges: Ranges) -> DataFrame:
-    """Rows by key, over more tasks than the session's setting where there are more ranges."""
-    tasks = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return packed.repartition(min(ranges.number, MOST_TASKS), key) if ranges.number > tasks else packed
+    """Rows by key, with as many keys in each task; hashing the keys would put several into some tasks and none in others."""
+    return packed.repartitionById(min(ranges.number, MOST_TASKS), F.col(key))
 
 
 def _packed_shingles(documents: DataFrame, ranges: Ranges) -> DataFrame:
