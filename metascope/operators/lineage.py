@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metascope.functions.text import upper_text
-from metascope.sources.workspace import checkpointed
+from metascope.sources.workspace import checkpointed, run_folder, scratch_path
 
 
 #: Links that are few enough to be ordered by one task, so that a long chain doesn't take a round for each member.
@@ -168,28 +168,71 @@ def dependency_loops(steps: DataFrame, transformations: DataFrame, few_links: in
     )
 
 
-def downstream_reach(steps: DataFrame, precision: int = 13) -> DataFrame:
-    """For every table, its readers and about how many transformations a change to it reaches.
+def _turns(links: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """``(table, turn)``: a table's turn comes after those of all tables that ``links`` lead it to.
 
-    Each table has a sketch of the transformations reached so far. In a round, the sketches of the tables that a
-    transformation writes pass to the tables it reads, so no pair of table and transformation is written out.
-    Rounds end when no estimate has grown in two of them. The standard error is ``1.04 / sqrt(2 ** precision)``.
+    In each round, tables that lead nowhere go to the front of the order, those that nothing leads to go to its
+    end, and their links are dropped. What stays are loops and what lies between them: those tables share one
+    turn, which is returned with their links.
     """
-    reads, writes = table_access(steps)
-    first = reads.groupBy("table").agg(F.hll_sketch_agg("id_transformation", F.lit(precision)).alias("sketch"), F.count("*").alias("readers"))
-    first = checkpointed(first)
+    sides, rounds, before, left = [], 0, None, links.count()
+    while left and left != before:
+        leading, led = (links.select(F.col(side).alias("table")).distinct() for side in ("table", "next"))
+        sides += [leading.select("table", F.lit(1).alias("leads"), F.lit(0).alias("is_led")), led.select("table", F.lit(0), F.lit(1))]
+        links = checkpointed(links.join(leading.withColumnRenamed("table", "next"), "next", "left_semi").join(led, "table", "left_semi"))
+        rounds, before, left = rounds + 1, left, links.count()
+    if not sides:
+        return links.select("table", F.lit(0).alias("turn")), 0, links
+    waited = reduce(DataFrame.union, sides).groupBy("table").agg(F.sum("leads").alias("leads"), F.sum("is_led").alias("is_led"))
+    turn = F.when(F.col("leads") > F.col("is_led"), 2 * rounds - F.col("is_led")).otherwise(F.col("leads"))
+    return checkpointed(waited.select("table", turn.cast("int").alias("turn"))), rounds, links
+
+
+def _around_loops(first: DataFrame, links: DataFrame) -> DataFrame:
+    """``(table, sketch)`` after sketches have gone around all loops: no estimate has grown in two rounds."""
     sketches, same = first.select("table", "sketch", F.hll_sketch_estimate("sketch").alias("reach")), 0
     while same < 2:
-        passed = writes.join(sketches.select("table", "sketch"), "table").groupBy("id_transformation").agg(F.hll_union_agg("sketch").alias("sketch"))
-        further = reads.join(passed, "id_transformation").select("table", "sketch")
-        joined = first.select("table", "sketch").union(further).groupBy("table").agg(F.hll_union_agg("sketch").alias("sketch"))
+        further = links.join(sketches.select(F.col("table").alias("next"), "sketch"), "next").select("table", "sketch")
+        joined = first.union(further).groupBy("table").agg(F.hll_union_agg("sketch").alias("sketch"))
         before = sketches.select("table", F.col("reach").alias("before"))
         joined = joined.join(before, "table").withColumn("reach", F.greatest(F.hll_sketch_estimate("sketch"), "before"))
         sketches = checkpointed(joined)
         same = same + 1 if sketches.where("reach > before").isEmpty() else 0
         sketches = sketches.drop("before")
-    tables = reads.union(writes).select("table").distinct()
-    found = tables.join(first.select("table", "readers"), "table", "left").join(sketches.select("table", "reach"), "table", "left")
+    return sketches.select("table", "sketch")
+
+
+def downstream_reach(steps: DataFrame, precision: int = 13) -> DataFrame:
+    """For every table, its readers and about how many transformations a change to it reaches.
+
+    Each table has a sketch of the transformations that it reaches: its readers, and those that the tables they
+    write reach. Tables take turns, so that each passes its sketch on once, when it is whole; only on loops do
+    sketches go around. The standard error is ``1.04 / sqrt(2 ** precision)``.
+    """
+    session = steps.sparkSession
+    reads, writes = table_access(steps)
+    written = writes.withColumnRenamed("table", "next")
+    links = checkpointed(reads.join(written, "id_transformation").where("table != next").select("table", "next").distinct())
+    turns, loop_turn, loops = _turns(links)
+    links = checkpointed(links.join(turns, "table"))
+
+    # What is passed to a table waits in the folder of its turn.
+    passed = run_folder(scratch_path(session, "downstream_reach"))
+    own = reads.groupBy("table").agg(F.hll_sketch_agg("id_transformation", F.lit(precision)).alias("sketch"))
+    own.join(turns, "table", "left").withColumn("turn", F.coalesce("turn", F.lit(0))).write.partitionBy("turn").parquet(passed)
+    every = session.read.schema("table string, sketch binary, turn int").parquet(passed)
+    for turn in sorted(row["turn"] for row in every.select("turn").distinct().collect()):
+        arrived = session.read.schema("table string, sketch binary").parquet(f"{passed}/turn={turn}")
+        whole = arrived.groupBy("table").agg(F.hll_union_agg("sketch").alias("sketch"))
+        if turn == loop_turn and not loops.isEmpty():
+            whole = _around_loops(checkpointed(whole), loops)
+            whole.withColumn("turn", F.lit(turn)).write.mode("append").partitionBy("turn").parquet(passed)
+        further = links.where(F.col("turn") > turn).join(whole.withColumnRenamed("table", "next"), "next")
+        further.select("table", "sketch", "turn").write.mode("append").partitionBy("turn").parquet(passed)
+    every = session.read.schema("table string, sketch binary").parquet(passed)
+    reach = every.groupBy("table").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
+    readers = reads.groupBy("table").agg(F.count("*").alias("readers"))
+    found = reads.union(writes).select("table").distinct().join(readers, "table", "left").join(reach, "table", "left")
     return found.select(F.col("table").alias("table_name"), F.coalesce("readers", F.lit(0)).alias("readers"), F.coalesce("reach", F.lit(0)).cast("double").alias("reach"))
 
 

@@ -49,3 +49,26 @@ def test_few_links_change_no_result(spark, few_links):
     found = lineage.dependency_loops(steps, named(spark), few_links).collect()
     assert {row["id_transformation"]: row["loop_id"] for row in found} == groups
     assert {row["id_transformation"]: row["tables"] for row in found}[100] == ["B"]
+
+
+def test_tables_take_turns_and_reach_is_near(spark):
+    rng = random.Random(3)
+    # Invented links that lead from lower to higher numbers, but for three loops.
+    pairs = [(n, rng.randrange(80), rng.randrange(1, 12)) for n in range(150)]
+    links = [link for n, m, step in pairs for link in ((n, "input", f"T{m}"), (n, "output", f"T{m + step}"))]
+    links += [(200, "input", "T40"), (200, "output", "T38"), (201, "input", "T38"), (201, "output", "T40"), (202, "input", "T60"), (202, "output", "T60")]
+    reads, writes = ({(t, table) for t, kind, table in links if kind == k} for k in ("input", "output"))
+    leads = {(a, b) for t, a in reads for u, b in writes if t == u and a != b}
+    turns, _, loops = lineage._turns(spark.createDataFrame(sorted(leads), "table string, next string"))
+    turn, around = dict(turns.collect()), {tuple(row) for row in loops.select("table", "next").collect()}
+    assert ("T40", "T38") in around and len(around) < len(leads) / 2
+    assert all((turn[a] > turn.get(b, 0)) != ((a, b) in around) for a, b in leads)
+
+    readers = {table: {t for t, read in reads if read == table} for _, table in reads | writes}
+    reach = {table: set(own) for table, own in readers.items()}
+    for _ in readers:
+        for a, b in leads:
+            reach[a] |= reach[b]
+    found = {row["table_name"]: row for row in lineage.downstream_reach(steps_of(spark, links)).collect()}
+    assert found.keys() == readers.keys()
+    assert all(found[x]["readers"] == len(readers[x]) and abs(found[x]["reach"] - len(reach[x])) <= 0.1 * len(reach[x]) for x in readers)
