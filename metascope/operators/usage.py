@@ -2,68 +2,67 @@
 
 A step attribute *mentions* a catalog table when the upper-cased table name
 occurs in the upper-cased value with no letter, digit or ``_`` touching it.
-Rather than testing every table against every value, both sides are
-tokenised into word runs and equi-joined:
-
-* A name occurring as a word has each of its own word runs as a whole token
-  of the value. Each name is anchored on its longest word run, and the
-  value tokens are joined with the anchors.
-* Names that are one word run (``fact_shipment_line``) are then proven
-  mentions by the join alone; names with inner spaces or punctuation
-  (``line ledger 14``) are verified against the value text with a
-  lookaround regex, after a join back on the attribute id.
+Rather than testing every table against every value, both sides are cut into
+phrases and equi-joined:
+
+* A name's phrase reaches from its first word character to its last one. A
+  value's phrases are its word runs, and as many neighbouring ones with what
+  stands between them as some name has. So a name like ``line ledger 14``
+  meets only the values that hold all of it, however common its words are.
+* Names that start or end with punctuation or blanks are verified against
+  the value text with a lookaround regex.
 * Names with no word character at all can only sit inside a run of
   separators that no word character touches; those runs are cut into
   slices of the names' lengths and equi-joined too.
 
-The token join key is skewed (names such as ``order`` or ``user`` are also
-SQL words); the name side is small enough for Spark to broadcast it after
-measuring it, and otherwise adaptive execution splits hot partitions.
+The phrase join key is skewed (names such as ``order`` or ``user`` are also
+SQL words); adaptive execution splits hot partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text, word_tokens
-from metascope.operators.textindex import distinct_values, keyed_attributes, value_tokens
-from metascope.sources.workspace import checkpointed
+from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text
 from metascope.operators.ddl import table_statements
+from metascope.operators.textindex import value_key
 
 _NON_WORD = WORD_CLASS.replace("[", "[^", 1)
 # Separator runs, minus any character that touches a word character.
 _INTERIOR_RUN = "(?s)(?<=^|%s)%s+(?=\\z|%s)" % (_NON_WORD, _NON_WORD, _NON_WORD)
+# What stands before the first and after the last word character.
+_OUTER = "^%s+|%s+\\z" % (_NON_WORD, _NON_WORD)
 
 
-def _longest(tokens: Column) -> Column:
-    ranked = F.transform(tokens, lambda t: F.struct(F.length(t).alias("n"), t.alias("t")))
-    return F.array_max(ranked)["t"]
+def catalog_table_names(catalog: DataFrame) -> DataFrame:
+    """Distinct ``(table_schema, table_name)`` with the upper-cased name and its phrase, empty if it has no word."""
+    names = catalog.select("table_schema", "table_name").where("table_name IS NOT NULL").distinct()
+    named = names.withColumn("name_upper", upper_text(F.col("table_name")))
+    return named.withColumn("phrase", F.regexp_replace("name_upper", _OUTER, ""))
 
 
-def catalog_table_names(catalog: DataFrame) -> DataFrame:
-    """Distinct ``(table_schema, table_name)`` with the upper-cased name, its anchor and shape."""
-    names = catalog.select("table_schema", "table_name").distinct()
-    toks = word_tokens(F.col("table_name"))
-    up = upper_text(F.col("table_name"))
-    return names.select(
-        "table_schema",
-        "table_name",
-        up.alias("name_upper"),
-        F.when(F.size(toks) > 0, _longest(toks)).alias("anchor"),
-        ((F.size(toks) == 1) & (F.get(toks, 0) == up)).alias("single_word"),
-    )
+def _phrases(text: Column, words: int, between: str) -> Column:
+    """Every run of ``words`` words of upper-cased text with only characters of ``between`` between them."""
+    if words == 1:
+        return F.regexp_extract_all(text, F.lit(WORD_CLASS + "+"), 0)
+    further = "(?:[%s]++%s++){%d}" % ("".join("\\x{%X}" % ord(c) for c in between), WORD_CLASS, words - 1)
+    # Each match is one word; the group holds the phrase that starts there, or nothing.
+    return F.array_remove(F.regexp_extract_all(text, F.lit("(?=(%s++%s)|)%s++" % (WORD_CLASS, further, WORD_CLASS)), 1), "")
 
 
-def _tokenless_mentions(values: DataFrame, names: DataFrame) -> DataFrame | None:
-    """Mentions of names that hold no word character (rare; skipped when none exist)."""
-    lengths = sorted(r["n"] for r in names.select(F.length("name_upper").alias("n")).distinct().collect())
-    if not lengths:
-        return None
-    runs = values.select(
-        "vkey",
-        F.explode(F.array_distinct(F.regexp_extract_all("upper_value", F.lit(_INTERIOR_RUN), 0))).alias("run"),
-    )
+def _phrase_mentions(texts: DataFrame, names: DataFrame, kinds: list[Row]) -> DataFrame:
+    """``names``, with the other columns of ``texts``, wherever a text holds the phrase of a name."""
+    between = {n: "".join(sorted({k["between"] for k in kinds if k["words"] == n} - {None})) for n in {k["words"] for k in kinds}}
+    phrases = F.array_distinct(F.flatten(F.array(*[_phrases(F.col("text"), n, between[n]) for n in sorted(between)])))
+    return texts.withColumn("phrase", F.explode(phrases)).drop("text").join(names, "phrase")
+
+
+def _tokenless_mentions(texts: DataFrame, names: DataFrame, lengths: list[int]) -> DataFrame:
+    """Mentions of names that hold no word character."""
+    runs = texts.withColumn("run", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_INTERIOR_RUN), 0)))).drop("text")
 
     def slices(n: int) -> Column:
         return F.when(
@@ -71,52 +70,39 @@ def _tokenless_mentions(values: DataFrame, names: DataFrame) -> DataFrame | None
             F.transform(F.sequence(F.lit(1), F.length("run") - n + 1), lambda i: F.substring("run", i, n)),
         ).otherwise(F.array().cast("array<string>"))
 
-    pieces = runs.select(
-        "vkey", F.explode(F.array_distinct(F.flatten(F.array(*[slices(n) for n in lengths])))).alias("piece")
-    )
-    return pieces.join(names, pieces["piece"] == names["name_upper"], "inner").select(
-        "table_schema", "table_name", "vkey"
-    )
-
-
-def value_mentions(values: DataFrame, names: DataFrame) -> DataFrame:
-    """``(table_schema, table_name, vkey)`` for every distinct value mentioning a name."""
-    tokens = value_tokens(values)
-    worded = names.where(F.col("anchor").isNotNull())
-    # The candidate set is small next to the text; materialising it once means every value is
-    # tokenised once, although both branches below read it.
-    cand = checkpointed(
-        tokens.join(worded, tokens["token"] == worded["anchor"], "inner")
-        .select("table_schema", "table_name", "name_upper", "single_word", "vkey")
-        .distinct()
-    )
-    direct = cand.where(F.col("single_word")).select("table_schema", "table_name", "vkey")
-    to_check = cand.where(~F.col("single_word")).select("table_schema", "table_name", "name_upper", "vkey")
-    checked = (
-        to_check.join(values.select("vkey", "value_str"), "vkey", "inner")
-        .where(mentions_word_col(F.col("value_str"), F.col("name_upper")))
-        .select("table_schema", "table_name", "vkey")
-    )
-    out = direct.unionByName(checked)
-    tokenless = _tokenless_mentions(values, names.where(F.col("anchor").isNull()))
-    if tokenless is not None:
-        out = out.unionByName(tokenless)
-    return out
+    pieces = runs.withColumn("name_upper", F.explode(F.array_distinct(F.flatten(F.array(*[slices(n) for n in lengths]))))).drop("run")
+    return pieces.join(names, "name_upper")
 
 
 def table_mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct ``(table_schema, table_name, id_transformation)`` for every mention.
 
-    Text is matched once per distinct value; the matches then follow the
-    small ``(id_transformation, value key)`` pairs back to transformations.
     Transformation ids are kept whether or not the transformation exists;
     the schema is ignored when matching, so a name held by two schemas
     yields both.
     """
-    values = distinct_values(attributes)
-    owners = keyed_attributes(attributes).select("id_transformation", "vkey")
-    found = value_mentions(values, catalog_table_names(catalog)).distinct()
-    return found.join(owners, "vkey", "inner").select("table_schema", "table_name", "id_transformation").distinct()
+    names = catalog_table_names(catalog)
+    texts = attributes.where("value_str IS NOT NULL").select("id_transformation", upper_text(F.col("value_str")).alias("text"))
+    words = F.size(F.regexp_extract_all("phrase", F.lit(WORD_CLASS + "+"), 0))
+    between = F.array_distinct(F.regexp_extract_all(F.regexp_replace("phrase", WORD_CLASS + "+", ""), F.lit("(?s)."), 0))
+    edged = F.col("phrase") != F.col("name_upper")
+    length = F.when(words == 0, F.length("name_upper"))
+    kinds = names.select(words.alias("words"), edged.alias("edged"), length.alias("length"), F.explode_outer(between).alias("between")).distinct().collect()
+
+    found = []
+    if plain := [k for k in kinds if k["words"] and not k["edged"]]:
+        found.append(_phrase_mentions(texts, names.where(~edged & (F.col("phrase") != "")), plain))
+    if rest := [k for k in kinds if k["words"] and k["edged"]]:
+        keyed = texts.withColumn("vkey", value_key("text"))
+        near = _phrase_mentions(keyed, names.where(edged & (F.col("phrase") != "")), rest)
+        whole = keyed.select("vkey", "text").distinct()
+        found.append(near.join(whole, "vkey").where(mentions_word_col(F.col("text"), F.col("name_upper"))))
+    if lengths := sorted({k["length"] for k in kinds} - {None}):
+        found.append(_tokenless_mentions(texts, names.where("phrase = ''"), lengths))
+    columns = ["table_schema", "table_name", "id_transformation"]
+    if not found:
+        return names.crossJoin(texts).select(*columns).limit(0)
+    return reduce(DataFrame.union, [part.select(*columns) for part in found]).distinct()
 
 
 def catalog_table_usage(catalog: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -128,7 +114,7 @@ def unused_catalog_tables(catalog: DataFrame, attributes: DataFrame, schema: str
     """Tables of ``schema`` that no step attribute mentions."""
     in_schema = catalog.where(F.col("table_schema") == F.lit(schema))
     tables = in_schema.select("table_schema", "table_name").distinct()
-    used = value_mentions(distinct_values(attributes), catalog_table_names(in_schema))
+    used = table_mentions(attributes, in_schema)
     return tables.join(used, ["table_schema", "table_name"], "left_anti")
 
 

@@ -146,3 +146,16 @@ def test_patterns_without_word_characters_only(spark):
     dv = distinct_values(values)
     got = {(r.value_str, r.pattern) for r in matching_value_keys(dv, patterns).join(dv, "vkey").collect()}
     assert got == {("a-b", "%-%"), ("--", "%-%"), ("a-b", "%__%"), ("--", "%__%")}
+
+
+def test_names_meet_only_texts_that_hold_all_their_words(spark):
+    from pyspark.sql import Row
+
+    from metascope.operators.usage import _phrase_mentions, catalog_table_names, table_mentions
+
+    # Made-up names that share their longest words.
+    names = spark.createDataFrame([("s", f"stock district {n}") for n in range(60)], "table_schema string, table_name string")
+    texts = spark.createDataFrame([(n, f"from stock district {n}, x stock\ndistrict {n}") for n in range(60)], "id_transformation long, value_str string")
+    upper = texts.selectExpr("id_transformation", "upper(value_str) AS text")
+    assert _phrase_mentions(upper, catalog_table_names(names), [Row(words=3, between=" ")]).count() == 60
+    assert {(r.table_name, r.id_transformation) for r in table_mentions(texts, names).collect()} == {(f"stock district {n}", n) for n in range(60)}
