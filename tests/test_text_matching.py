@@ -159,3 +159,19 @@ def test_names_meet_only_texts_that_hold_all_their_words(spark):
     upper = texts.selectExpr("id_transformation", "upper(value_str) AS text")
     assert _phrase_mentions(upper, catalog_table_names(names), [Row(words=3, between=" ")]).count() == 60
     assert {(r.table_name, r.id_transformation) for r in table_mentions(texts, names).collect()} == {(f"stock district {n}", n) for n in range(60)}
+
+
+def test_usage_of_names_that_share_words(spark):
+    from metascope.operators import usage
+
+    # Made-up names and texts: even numbers are mentioned, transformation 7 mentions every tenth.
+    row = "table_schema string, table_name string, column_name string, ordinal_position int, is_nullable string, data_type string, character_maximum_length int"
+    catalog = spark.createDataFrame([(("s", "z")[n % 3 == 0], f"stock district {n}", "c", 1, "YES", "text", None) for n in range(60)], row)
+    texts = [(7 if n % 10 == 0 else n % 4, f"select 1 from \"Stock District {n}\"") for n in range(0, 60, 2)] * 2
+    attributes = spark.createDataFrame(texts, "id_transformation long, value_str string")
+    summary = {tuple(r) for r in usage.schema_usage_summary(catalog, attributes).collect()}
+    assert summary == {("s", 40, 20, 3), ("z", 20, 10, 3)}
+    unused = {r.table_name for r in usage.unused_catalog_tables(catalog, attributes, "s").collect()}
+    assert unused == {f"stock district {n}" for n in range(60) if n % 2 and n % 3}
+    ddl = {r.table_name for r in usage.ddl_for_transformation_tables(catalog, attributes, 7).collect()}
+    assert ddl == {f"stock district {n}" for n in range(0, 60, 10)}
