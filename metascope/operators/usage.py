@@ -57,7 +57,9 @@ def _phrase_mentions(texts: DataFrame, names: DataFrame, kinds: list[Row]) -> Da
     """``names``, with the other columns of ``texts``, wherever a text holds the phrase of a name."""
     between = {n: "".join(sorted({k["between"] for k in kinds if k["words"] == n} - {None})) for n in {k["words"] for k in kinds}}
     phrases = F.array_distinct(F.flatten(F.array(*[_phrases(F.col("text"), n, between[n]) for n in sorted(between)])))
-    return texts.withColumn("phrase", F.explode(phrases)).drop("text").join(names, "phrase")
+    found = texts.withColumn("phrase", F.explode(phrases)).drop("text")
+    # Without an owner, most phrases are repeats.
+    return (found if len(found.columns) > 1 else found.distinct()).join(names, "phrase")
 
 
 def _tokenless_mentions(texts: DataFrame, names: DataFrame, lengths: list[int]) -> DataFrame:
@@ -74,15 +76,14 @@ def _tokenless_mentions(texts: DataFrame, names: DataFrame, lengths: list[int])
     return pieces.join(names, "name_upper")
 
 
-def table_mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct ``(table_schema, table_name, id_transformation)`` for every mention.
+def table_mentions(attributes: DataFrame, catalog: DataFrame, *owner: str) -> DataFrame:
+    """Distinct ``(table_schema, table_name, *owner)`` for every mention; ``owner`` are columns of ``attributes``.
 
-    Transformation ids are kept whether or not the transformation exists;
-    the schema is ignored when matching, so a name held by two schemas
-    yields both.
+    The schema is ignored when matching, so a name held by two schemas yields
+    both.
     """
     names = catalog_table_names(catalog)
-    texts = attributes.where("value_str IS NOT NULL").select("id_transformation", upper_text(F.col("value_str")).alias("text"))
+    texts = attributes.where("value_str IS NOT NULL").select(*owner, upper_text(F.col("value_str")).alias("text"))
     words = F.size(F.regexp_extract_all("phrase", F.lit(WORD_CLASS + "+"), 0))
     between = F.array_distinct(F.regexp_extract_all(F.regexp_replace("phrase", WORD_CLASS + "+", ""), F.lit("(?s)."), 0))
     edged = F.col("phrase") != F.col("name_upper")
@@ -99,15 +100,15 @@ def table_mentions(attributes: DataFrame, catalog: DataFrame) -> DataFrame:
         found.append(near.join(whole, "vkey").where(mentions_word_col(F.col("text"), F.col("name_upper"))))
     if lengths := sorted({k["length"] for k in kinds} - {None}):
         found.append(_tokenless_mentions(texts, names.where("phrase = ''"), lengths))
-    columns = ["table_schema", "table_name", "id_transformation"]
+    columns = ["table_schema", "table_name", *owner]
     if not found:
         return names.crossJoin(texts).select(*columns).limit(0)
     return reduce(DataFrame.union, [part.select(*columns) for part in found]).distinct()
 
 
 def catalog_table_usage(catalog: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Which transformations mention each catalog table."""
-    return table_mentions(attributes, catalog)
+    """Which transformations, existing or not, mention each catalog table."""
+    return table_mentions(attributes, catalog, "id_transformation")
 
 
 def unused_catalog_tables(catalog: DataFrame, attributes: DataFrame, schema: str) -> DataFrame:
@@ -131,7 +132,7 @@ def schema_usage_summary(catalog: DataFrame, attributes: DataFrame) -> DataFrame
     sizes = catalog.select("table_schema", "table_name").distinct().groupBy("table_schema").agg(
         F.count("*").alias("table_count")
     )
-    used = table_mentions(attributes, catalog).groupBy("table_schema").agg(
+    used = table_mentions(attributes, catalog, "id_transformation").groupBy("table_schema").agg(
         F.countDistinct("table_name").alias("used_table_count"),
         F.countDistinct("id_transformation").alias("transformation_count"),
     )
@@ -146,7 +147,7 @@ def schema_usage_summary(catalog: DataFrame, attributes: DataFrame) -> DataFrame
 def ddl_for_transformation_tables(catalog: DataFrame, attributes: DataFrame, id_transformation: int) -> DataFrame:
     """Statements of every catalog table that one transformation's attributes mention."""
     own = attributes.where(F.col("id_transformation") == F.lit(int(id_transformation)))
-    used = table_mentions(own, catalog).select("table_schema", "table_name").distinct()
+    used = table_mentions(own, catalog)
     rows = catalog.join(used, ["table_schema", "table_name"], "left_semi")
     return table_statements(rows)
 

@@ -158,7 +158,7 @@ def test_names_meet_only_texts_that_hold_all_their_words(spark):
     texts = spark.createDataFrame([(n, f"from stock district {n}, x stock\ndistrict {n}") for n in range(60)], "id_transformation long, value_str string")
     upper = texts.selectExpr("id_transformation", "upper(value_str) AS text")
     assert _phrase_mentions(upper, catalog_table_names(names), [Row(words=3, between=" ")]).count() == 60
-    assert {(r.table_name, r.id_transformation) for r in table_mentions(texts, names).collect()} == {(f"stock district {n}", n) for n in range(60)}
+    assert {(r.table_name, r.id_transformation) for r in table_mentions(texts, names, "id_transformation").collect()} == {(f"stock district {n}", n) for n in range(60)}
 
 
 def test_usage_of_names_that_share_words(spark):
