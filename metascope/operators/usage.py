@@ -15,8 +15,10 @@ phrases and equi-joined:
   separators that no word character touches; those runs are cut into
   slices of the names' lengths and equi-joined too.
 
-The phrase join key is skewed (names such as ``order`` or ``user`` are also
-SQL words); adaptive execution splits hot partitions.
+Most words of a text are in no name. A bitmap of the names' hashes, small for
+any number of names, drops them before the others are sent to the names. The
+phrase join key is skewed (names such as ``order`` or ``user`` are also SQL
+words); adaptive execution splits hot partitions.
 """
 
 from __future__ import annotations
@@ -29,12 +31,15 @@ from pyspark.sql import functions as F
 from metascope.functions.text import WORD_CLASS, mentions_word_col, upper_text
 from metascope.operators.ddl import table_statements
 from metascope.operators.textindex import value_key
+from metascope.sources.workspace import checkpointed
 
 _NON_WORD = WORD_CLASS.replace("[", "[^", 1)
 # Separator runs, minus any character that touches a word character.
 _INTERIOR_RUN = "(?s)(?<=^|%s)%s+(?=\\z|%s)" % (_NON_WORD, _NON_WORD, _NON_WORD)
 # What stands before the first and after the last word character.
 _OUTER = "^%s+|%s+\\z" % (_NON_WORD, _NON_WORD)
+# Rows of the bitmap of phrases, with 64 bits each: about 10 MB at most, and few chance hits up to millions of names.
+_BITMAP_ROWS = 1 << 18
 
 
 def catalog_table_names(catalog: DataFrame) -> DataFrame:
@@ -44,20 +49,50 @@ def catalog_table_names(catalog: DataFrame) -> DataFrame:
     return named.withColumn("phrase", F.regexp_replace("name_upper", _OUTER, ""))
 
 
-def _phrases(text: Column, words: int, between: str) -> Column:
-    """Every run of ``words`` words of upper-cased text with only characters of ``between`` between them."""
+def dealt_texts(attributes: DataFrame, *owner: str) -> DataFrame:
+    """Distinct ``(*owner, text)`` of all values, upper-cased.
+
+    Cutting texts takes long for their size, so they are dealt to many tasks, however few files hold them.
+    """
+    texts = attributes.where("value_str IS NOT NULL").select(*owner, upper_text(F.col("value_str")).alias("text"))
+    tasks = int(attributes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if owner:
+        return texts.repartition(tasks, *owner, "text").distinct()
+    # Very frequent texts shrink before they are dealt. By a hash, as Spark leaves out a shuffle by the column that
+    # distinct() has just used, and then joins small tasks.
+    return texts.distinct().repartition(tasks, F.xxhash64("text"))
+
+
+def _phrases(text: Column, words: int, between: str, shortest: int = 1) -> Column:
+    """Every run of ``words`` words of upper-cased text with only characters of ``between`` between them.
+
+    Single words of fewer than ``shortest`` characters are left out.
+    """
     if words == 1:
-        return F.regexp_extract_all(text, F.lit(WORD_CLASS + "+"), 0)
+        return F.regexp_extract_all(text, F.lit("(?<!%s)%s{%d,}+" % (WORD_CLASS, WORD_CLASS, shortest)), 0)
     further = "(?:[%s]++%s++){%d}" % ("".join("\\x{%X}" % ord(c) for c in between), WORD_CLASS, words - 1)
-    # Each match is one word; the group holds the phrase that starts there, or nothing.
-    return F.array_remove(F.regexp_extract_all(text, F.lit("(?=(%s++%s)|)%s++" % (WORD_CLASS, further, WORD_CLASS)), 1), "")
+    # Each match is the first character of a word; the group holds the phrase that starts there.
+    return F.regexp_extract_all(text, F.lit("(?<!%s)(?=(%s++%s))%s" % (WORD_CLASS, WORD_CLASS, further, WORD_CLASS)), 1)
+
+
+def _maybe_named(found: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of ``found`` without most of those whose phrase no name has; none that a name has is lost."""
+    place = F.xxhash64("phrase")
+    row, bit = F.pmod(place, F.lit(_BITMAP_ROWS)).alias("row"), F.shiftrightunsigned(place, 58).cast("int").alias("bit")
+    bitmap = names.select(row, bit).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    placed = found.select("*", row, bit)
+    hit = (placed["row"] == bitmap["row"]) & (F.getbit(bitmap["bits"], placed["bit"]) == 1)
+    return placed.join(F.broadcast(bitmap), hit, "left_semi").drop("row", "bit")
 
 
-def _phrase_mentions(texts: DataFrame, names: DataFrame, kinds: list[Row]) -> DataFrame:
-    """``names``, with the other columns of ``texts``, wherever a text holds the phrase of a name."""
+def _phrase_mentions(texts: DataFrame, names: DataFrame, kinds: list[Row], shortest: int = 1) -> DataFrame:
+    """``names``, with the other columns of ``texts``, wherever a text holds the phrase of a name.
+
+    No phrase of ``names`` has fewer than ``shortest`` characters.
+    """
     between = {n: "".join(sorted({k["between"] for k in kinds if k["words"] == n} - {None})) for n in {k["words"] for k in kinds}}
-    phrases = F.array_distinct(F.flatten(F.array(*[_phrases(F.col("text"), n, between[n]) for n in sorted(between)])))
-    found = texts.withColumn("phrase", F.explode(phrases)).drop("text")
+    phrases = F.array_distinct(F.flatten(F.array(*[_phrases(F.col("text"), n, between[n], shortest) for n in sorted(between)])))
+    found = _maybe_named(texts.withColumn("phrase", F.explode(phrases)).drop("text"), names)
     # Without an owner, most phrases are repeats.
     return (found if len(found.columns) > 1 else found.distinct()).join(names, "phrase")
 
@@ -82,20 +117,21 @@ def table_mentions(attributes: DataFrame, catalog: DataFrame, *owner: str) -> Da
     The schema is ignored when matching, so a name held by two schemas yields
     both.
     """
-    names = catalog_table_names(catalog)
-    texts = attributes.where("value_str IS NOT NULL").select(*owner, upper_text(F.col("value_str")).alias("text"))
+    names = checkpointed(catalog_table_names(catalog))
+    texts = dealt_texts(attributes, *owner)
     words = F.size(F.regexp_extract_all("phrase", F.lit(WORD_CLASS + "+"), 0))
     between = F.array_distinct(F.regexp_extract_all(F.regexp_replace("phrase", WORD_CLASS + "+", ""), F.lit("(?s)."), 0))
     edged = F.col("phrase") != F.col("name_upper")
     length = F.when(words == 0, F.length("name_upper"))
-    kinds = names.select(words.alias("words"), edged.alias("edged"), length.alias("length"), F.explode_outer(between).alias("between")).distinct().collect()
+    kind = names.select(words.alias("words"), edged.alias("edged"), length.alias("length"), F.explode_outer(between).alias("between"), F.length("phrase").alias("size"))
+    kinds = kind.groupBy("words", "edged", "length", "between").agg(F.min("size").alias("shortest")).collect()
 
     found = []
     if plain := [k for k in kinds if k["words"] and not k["edged"]]:
-        found.append(_phrase_mentions(texts, names.where(~edged & (F.col("phrase") != "")), plain))
+        found.append(_phrase_mentions(texts, names.where(~edged & (F.col("phrase") != "")), plain, min(k["shortest"] for k in plain)))
     if rest := [k for k in kinds if k["words"] and k["edged"]]:
         keyed = texts.withColumn("vkey", value_key("text"))
-        near = _phrase_mentions(keyed, names.where(edged & (F.col("phrase") != "")), rest)
+        near = _phrase_mentions(keyed, names.where(edged & (F.col("phrase") != "")), rest, min(k["shortest"] for k in rest))
         whole = keyed.select("vkey", "text").distinct()
         found.append(near.join(whole, "vkey").where(mentions_word_col(F.col("text"), F.col("name_upper"))))
     if lengths := sorted({k["length"] for k in kinds} - {None}):

@@ -175,3 +175,29 @@ def test_usage_of_names_that_share_words(spark):
     assert unused == {f"stock district {n}" for n in range(60) if n % 2 and n % 3}
     ddl = {r.table_name for r in usage.ddl_for_transformation_tables(catalog, attributes, 7).collect()}
     assert ddl == {f"stock district {n}" for n in range(0, 60, 10)}
+
+
+def test_words_in_no_name_are_dropped_before_they_meet_names(spark):
+    from metascope.operators.usage import _maybe_named
+
+    # Made-up names, and words of which one in a hundred is a name.
+    names = spark.range(100).selectExpr("concat('STOCK_', id * 100) AS phrase")
+    words = spark.range(10_000).selectExpr("concat('STOCK_', id) AS phrase", "id % 7 AS id_transformation")
+    left = _maybe_named(words, names)
+    assert left.columns == ["phrase", "id_transformation"]
+    assert left.join(names, "phrase").count() == 100
+    assert left.count() < 110
+
+
+def test_long_texts_of_one_file_are_cut_by_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from metascope.operators.usage import dealt_texts
+
+    # Made-up texts, each held by two rows.
+    attributes = spark.range(400).selectExpr("id % 200 AS id_transformation", "concat('from stock_', id % 200) AS value_str").coalesce(1)
+    for owner in ([], ["id_transformation"]):
+        texts = dealt_texts(attributes, *owner)
+        assert texts.count() == 200
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert texts.select(F.spark_partition_id()).distinct().count() > wanted // 2
