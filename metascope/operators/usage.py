@@ -75,6 +75,15 @@ def _phrases(text: Column, words: int, between: str, shortest: int = 1) -> Colum
     return F.regexp_extract_all(text, F.lit("(?<!%s)(?=(%s++%s))%s" % (WORD_CLASS, WORD_CLASS, further, WORD_CLASS)), 1)
 
 
+def _pieces(texts: DataFrame, between: str) -> DataFrame:
+    """Distinct pieces of all texts, cut wherever neither a word nor a character of ``between`` stands.
+
+    No phrase reaches over such a cut, and most pieces are repeats, so searching them is less work.
+    """
+    apart = _NON_WORD[:-1] + "".join("\\x{%X}" % ord(c) for c in sorted(set(between))) + "]+"
+    return texts.select(F.explode(F.array_distinct(F.split("text", apart))).alias("text")).distinct()
+
+
 def _maybe_named(found: DataFrame, names: DataFrame) -> DataFrame:
     """Rows of ``found`` without most of those whose phrase no name has; none that a name has is lost."""
     place = F.xxhash64("phrase")
@@ -91,6 +100,8 @@ def _phrase_mentions(texts: DataFrame, names: DataFrame, kinds: list[Row], short
     No phrase of ``names`` has fewer than ``shortest`` characters.
     """
     between = {n: "".join(sorted({k["between"] for k in kinds if k["words"] == n} - {None})) for n in {k["words"] for k in kinds}}
+    if texts.columns == ["text"]:
+        texts = _pieces(texts, "".join(between.values()))
     phrases = F.array_distinct(F.flatten(F.array(*[_phrases(F.col("text"), n, between[n], shortest) for n in sorted(between)])))
     found = _maybe_named(texts.withColumn("phrase", F.explode(phrases)).drop("text"), names)
     # Without an owner, most phrases are repeats.

@@ -201,3 +201,12 @@ def test_long_texts_of_one_file_are_cut_by_many_tasks(spark):
         assert texts.count() == 200
         wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
         assert texts.select(F.spark_partition_id()).distinct().count() > wanted // 2
+
+
+def test_pieces_that_texts_share_are_searched_once(spark):
+    from metascope.operators.usage import _pieces
+
+    # Made-up texts that differ in one number.
+    texts = spark.range(100).selectExpr("concat('FROM STOCK DISTRICT 7, A.B\nID=', id % 10, ';', id) AS text")
+    pieces = {r.text for r in _pieces(texts, " ").collect()}
+    assert pieces == {"FROM STOCK DISTRICT 7", " A", "B", "ID"} | {str(n) for n in range(100)}
